@@ -161,7 +161,7 @@ def pipeline_run_alerts(
         clean_code("status").alias("status"),
         duration.alias("duration"),
         gap.alias("gap"),
-        limit.alias("gap_limit"),
+        limit.cast("bigint").alias("gap_limit"),
     )
     alerts = F.array_compact(
         F.array(

@@ -85,6 +85,38 @@ def bronze_dated_copy(
     return path
 
 
+def ingest_landing(
+    spark: SparkSession,
+    landing_root: str,
+    bronze_root: str,
+    feed: Feed,
+    days: Sequence | None = None,
+    retries: int = 1,
+    retry_wait_seconds: float = 30.0,
+) -> str:
+    """Copy landed files of a feed into bronze, one dated copy per ingest day.
+
+    Landing files are header CSV under ``ingest_date=YYYY-MM-DD`` folders of
+    the feed's landing path; they are read as text with the feed's explicit
+    schema (no type inference) and their headers are checked against it.
+    ``days`` limits the run to some ingest days (the hourly schedule passes
+    the current day); the folder filter prunes the scan to those days.  Each
+    day present replaces that day's bronze copy and leaves other days alone,
+    so a rerun gives the same bronze as one run.  Returns the bronze folder.
+    """
+    landed = (
+        spark.read.schema(feed.bronze_schema)
+        .options(**_CSV_TEXT_OPTIONS)
+        .option("nullValue", CSV_NULL)
+        .option("enforceSchema", "false")
+        .option("mode", "FAILFAST")
+        .csv(feed.landing_path(landing_root))
+    )
+    if days is not None:
+        landed = landed.where(F.col("ingest_date").isin(list(days)))
+    return bronze_dated_copy(landed, bronze_root, feed, retries=retries, retry_wait_seconds=retry_wait_seconds)
+
+
 def bronze_glob_scan(spark: SparkSession, bronze_root: str, feed: Feed) -> DataFrame:
     """All bronze days of a feed as one text table, with ``ingest_date``.
 

@@ -15,8 +15,10 @@ output.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,10 @@ from supplylake.sources.lake import JSON_TIMESTAMP_FORMAT
 
 EVENT_COLUMNS = SHIPMENT_EVENT_SCHEMA.fieldNames()
 
+# The stateful update runs in Python workers; it is sent to them by value so
+# that executors need only pandas and PySpark, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_event_stream(
     spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None

@@ -79,3 +79,44 @@ def int_text_is_bad(c: Column | str) -> Column:
 def date_text_is_bad(c: Column | str) -> Column:
     """True for non-NULL text that the date rule rejects."""
     return _col(c).isNotNull() & parse_date(c).isNull()
+
+
+# The same typing rules as DuckDB SQL expressions, used by the reference SQL
+# that states what a job returns independently of Spark.
+
+
+def int_sql(text: str, sql_type: str = "INTEGER") -> str:
+    """SQL form of ``parse_int`` (``BIGINT`` for ``parse_long``)."""
+    return f"TRY_CAST(NULLIF(regexp_extract({text}, '{INT_PATTERN}', 1), '') AS {sql_type})"
+
+
+def date_sql(text: str) -> str:
+    """SQL form of ``parse_date``."""
+    return f"TRY_CAST(NULLIF(regexp_extract({text}, '{DATE_PATTERN}', 1), '') AS DATE)"
+
+
+def utc_timestamp_sql(text: str) -> str:
+    """SQL form of ``parse_utc_timestamp``, a timestamp without zone holding UTC."""
+    day = f"regexp_extract({text}, '{TIMESTAMP_PATTERN}', 1)"
+    clock = f"regexp_extract({text}, '{TIMESTAMP_PATTERN}', 2)"
+    return f"TRY_CAST(NULLIF({day}, '') || ' ' || {clock} AS TIMESTAMP)"
+
+
+def decimal_sql(text: str) -> str:
+    """SQL form of ``parse_decimal``."""
+    return f"CASE WHEN regexp_full_match(trim({text}), '{DECIMAL_PATTERN}') THEN TRY_CAST(trim({text}) AS DOUBLE) END"
+
+
+def clean_text_sql(text: str) -> str:
+    """SQL form of ``clean_text``."""
+    return f"NULLIF(trim({text}), '')"
+
+
+def clean_code_sql(text: str) -> str:
+    """SQL form of ``clean_code``."""
+    return f"upper(NULLIF(trim({text}), ''))"
+
+
+def utc_sql(ts: str) -> str:
+    """A zoned timestamp column as a timestamp without zone holding UTC."""
+    return f"({ts} AT TIME ZONE 'UTC')"

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplylake.operators.silver import SILVER_INVENTORY_SQL
 from supplylake.functions.parse import clean_code, safe_ratio
 
 HEALTH_COLUMNS = (
@@ -202,3 +203,15 @@ def inventory_projection(
         F.col("projected").cast("bigint").alias("projected"),
         (F.col("projected") - (previous + F.col("receipts") - F.col("demand"))).cast("bigint").alias("shortage"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the inventory-health mart.
+INVENTORY_HEALTH_SQL = f"""
+SELECT snapshot_date, plant_id,
+       CAST(sum(on_hand_qty) AS BIGINT) AS total_on_hand_qty,
+       CAST(sum(is_below_safety) AS BIGINT) AS skus_below_safety,
+       count(DISTINCT sku) AS sku_count,
+       CAST(sum(is_below_safety) AS DOUBLE) / NULLIF(count(DISTINCT sku), 0) AS pct_skus_below_safety
+FROM ({SILVER_INVENTORY_SQL}) AS silver
+GROUP BY snapshot_date, plant_id
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplylake.functions.parse import clean_code, safe_ratio
+from supplylake.functions.parse import clean_code, clean_code_sql, safe_ratio, utc_sql
 
 
 def shipment_latest_status(events: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
@@ -100,3 +100,42 @@ def lane_performance(deliveries: DataFrame) -> DataFrame:
     """The delivery measures per lane, from plant to destination distribution centre."""
     out = _performance(deliveries, [F.col("plant_id"), F.col("destination_dc")])
     return out.select("plant_id", "destination_dc", *_MEASURE_ORDER)
+
+
+# Reference SQL (DuckDB, raw tables as views) for the shipment-status marts;
+# the as-of time of the status SQL is the default reporting time of the jobs.
+
+LATEST_SHIPMENT_STATUS_SQL = f"""
+SELECT shipment_id, status, event_ts, lat, lon, event_count
+FROM (
+    SELECT shipment_id, status, event_ts, lat, lon,
+           count(DISTINCT event_id) OVER (PARTITION BY shipment_id) AS event_count,
+           row_number() OVER (
+               PARTITION BY shipment_id
+               ORDER BY event_ts DESC, event_id DESC, status DESC NULLS LAST,
+                        lat DESC NULLS LAST, lon DESC NULLS LAST) AS rn
+    FROM (
+        SELECT shipment_id, event_id, {utc_sql('event_ts')} AS event_ts, {clean_code_sql('status')} AS status, lat, lon
+        FROM shipment_events
+        WHERE event_ts <= TIMESTAMPTZ '2025-04-05 00:00:00+00'
+    ) AS events
+) AS ranked
+WHERE rn = 1
+"""
+
+STATUS_DWELL_SQL = f"""
+SELECT from_status, to_status, count(*) AS transitions, CAST(sum(seconds) AS BIGINT) AS total_seconds,
+       sum(seconds) / count(*) AS mean_seconds
+FROM (
+    SELECT status AS from_status,
+           lead(status) OVER w AS to_status,
+           CAST(trunc(epoch(lead(event_ts) OVER w) - epoch(event_ts)) AS BIGINT) AS seconds
+    FROM (
+        SELECT DISTINCT event_id, shipment_id, {utc_sql('event_ts')} AS event_ts, {clean_code_sql('status')} AS status
+        FROM shipment_events
+    ) AS unique_events
+    WINDOW w AS (PARTITION BY shipment_id ORDER BY event_ts, event_id)
+) AS pairs
+WHERE seconds IS NOT NULL
+GROUP BY from_status, to_status
+"""

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplylake.functions.parse import clean_code, safe_ratio
+from supplylake.functions.parse import clean_code, clean_code_sql, safe_ratio
+from supplylake.operators.silver import LATEST_PURCHASE_ORDERS_SQL
 
 # Money is summed as an exact decimal and turned into a double once, so the
 # result does not depend on how rows are split across tasks.
@@ -85,3 +86,37 @@ def supplier_spend(orders: DataFrame, as_of: dt.datetime) -> DataFrame:
         money(is_open).alias("open_value"),
         money(is_open & (F.col("expected_delivery_date") < day)).alias("overdue_open_value"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the procurement marts; the
+# as-of date of the spend SQL is the default reporting date of the jobs.
+
+LEAD_TIME_SQL = f"""
+SELECT supplier_id, count(*) AS orders, min(lead_days) AS min_days, avg(lead_days) AS mean_days,
+       quantile_cont(lead_days, 0.5) AS median_days, quantile_cont(lead_days, 0.9) AS p90_days,
+       max(lead_days) AS max_days
+FROM (
+    SELECT {clean_code_sql('supplier_id')} AS supplier_id,
+           CAST(expected_delivery_date - order_date AS INTEGER) AS lead_days
+    FROM ({LATEST_PURCHASE_ORDERS_SQL}) AS latest
+    WHERE coalesce({clean_code_sql('status')} <> 'CANCELLED', TRUE)
+      AND order_date IS NOT NULL AND expected_delivery_date IS NOT NULL
+) AS orders
+GROUP BY supplier_id
+"""
+
+SUPPLIER_SPEND_SQL = f"""
+SELECT supplier_id, count(*) AS orders,
+       count(*) FILTER (WHERE status = 'CANCELLED') / count(*) AS cancel_rate,
+       coalesce(sum(value) FILTER (WHERE coalesce(status <> 'CANCELLED', TRUE)), 0) AS spend,
+       coalesce(sum(value) FILTER (WHERE status = 'OPEN'), 0) AS open_value,
+       coalesce(sum(value) FILTER (WHERE status = 'OPEN' AND expected_delivery_date < DATE '2025-04-05'), 0)
+           AS overdue_open_value
+FROM (
+    SELECT {clean_code_sql('supplier_id')} AS supplier_id, {clean_code_sql('status')} AS status,
+           expected_delivery_date, order_qty * unit_cost_usd AS value
+    FROM ({LATEST_PURCHASE_ORDERS_SQL}) AS latest
+    WHERE order_date <= DATE '2025-04-05'
+) AS placed
+GROUP BY supplier_id
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplylake.functions.parse import safe_ratio
+from supplylake.operators.silver import CONFORMED_PRODUCTION_ORDERS_SQL
+from supplylake.functions.parse import safe_ratio, utc_sql
 
 MAX_TEMP = 90.0
 MAX_VIBRATION = 1.0
@@ -13,11 +14,16 @@ HLL_LG_K = 14
 
 
 def unique_readings(telemetry: DataFrame) -> DataFrame:
-    """One reading per (press_id, ts); redelivered copies carry equal values."""
+    """One reading per (press_id, ts).
+
+    Redelivered copies carry equal values, but a copy may have lost a value;
+    each column takes the greatest non-NULL value of the copies, so the
+    result does not depend on which copy arrives first.
+    """
     return telemetry.groupBy("press_id", "ts").agg(
-        F.first("plant_id").alias("plant_id"),
-        F.first("temperature_c").alias("temperature_c"),
-        F.first("vibration_mm_s").alias("vibration_mm_s"),
+        F.max("plant_id").alias("plant_id"),
+        F.max("temperature_c").alias("temperature_c"),
+        F.max("vibration_mm_s").alias("vibration_mm_s"),
     )
 
 
@@ -167,3 +173,47 @@ def approx_active_presses(telemetry: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
     return telemetry.groupBy("plant_id", F.to_date("ts").alias("day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("press_id", lg_k)).cast("bigint").alias("presses")
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the press and yield marts.
+
+UNIQUE_READINGS_SQL = f"""
+SELECT press_id, {utc_sql('ts')} AS ts, max(plant_id) AS plant_id,
+       max(temperature_c) AS temperature_c, max(vibration_mm_s) AS vibration_mm_s
+FROM press_telemetry
+GROUP BY press_id, ts
+"""
+
+_ANOMALY_SQL = f"""
+CASE WHEN temperature_c > {MAX_TEMP} AND vibration_mm_s > {MAX_VIBRATION} THEN 'both'
+     WHEN temperature_c > {MAX_TEMP} THEN 'temperature'
+     WHEN vibration_mm_s > {MAX_VIBRATION} THEN 'vibration' END
+"""
+
+TELEMETRY_ANOMALIES_SQL = f"""
+SELECT press_id, plant_id, ts, temperature_c, vibration_mm_s, {_ANOMALY_SQL} AS anomaly
+FROM ({UNIQUE_READINGS_SQL}) AS readings
+WHERE {_ANOMALY_SQL} IS NOT NULL
+"""
+
+TELEMETRY_DAILY_SQL = f"""
+SELECT press_id, CAST(ts AS DATE) AS day, max(plant_id) AS plant_id,
+       count(*) AS readings, count(DISTINCT date_trunc('hour', ts)) AS hours_covered,
+       count(*) FILTER (WHERE {_ANOMALY_SQL} IS NOT NULL) AS anomalies,
+       min(temperature_c) AS min_temp, avg(temperature_c) AS mean_temp, max(temperature_c) AS max_temp,
+       min(vibration_mm_s) AS min_vib, avg(vibration_mm_s) AS mean_vib, max(vibration_mm_s) AS max_vib
+FROM ({UNIQUE_READINGS_SQL}) AS readings
+GROUP BY press_id, CAST(ts AS DATE)
+"""
+
+PRODUCTION_YIELD_SQL = f"""
+SELECT plant_id, CAST(start_ts AS DATE) AS day, count(*) AS orders,
+       CAST(sum(planned_qty) AS BIGINT) AS planned_units,
+       sum(actual_qty) / NULLIF(sum(planned_qty) FILTER (WHERE actual_qty IS NOT NULL), 0) AS attainment,
+       sum(scrap_qty) / NULLIF(sum(planned_qty) FILTER (WHERE scrap_qty IS NOT NULL), 0) AS scrap_rate,
+       sum(epoch(end_ts - start_ts) / 60.0) FILTER (WHERE end_ts >= start_ts)
+           / NULLIF(sum(planned_qty) FILTER (WHERE end_ts >= start_ts), 0) AS minutes_per_unit
+FROM (SELECT DISTINCT * FROM ({CONFORMED_PRODUCTION_ORDERS_SQL}) AS conformed) AS orders
+WHERE planned_qty > 0 AND start_ts IS NOT NULL
+GROUP BY plant_id, CAST(start_ts AS DATE)
+"""

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplylake.functions.parse import clean_code, safe_ratio
+from supplylake.functions.parse import clean_code, clean_code_sql, safe_ratio
+from supplylake.operators.silver import CONFORMED_SHIPMENTS_SQL
 
 
 def dq_orphan_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str], child_keys: Sequence[str] | None = None) -> DataFrame:
@@ -173,3 +174,24 @@ def pipeline_run_alerts(
     return staged.select("run_id", "pipeline", "start_ts", F.explode(alerts).alias("a")).select(
         "run_id", "pipeline", "start_ts", F.col("a.alert").alias("alert"), F.col("a.detail").alias("detail_seconds")
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the orphan-key checks.
+
+ORPHAN_EVENTS_SQL = f"""
+SELECT {clean_code_sql('e.shipment_id')} AS shipment_id, count(*) AS orphan_rows
+FROM shipment_events AS e
+WHERE NOT EXISTS (
+    SELECT 1 FROM ({CONFORMED_SHIPMENTS_SQL}) AS s
+    WHERE s.shipment_id = {clean_code_sql('e.shipment_id')}
+)
+GROUP BY 1
+"""
+
+ORPHAN_SHIPMENT_LINES_SQL = f"""
+SELECT s.line_id, count(*) AS orphan_rows
+FROM ({CONFORMED_SHIPMENTS_SQL}) AS s
+WHERE s.line_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM demand_lines AS d WHERE d.line_id = s.line_id)
+GROUP BY s.line_id
+"""

@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 
 from supplylake.functions.parse import (
     clean_code,
+    clean_code_sql,
     clean_text,
+    clean_text_sql,
+    date_sql,
     date_text_is_bad,
+    decimal_sql,
+    int_sql,
     int_text_is_bad,
     parse_date,
     parse_decimal,
     parse_int,
     parse_long,
     parse_utc_timestamp,
+    utc_timestamp_sql,
 )
 
 INVENTORY_KEY = ("snapshot_date", "plant_id", "sku")
@@ -264,3 +270,75 @@ def conform_dimensions(
             ),
         )
     return out
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the silver jobs return.
+
+SILVER_INVENTORY_SQL = f"""
+SELECT snapshot_date, plant_id, sku, on_hand_qty, safety_stock_qty,
+       CAST(on_hand_qty < safety_stock_qty AS INTEGER) AS is_below_safety, ingest_date
+FROM (
+    SELECT {date_sql('snapshot_date')} AS snapshot_date, plant_id, sku,
+           {int_sql('on_hand_qty')} AS on_hand_qty,
+           {int_sql('safety_stock_qty')} AS safety_stock_qty,
+           CAST(ingest_date AS DATE) AS ingest_date
+    FROM inventory_snapshot
+) AS typed
+"""
+
+BELOW_SAFETY_FLAG_SQL = f"""
+SELECT snapshot_date, plant_id, sku, on_hand_qty, safety_stock_qty, is_below_safety
+FROM ({SILVER_INVENTORY_SQL}) AS silver
+"""
+
+SILVER_PURCHASE_ORDERS_SQL = f"""
+SELECT cloud_po_id, supplier_id, supplier_name, supplier_country, sku,
+       {int_sql('order_qty')} AS order_qty,
+       {date_sql('order_date')} AS order_date,
+       {date_sql('expected_delivery_date')} AS expected_delivery_date,
+       {decimal_sql('unit_cost_usd')} AS unit_cost_usd,
+       status, CAST(ingest_date AS DATE) AS ingest_date
+FROM purchase_orders
+"""
+
+LATEST_PURCHASE_ORDERS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY cloud_po_id
+        ORDER BY ingest_date DESC NULLS LAST, status DESC NULLS LAST, supplier_id DESC NULLS LAST,
+                 supplier_name DESC NULLS LAST, supplier_country DESC NULLS LAST, sku DESC NULLS LAST,
+                 order_qty DESC NULLS LAST, order_date DESC NULLS LAST,
+                 expected_delivery_date DESC NULLS LAST, unit_cost_usd DESC NULLS LAST) AS rn
+    FROM ({SILVER_PURCHASE_ORDERS_SQL}) AS silver
+) AS ranked
+WHERE rn = 1
+"""
+
+CONFORMED_PRODUCTION_ORDERS_SQL = f"""
+SELECT {clean_code_sql('prod_order_id')} AS prod_order_id, {clean_code_sql('plant_id')} AS plant_id,
+       {clean_code_sql('sku')} AS sku, {int_sql('planned_qty')} AS planned_qty,
+       {int_sql('actual_qty')} AS actual_qty, {utc_timestamp_sql('start_ts')} AS start_ts,
+       {utc_timestamp_sql('end_ts')} AS end_ts, {int_sql('scrap_qty')} AS scrap_qty
+FROM production_orders
+"""
+
+CONFORMED_SHIPMENTS_SQL = f"""
+SELECT {clean_code_sql('shipment_id')} AS shipment_id, {clean_code_sql('plant_id')} AS plant_id,
+       {clean_text_sql('carrier')} AS carrier, {clean_code_sql('sku')} AS sku,
+       {int_sql('shipped_qty')} AS shipped_qty, {utc_timestamp_sql('ship_ts')} AS ship_ts,
+       {utc_timestamp_sql('eta_ts')} AS eta_ts, {clean_code_sql('status')} AS status,
+       {clean_code_sql('destination_dc')} AS destination_dc, {int_sql('line_id', 'BIGINT')} AS line_id
+FROM shipments
+"""
+
+CONFORMED_PRODUCTS_SQL = f"""
+SELECT DISTINCT {clean_code_sql('sku')} AS sku, {clean_text_sql('product_name')} AS product_name,
+       {clean_code_sql('category')} AS category
+FROM products
+"""
+
+CONFORMED_PLANTS_SQL = f"""
+SELECT {clean_code_sql('plant_id')} AS plant_id, {clean_text_sql('plant_name')} AS plant_name,
+       {clean_code_sql('region')} AS region, {clean_text_sql('timezone')} AS timezone
+FROM plants
+"""

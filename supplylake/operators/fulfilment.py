@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplylake.functions.parse import clean_code, safe_ratio
+from supplylake.functions.parse import clean_code, clean_code_sql, safe_ratio, utc_sql
+from supplylake.operators.silver import CONFORMED_SHIPMENTS_SQL
 
 
 def _ts(value: dt.datetime) -> Column:
@@ -167,3 +168,98 @@ def kpi_backorder_aging(lines: DataFrame, shipments: DataFrame, as_of: dt.dateti
             F.max("age_days").cast("int").alias("oldest_age_days"),
         )
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the fulfilment marts, at the
+# default reporting time of the jobs, 2025-04-05 00:00 UTC.
+
+DELIVERIES_SQL = f"""
+WITH sent AS (
+    SELECT DISTINCT * FROM ({CONFORMED_SHIPMENTS_SQL}) AS conformed
+), delivered AS (
+    SELECT {clean_code_sql('shipment_id')} AS shipment_id, min({utc_sql('event_ts')}) AS delivered_ts
+    FROM shipment_events
+    WHERE {clean_code_sql('status')} = 'DELIVERED' AND event_ts <= TIMESTAMPTZ '2025-04-05 00:00:00+00'
+    GROUP BY 1
+)
+SELECT s.shipment_id, s.plant_id, s.carrier, s.sku, s.shipped_qty, s.line_id, s.ship_ts, s.eta_ts,
+       d.delivered_ts,
+       CAST(trunc(epoch(d.delivered_ts) - epoch(s.eta_ts)) AS BIGINT) AS delay_seconds,
+       CASE WHEN d.delivered_ts IS NOT NULL AND s.eta_ts IS NULL THEN NULL
+            WHEN d.delivered_ts <= s.eta_ts THEN 'ON_TIME'
+            WHEN d.delivered_ts > s.eta_ts THEN 'LATE'
+            WHEN s.eta_ts < TIMESTAMP '2025-04-05 00:00:00' THEN 'OVERDUE'
+            ELSE 'OPEN' END AS outcome,
+       s.destination_dc
+FROM sent AS s LEFT JOIN delivered AS d ON d.shipment_id = s.shipment_id
+WHERE s.ship_ts <= TIMESTAMP '2025-04-05 00:00:00'
+"""
+
+SHIPMENT_DELIVERY_SQL = f"SELECT * EXCLUDE (destination_dc) FROM ({DELIVERIES_SQL}) AS deliveries"
+
+_DUE_LINES_SQL = """
+SELECT DISTINCT line_id, plant_id, sku, ordered_qty, due_ts AT TIME ZONE 'UTC' AS due_ts
+FROM demand_lines
+WHERE due_ts IS NOT NULL AND ordered_qty > 0 AND due_ts <= TIMESTAMPTZ '2025-04-05 00:00:00+00'
+"""
+
+OTIF_SQL = f"""
+WITH per_line AS (
+    SELECT line_id, max(delivered_ts) AS last_delivered, sum(shipped_qty) AS delivered_qty
+    FROM ({SHIPMENT_DELIVERY_SQL}) AS deliveries
+    WHERE delivered_ts IS NOT NULL AND line_id IS NOT NULL
+    GROUP BY line_id
+), judged AS (
+    SELECT l.plant_id,
+           coalesce(p.last_delivered <= l.due_ts, FALSE) AS on_time,
+           coalesce(p.delivered_qty >= l.ordered_qty, FALSE) AS in_full
+    FROM ({_DUE_LINES_SQL}) AS l LEFT JOIN per_line AS p ON p.line_id = l.line_id
+)
+SELECT plant_id, count(*) AS lines,
+       count(*) FILTER (WHERE on_time) AS on_time_lines,
+       count(*) FILTER (WHERE in_full) AS in_full_lines,
+       count(*) FILTER (WHERE on_time AND in_full) AS otif_lines,
+       count(*) FILTER (WHERE on_time) / count(*) AS on_time_rate,
+       count(*) FILTER (WHERE in_full) / count(*) AS in_full_rate,
+       count(*) FILTER (WHERE on_time AND in_full) / count(*) AS otif_rate
+FROM judged
+GROUP BY plant_id
+"""
+
+FILL_RATE_SQL = f"""
+WITH sent AS (
+    SELECT DISTINCT * FROM ({CONFORMED_SHIPMENTS_SQL}) AS conformed
+), per_line AS (
+    SELECT l.plant_id, l.ordered_qty,
+           least(coalesce(sum(s.shipped_qty) FILTER (WHERE s.ship_ts <= l.due_ts), 0), l.ordered_qty) AS filled
+    FROM ({_DUE_LINES_SQL}) AS l LEFT JOIN sent AS s ON s.line_id = l.line_id
+    GROUP BY l.line_id, l.plant_id, l.ordered_qty
+)
+SELECT plant_id, count(*) AS lines, CAST(sum(ordered_qty) AS BIGINT) AS ordered_units,
+       CAST(sum(filled) AS BIGINT) AS filled_units, sum(filled) / sum(ordered_qty) AS unit_fill_rate,
+       count(*) FILTER (WHERE filled = ordered_qty) AS full_lines,
+       count(*) FILTER (WHERE filled = ordered_qty) / count(*) AS line_fill_rate
+FROM per_line
+GROUP BY plant_id
+"""
+
+BACKORDER_AGING_SQL = f"""
+WITH shipped AS (
+    SELECT line_id, sum(shipped_qty) AS shipped
+    FROM (SELECT DISTINCT * FROM ({CONFORMED_SHIPMENTS_SQL}) AS conformed) AS sent
+    WHERE line_id IS NOT NULL AND ship_ts <= TIMESTAMP '2025-04-05 00:00:00'
+    GROUP BY line_id
+), backorders AS (
+    SELECT l.plant_id, l.ordered_qty - least(coalesce(s.shipped, 0), l.ordered_qty) AS open_qty,
+           date_diff('day', CAST(l.due_ts AS DATE), DATE '2025-04-05') AS age_days
+    FROM ({_DUE_LINES_SQL}) AS l LEFT JOIN shipped AS s ON s.line_id = l.line_id
+)
+SELECT plant_id,
+       CASE WHEN age_days <= 7 THEN '0-7' WHEN age_days <= 14 THEN '8-14'
+            WHEN age_days <= 30 THEN '15-30' ELSE '31+' END AS bucket,
+       count(*) AS backorder_lines, CAST(sum(open_qty) AS BIGINT) AS open_units,
+       CAST(max(age_days) AS INTEGER) AS oldest_age_days
+FROM backorders
+WHERE open_qty > 0
+GROUP BY 1, 2
+"""

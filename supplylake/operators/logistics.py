@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylake.functions.parse import clean_code, clean_code_sql, safe_ratio, utc_sql
+from supplylake.operators.fulfilment import DELIVERIES_SQL
 
 
 def shipment_latest_status(events: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
@@ -139,3 +140,27 @@ FROM (
 WHERE seconds IS NOT NULL
 GROUP BY from_status, to_status
 """
+
+_DELIVERY_MEASURES_SQL = """
+count(*) AS shipments,
+count(*) FILTER (WHERE outcome = 'ON_TIME') AS on_time,
+count(*) FILTER (WHERE outcome = 'LATE') AS late,
+count(*) FILTER (WHERE outcome = 'OVERDUE') AS overdue,
+count(*) FILTER (WHERE outcome = 'OPEN') AS open,
+count(*) FILTER (WHERE outcome = 'ON_TIME')
+    / NULLIF(count(*) FILTER (WHERE outcome IN ('ON_TIME', 'LATE')), 0) AS on_time_share,
+avg(epoch(delivered_ts) - epoch(ship_ts)) / 3600.0 AS mean_transit_hours,
+avg(delay_seconds) FILTER (WHERE outcome = 'LATE') / 3600.0 AS mean_late_delay_hours
+"""
+
+CARRIER_PERFORMANCE_SQL = f"""
+SELECT {clean_code_sql('carrier')} AS carrier, {_DELIVERY_MEASURES_SQL}
+FROM ({DELIVERIES_SQL}) AS deliveries
+GROUP BY 1
+"""
+
+LANE_PERFORMANCE_SQL = f"""
+SELECT plant_id, destination_dc, {_DELIVERY_MEASURES_SQL}
+FROM ({DELIVERIES_SQL}) AS deliveries
+GROUP BY 1, 2
+"""

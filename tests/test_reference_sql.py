@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from supplylake.operators import inventory, logistics, procurement, production, quality, silver
+from supplylake.operators import fulfilment, inventory, logistics, procurement, production, quality, silver
 from supplylake.plans import jobs
 
 from .compare import assert_same_rows
@@ -31,6 +31,12 @@ CASES = {
     "supplier_spend": (jobs.supplier_spend_job, procurement.SUPPLIER_SPEND_SQL),
     "shipment_latest_status": (jobs.shipment_latest_status_job, logistics.LATEST_SHIPMENT_STATUS_SQL),
     "shipment_status_dwell": (jobs.shipment_status_dwell_job, logistics.STATUS_DWELL_SQL),
+    "shipment_delivery": (jobs.shipment_delivery_job, fulfilment.SHIPMENT_DELIVERY_SQL),
+    "kpi_otif": (jobs.kpi_otif_job, fulfilment.OTIF_SQL),
+    "kpi_fill_rate": (jobs.kpi_fill_rate_job, fulfilment.FILL_RATE_SQL),
+    "kpi_backorder_aging": (jobs.kpi_backorder_aging_job, fulfilment.BACKORDER_AGING_SQL),
+    "carrier_performance": (jobs.carrier_performance_job, logistics.CARRIER_PERFORMANCE_SQL),
+    "lane_performance": (jobs.lane_performance_job, logistics.LANE_PERFORMANCE_SQL),
     "dq_orphan_events": (jobs.dq_orphan_events_job, quality.ORPHAN_EVENTS_SQL),
     "dq_orphan_shipment_lines": (jobs.dq_orphan_shipment_lines_job, quality.ORPHAN_SHIPMENT_LINES_SQL),
 }

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplylake.functions.parse import clean_code, clean_text
+from supplylake.functions.parse import clean_code, clean_code_sql, clean_text, clean_text_sql
+from supplylake.operators.silver import LATEST_INVENTORY_SQL, LATEST_PURCHASE_ORDERS_SQL
 
 HISTORY_COLUMNS = ("version", "valid_from", "valid_to", "is_current")
 
@@ -158,3 +159,89 @@ def as_of_join(
         & (h["valid_to"].isNull() | (fact[at] < h["valid_to"]))
     )
     return fact.join(h, cond, "left").drop("_hkey")
+
+
+# Reference SQL (DuckDB, raw tables as views) for the type-2 histories and
+# the as-of joins against them.
+
+
+def _history_sql(observations: str, key: str, attributes: list[str], compare: list[str]) -> str:
+    changed = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in compare)
+    return f"""
+SELECT {key}, {", ".join(attributes)},
+       CAST(row_number() OVER v AS INTEGER) AS version,
+       obs_date AS valid_from,
+       lead(obs_date) OVER v AS valid_to,
+       lead(obs_date) OVER v IS NULL AS is_current
+FROM (
+    SELECT *, lag(obs_date) OVER w IS NULL OR {changed} AS opens
+    FROM ({observations}) AS observations
+    WINDOW w AS (PARTITION BY {key} ORDER BY obs_date)
+) AS flagged
+WHERE opens
+WINDOW v AS (PARTITION BY {key} ORDER BY obs_date)
+"""
+
+
+PRODUCT_OBSERVATIONS_SQL = f"""
+SELECT sku, obs_date, product_name, category FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY sku, obs_date ORDER BY product_name DESC NULLS LAST, category DESC NULLS LAST) AS rn
+    FROM (
+        SELECT DISTINCT {clean_code_sql('sku')} AS sku, effective_date AS obs_date,
+               {clean_text_sql('product_name')} AS product_name, {clean_code_sql('category')} AS category
+        FROM product_changes
+    ) AS cleansed
+    WHERE sku IS NOT NULL AND obs_date IS NOT NULL
+) AS ranked
+WHERE rn = 1
+"""
+
+SUPPLIER_OBSERVATIONS_SQL = f"""
+SELECT supplier_id, obs_date, supplier_name, supplier_country FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY supplier_id, obs_date
+        ORDER BY cloud_po_id DESC NULLS LAST, supplier_name DESC NULLS LAST,
+                 supplier_country DESC NULLS LAST) AS rn
+    FROM (
+        SELECT {clean_code_sql('supplier_id')} AS supplier_id, CAST(ingest_date AS DATE) AS obs_date, cloud_po_id,
+               {clean_text_sql('supplier_name')} AS supplier_name,
+               {clean_text_sql('supplier_country')} AS supplier_country
+        FROM purchase_orders
+    ) AS cleansed
+    WHERE supplier_id IS NOT NULL AND obs_date IS NOT NULL
+) AS ranked
+WHERE rn = 1
+"""
+
+PRODUCT_HISTORY_SQL = _history_sql(PRODUCT_OBSERVATIONS_SQL, "sku", ["product_name", "category"], ["product_name", "category"])
+
+SUPPLIER_HISTORY_SQL = _history_sql(
+    SUPPLIER_OBSERVATIONS_SQL,
+    "supplier_id",
+    ["supplier_name", "supplier_country"],
+    ["upper(supplier_name)", "upper(supplier_country)"],
+)
+
+SUPPLIER_AS_OF_SQL = f"""
+SELECT f.cloud_po_id, f.supplier_id, f.order_date, h.version,
+       h.supplier_name AS hist_supplier_name, h.supplier_country AS hist_supplier_country
+FROM (
+    SELECT cloud_po_id, {clean_code_sql('supplier_id')} AS supplier_id, order_date
+    FROM ({LATEST_PURCHASE_ORDERS_SQL}) AS latest
+) AS f
+LEFT JOIN ({SUPPLIER_HISTORY_SQL}) AS h
+  ON h.supplier_id = f.supplier_id AND h.valid_from <= f.order_date
+ AND (h.valid_to IS NULL OR f.order_date < h.valid_to)
+"""
+
+PRODUCT_AS_OF_SQL = f"""
+SELECT f.snapshot_date, f.plant_id, f.sku, f.on_hand_qty, h.version, h.product_name, h.category
+FROM (
+    SELECT snapshot_date, plant_id, {clean_code_sql('sku')} AS sku, on_hand_qty
+    FROM ({LATEST_INVENTORY_SQL}) AS latest
+) AS f
+LEFT JOIN ({PRODUCT_HISTORY_SQL}) AS h
+  ON h.sku = f.sku AND h.valid_from <= f.snapshot_date
+ AND (h.valid_to IS NULL OR f.snapshot_date < h.valid_to)
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplylake.operators.silver import SILVER_INVENTORY_SQL
+from supplylake.operators.silver import LATEST_INVENTORY_SQL, SILVER_INVENTORY_SQL
 from supplylake.functions.parse import clean_code, safe_ratio
 
 HEALTH_COLUMNS = (
@@ -215,3 +215,15 @@ SELECT snapshot_date, plant_id,
 FROM ({SILVER_INVENTORY_SQL}) AS silver
 GROUP BY snapshot_date, plant_id
 """
+
+INVENTORY_TREND_SQL = f"""
+SELECT plant_id, sku, snapshot_date, on_hand_qty,
+       CAST(on_hand_qty - lag(on_hand_qty) OVER pair AS INTEGER) AS change,
+       avg(on_hand_qty) OVER (
+           PARTITION BY plant_id, sku ORDER BY snapshot_date
+           RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS trailing_mean,
+       CAST(on_hand_qty - safety_stock_qty AS INTEGER) AS headroom
+FROM ({LATEST_INVENTORY_SQL}) AS latest
+WHERE plant_id IS NOT NULL AND sku IS NOT NULL AND snapshot_date IS NOT NULL
+WINDOW pair AS (PARTITION BY plant_id, sku ORDER BY snapshot_date)
+"""

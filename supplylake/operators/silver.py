@@ -342,3 +342,18 @@ SELECT {clean_code_sql('plant_id')} AS plant_id, {clean_text_sql('plant_name')}
        {clean_code_sql('region')} AS region, {clean_text_sql('timezone')} AS timezone
 FROM plants
 """
+
+LATEST_INVENTORY_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY snapshot_date, plant_id, sku
+        ORDER BY ingest_date DESC NULLS LAST, on_hand_qty DESC NULLS LAST,
+                 safety_stock_qty DESC NULLS LAST, is_below_safety DESC NULLS LAST) AS rn
+    FROM ({SILVER_INVENTORY_SQL}) AS silver
+    WHERE snapshot_date IS NOT NULL AND plant_id IS NOT NULL AND sku IS NOT NULL
+) AS ranked
+WHERE rn = 1
+UNION ALL
+SELECT * FROM ({SILVER_INVENTORY_SQL}) AS silver
+WHERE snapshot_date IS NULL OR plant_id IS NULL OR sku IS NULL
+"""

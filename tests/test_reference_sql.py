@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from supplylake.operators import fulfilment, inventory, logistics, procurement, production, quality, silver
+from supplylake.operators import fulfilment, history, inventory, logistics, procurement, production, quality, silver
 from supplylake.plans import jobs
 
 from .compare import assert_same_rows
@@ -19,6 +19,13 @@ CASES = {
     "below_safety_flag": (jobs.below_safety_flag_job, silver.BELOW_SAFETY_FLAG_SQL),
     "silver_purchase_orders": (jobs.silver_purchase_orders_job, silver.SILVER_PURCHASE_ORDERS_SQL),
     "dedupe_latest_purchase_orders": (jobs.dedupe_latest_purchase_orders_job, silver.LATEST_PURCHASE_ORDERS_SQL),
+    "dedupe_latest_inventory": (jobs.dedupe_latest_inventory_job, silver.LATEST_INVENTORY_SQL),
+    "inventory_trend": (jobs.inventory_trend_job, inventory.INVENTORY_TREND_SQL),
+    "scd2_product": (jobs.scd2_product_job, history.PRODUCT_HISTORY_SQL),
+    "scd2_incremental_merge": (jobs.scd2_incremental_merge_job, history.PRODUCT_HISTORY_SQL),
+    "scd2_supplier": (jobs.scd2_supplier_job, history.SUPPLIER_HISTORY_SQL),
+    "scd2_as_of_supplier_join": (jobs.scd2_as_of_supplier_join_job, history.SUPPLIER_AS_OF_SQL),
+    "scd2_as_of_product_join": (jobs.scd2_as_of_product_join_job, history.PRODUCT_AS_OF_SQL),
     "conform_production_orders": (jobs.conform_production_orders_job, silver.CONFORMED_PRODUCTION_ORDERS_SQL),
     "conform_shipments": (jobs.conform_shipments_job, silver.CONFORMED_SHIPMENTS_SQL),
     "conform_products": (jobs.conform_products_job, silver.CONFORMED_PRODUCTS_SQL),

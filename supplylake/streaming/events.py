@@ -50,8 +50,15 @@ def read_event_stream(
     return reader.json(landing_path)
 
 
-def _is_event() -> F.Column:
-    return F.col("event_id").isNotNull()
+def _is_event(event_time: str = "event_ts") -> F.Column:
+    """True for event rows, False for heartbeats.
+
+    The test is one expression that reads the event-time column: Spark moves
+    a filter (or each part of a conjunction) below a watermark when it does
+    not read event time, and a heartbeat dropped there would never advance
+    the watermark.
+    """
+    return F.when(F.col(event_time).isNotNull(), F.col("event_id").isNotNull()).otherwise(False)
 
 
 def run_to_sink(
@@ -95,32 +102,74 @@ def _on_time(events: DataFrame, delay_seconds: int) -> DataFrame:
     return events.where(lag <= F.lit(delay_seconds * 1_000_000))
 
 
-def event_dedupe(events: DataFrame, delay: str = "6 hours", delay_seconds: int = 6 * 3600) -> DataFrame:
+EVENT_DEDUPE_STATE = T.StructType([T.StructField("last_event_ts", T.TimestampType())])
+
+# Copies of one event id are ranked by these columns: the earliest received
+# first, and copies received at the same instant by their remaining columns,
+# NULL first, so the pick does not depend on arrival order within a batch.
+COPY_ORDER = ["received_ts", "shipment_id", "status", "lat", "lon"]
+
+
+def _first_copy(retention_ms: int | None):
+    def update(key, batches, state):
+        (event_id,) = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        if event_id is None:
+            # Heartbeats carry no event; they pass so a later stream sees event time move.
+            yield rows[EVENT_COLUMNS]
+            return
+        last = _naive_utc(rows["event_ts"].max())
+        if state.exists:
+            last = max(last, _naive_utc(state.get[0]))
+        else:
+            first = rows.sort_values(COPY_ORDER, kind="stable", na_position="first").head(1)
+            yield first[EVENT_COLUMNS]
+        state.update((last.to_pydatetime(),))
+        if retention_ms is not None:
+            state.setTimeoutTimestamp(int(last.timestamp() * 1000) + retention_ms)
+
+    return update
+
+
+def event_dedupe(
+    events: DataFrame,
+    delay: str = "6 hours",
+    delay_seconds: int = 6 * 3600,
+    retention: dt.timedelta | None = None,
+    keep_heartbeats: bool = False,
+) -> DataFrame:
     """One row per event id, the earliest received copy; late rows are dropped.
 
     A row is late when it arrives more than ``delay`` after its event time.
-    All copies of an event share its event time, so the event is a group of
-    (event_id, event_ts) that the event-time watermark closes once no
-    on-time copy can still arrive; the earliest received copy is emitted
-    then, exactly once.  State per event is dropped when its group closes.
+    Events are grouped by id alone, since a reused id may come with another
+    event time.  The first batch that holds an id emits its earliest received
+    copy at once; later copies are dropped.  By default an id is remembered
+    for the life of the stream, which is exact; its state is one timestamp
+    per id, so a very large stream should run on the RocksDB state store.
+    With ``retention`` an id's state is dropped once the watermark passes its
+    latest event time plus ``retention``, and a copy arriving after that is
+    emitted again.  With ``keep_heartbeats`` the heartbeat rows pass through,
+    for a stream that reads this one's output.
     """
-    row = F.struct(*[c for c in EVENT_COLUMNS if c not in ("event_id", "event_ts")])
-    kept = (
+    out_schema = T.StructType([f for f in SHIPMENT_EVENT_SCHEMA.fields])
+    retention_ms = None if retention is None else int(retention.total_seconds() * 1000)
+    deduped = (
         _on_time(events, delay_seconds)
         .withWatermark("event_ts", delay)
-        .where(_is_event())
-        .groupBy("event_id", "event_ts")
-        .agg(F.min_by(row, "received_ts").alias("row"))
-    )
-    return kept.select(
-        "event_id",
-        "row.shipment_id",
-        "event_ts",
-        "row.status",
-        "row.lat",
-        "row.lon",
-        "row.received_ts",
+        .select(*EVENT_COLUMNS)
+        .groupBy("event_id")
+        .applyInPandasWithState(
+            _first_copy(retention_ms),
+            out_schema,
+            EVENT_DEDUPE_STATE,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
     )
+    return deduped if keep_heartbeats else deduped.where(_is_event())
 
 
 def shipment_carriers(shipments: DataFrame) -> DataFrame:
@@ -129,24 +178,21 @@ def shipment_carriers(shipments: DataFrame) -> DataFrame:
 
 
 def status_windows(
-    events: DataFrame,
+    deduped: DataFrame,
     carriers: DataFrame,
     delay: str = "6 hours",
-    delay_seconds: int = 6 * 3600,
     window: str = "1 hour",
 ) -> DataFrame:
     """Event counts per tumbling event-time window, carrier and status.
 
-    On-time events are deduplicated per event id within the watermark (all
-    copies carry the same status and shipment), joined to the static
-    carrier table and counted; a window is emitted once the watermark has
-    passed its end.
+    ``deduped`` is the stream of ``event_dedupe`` output with heartbeats
+    kept, read back from its sink, so each event counts once however many
+    copies arrived.  Events are joined to the static carrier table and
+    counted; a window is emitted once the watermark has passed its end.
     """
     unique = (
-        _on_time(events, delay_seconds)
-        .withWatermark("event_ts", delay)
+        deduped.withWatermark("event_ts", delay)
         .where(_is_event())
-        .dropDuplicatesWithinWatermark(["event_id"])
         .select("shipment_id", "event_ts", clean_code("status").alias("status"))
     )
     counted = (
@@ -163,6 +209,11 @@ def status_windows(
     )
 
 
+def read_deduped_stream(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The committed output of an ``event_dedupe`` file sink, as a stream."""
+    return spark.readStream.schema(SHIPMENT_EVENT_SCHEMA).parquet(sink_path)
+
+
 SHIPMENT_STATE_SCHEMA = T.StructType(
     [
         T.StructField("status", T.StringType()),
@@ -258,7 +309,7 @@ def shipment_state(events: DataFrame, idle_timeout: dt.timedelta = dt.timedelta(
     idle_ms = int(idle_timeout.total_seconds() * 1000)
     return (
         events.withWatermark("received_ts", "1 minute")
-        .where(_is_event())
+        .where(_is_event("received_ts"))
         .select("shipment_id", "event_id", "event_ts", "status", "received_ts")
         .groupBy("shipment_id")
         .applyInPandasWithState(

@@ -26,6 +26,16 @@ def read_telemetry_stream(
     return reader.parquet(landing_path)
 
 
+def _is_anomalous_reading(max_temp: float, max_vibration: float) -> F.Column:
+    """True for a press reading above a limit; False for heartbeats (NULL press).
+
+    One expression that reads the event-time column ``ts``, so Spark keeps it
+    above the watermark and heartbeats still advance event time.
+    """
+    reading = F.col("press_id").isNotNull() & anomaly_label(max_temp, max_vibration).isNotNull()
+    return F.when(F.col("ts").isNotNull(), reading).otherwise(False)
+
+
 def telemetry_alerts(
     readings: DataFrame,
     size: str = "3 hours",
@@ -38,22 +48,24 @@ def telemetry_alerts(
 ) -> DataFrame:
     """Per press and sliding window, the anomalous readings when there are enough.
 
-    Readings arriving more than ``delay`` after their time are ignored; the
-    rest are made unique per (press, time) within the watermark, and each
-    window [h, h + size) starting on a whole hour counts its anomalous
-    readings.  Windows with at least ``min_anomalies`` are emitted after the
-    watermark passes their end.
+    Readings arriving more than ``delay`` after their time are ignored.  A
+    reading (press, time) is anomalous when any of its on-time copies breaks
+    a limit, which is the same as taking each sensor's greatest value over
+    the copies; so anomalous copies are kept first and then made unique per
+    (press, time) within the watermark, and only anomalous readings are
+    held in state.  Each window [h, h + size) starting on a whole hour counts
+    its anomalous readings; windows with at least ``min_anomalies`` are
+    emitted after the watermark passes their end.
     """
     lag = F.unix_micros("received_ts") - F.unix_micros("ts")
-    unique = (
+    anomalous = (
         readings.where(lag <= F.lit(delay_seconds * 1_000_000))
         .withWatermark("ts", delay)
-        .where(F.col("press_id").isNotNull())
+        .where(_is_anomalous_reading(max_temp, max_vibration))
         .dropDuplicatesWithinWatermark(["press_id", "ts"])
     )
-    anomalous = unique.where(anomaly_label(max_temp, max_vibration).isNotNull())
     counted = anomalous.groupBy(F.window("ts", size, slide).alias("w"), "press_id").agg(
-        F.first("plant_id").alias("plant_id"), F.count(F.lit(1)).alias("anomalies")
+        F.max("plant_id").alias("plant_id"), F.count(F.lit(1)).alias("anomalies")
     )
     return counted.where(F.col("anomalies") >= min_anomalies).select(
         "press_id",

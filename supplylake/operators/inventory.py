@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplylake.operators.fulfilment import DELIVERIES_SQL
 from supplylake.operators.silver import LATEST_INVENTORY_SQL, SILVER_INVENTORY_SQL
 from supplylake.functions.parse import clean_code, safe_ratio
 
@@ -206,16 +207,21 @@ def inventory_projection(
 
 
 # Reference SQL (DuckDB, raw tables as views) for the inventory-health mart.
-INVENTORY_HEALTH_SQL = f"""
+def _health_sql(rows: str) -> str:
+    return f"""
 SELECT snapshot_date, plant_id,
        CAST(sum(on_hand_qty) AS BIGINT) AS total_on_hand_qty,
        CAST(sum(is_below_safety) AS BIGINT) AS skus_below_safety,
        count(DISTINCT sku) AS sku_count,
        CAST(sum(is_below_safety) AS DOUBLE) / NULLIF(count(DISTINCT sku), 0) AS pct_skus_below_safety
-FROM ({SILVER_INVENTORY_SQL}) AS silver
+FROM ({rows}) AS rows
 GROUP BY snapshot_date, plant_id
 """
 
+
+# Over every bronze copy, as the health KPI is defined.
+INVENTORY_HEALTH_SQL = _health_sql(SILVER_INVENTORY_SQL)
+
 INVENTORY_TREND_SQL = f"""
 SELECT plant_id, sku, snapshot_date, on_hand_qty,
        CAST(on_hand_qty - lag(on_hand_qty) OVER pair AS INTEGER) AS change,
@@ -227,3 +233,29 @@ FROM ({LATEST_INVENTORY_SQL}) AS latest
 WHERE plant_id IS NOT NULL AND sku IS NOT NULL AND snapshot_date IS NOT NULL
 WINDOW pair AS (PARTITION BY plant_id, sku ORDER BY snapshot_date)
 """
+
+# The gold mart as the medallion refresh publishes it: health over the newest copies.
+GOLD_INVENTORY_HEALTH_SQL = _health_sql(LATEST_INVENTORY_SQL)
+
+INVENTORY_TURNOVER_SQL = f"""
+WITH daily AS (
+    SELECT upper(NULLIF(trim(plant_id), '')) AS plant_id, snapshot_date, sum(on_hand_qty) AS day_on_hand
+    FROM ({LATEST_INVENTORY_SQL}) AS latest
+    WHERE snapshot_date IS NOT NULL
+    GROUP BY 1, 2
+), stock AS (
+    SELECT plant_id, date_trunc('month', snapshot_date) AS month, avg(day_on_hand) AS avg_on_hand
+    FROM daily GROUP BY 1, 2
+), shipped AS (
+    SELECT plant_id, date_trunc('month', ship_ts) AS month, sum(shipped_qty) AS units
+    FROM ({DELIVERIES_SQL}) AS deliveries
+    WHERE ship_ts IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT s.plant_id, CAST(s.month AS DATE) AS month, CAST(coalesce(u.units, 0) AS BIGINT) AS units_shipped,
+       s.avg_on_hand,
+       coalesce(u.units, 0) / NULLIF(s.avg_on_hand, 0) AS turnover,
+       dayofmonth(last_day(s.month)) / NULLIF(coalesce(u.units, 0) / NULLIF(s.avg_on_hand, 0), 0) AS days_on_hand
+FROM stock AS s
+LEFT JOIN shipped AS u ON u.plant_id IS NOT DISTINCT FROM s.plant_id AND u.month = s.month
+"""

@@ -217,3 +217,15 @@ FROM (SELECT DISTINCT * FROM ({CONFORMED_PRODUCTION_ORDERS_SQL}) AS conformed) A
 WHERE planned_qty > 0 AND start_ts IS NOT NULL
 GROUP BY plant_id, CAST(start_ts AS DATE)
 """
+
+ANOMALY_OVERLAP_SQL = f"""
+SELECT o.prod_order_id, o.plant_id, o.start_ts, o.end_ts, count(a.ts) AS anomalies,
+       o.scrap_qty / NULLIF(o.planned_qty, 0) AS scrap_rate
+FROM (
+    SELECT DISTINCT * FROM ({CONFORMED_PRODUCTION_ORDERS_SQL}) AS conformed
+    WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL AND end_ts >= start_ts
+) AS o
+LEFT JOIN ({TELEMETRY_ANOMALIES_SQL}) AS a
+  ON a.plant_id = o.plant_id AND a.ts >= o.start_ts AND a.ts < o.end_ts
+GROUP BY o.prod_order_id, o.plant_id, o.sku, o.planned_qty, o.actual_qty, o.start_ts, o.end_ts, o.scrap_qty
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylake.functions.parse import clean_code, clean_code_sql, safe_ratio
-from supplylake.operators.silver import CONFORMED_SHIPMENTS_SQL
+from supplylake.operators.silver import CONFORMED_SHIPMENTS_SQL, LATEST_INVENTORY_SQL
 
 
 def dq_orphan_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str], child_keys: Sequence[str] | None = None) -> DataFrame:
@@ -195,3 +195,15 @@ WHERE s.line_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM demand_lines AS d WHERE d.line_id = s.line_id)
 GROUP BY s.line_id
 """
+
+LOAD_LINEAGE_SQL = f"""
+WITH read AS (
+    SELECT CAST(ingest_date AS DATE) AS ingest_date, count(*) AS rows_read
+    FROM inventory_snapshot GROUP BY 1
+), kept AS (
+    SELECT ingest_date, count(*) AS rows_kept FROM ({LATEST_INVENTORY_SQL}) AS latest GROUP BY 1
+)
+SELECT r.ingest_date, r.rows_read, coalesce(k.rows_kept, 0) AS rows_kept,
+       r.rows_read - coalesce(k.rows_kept, 0) AS rows_dropped
+FROM read AS r LEFT JOIN kept AS k ON k.ingest_date = r.ingest_date
+"""

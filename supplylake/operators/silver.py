@@ -343,7 +343,8 @@ SELECT {clean_code_sql('plant_id')} AS plant_id, {clean_text_sql('plant_name')}
 FROM plants
 """
 
-LATEST_INVENTORY_SQL = f"""
+def _latest_inventory_sql(null_keys: str) -> str:
+    return f"""
 SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
         PARTITION BY snapshot_date, plant_id, sku
@@ -354,6 +355,16 @@ SELECT * EXCLUDE (rn) FROM (
 ) AS ranked
 WHERE rn = 1
 UNION ALL
-SELECT * FROM ({SILVER_INVENTORY_SQL}) AS silver
+SELECT {null_keys} * FROM ({SILVER_INVENTORY_SQL}) AS silver
 WHERE snapshot_date IS NULL OR plant_id IS NULL OR sku IS NULL
 """
+
+
+# Rows with a NULL key part pass through unchanged.
+LATEST_INVENTORY_SQL = _latest_inventory_sql("")
+
+# The daily upserts end with the newest copy per key; rows with a NULL key
+# part are kept once per distinct row.
+UPSERTED_INVENTORY_SQL = _latest_inventory_sql("DISTINCT")
+
+PURCHASE_ORDER_EXPORT_SQL = f"SELECT * EXCLUDE (ingest_date) FROM ({LATEST_PURCHASE_ORDERS_SQL}) AS latest"

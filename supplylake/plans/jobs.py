@@ -136,9 +136,14 @@ def external_table_register_job(spark, root) -> DataFrame:
 
 
 def incremental_partition_upsert_job(spark, root) -> DataFrame:
-    """Daily upserts of typed inventory in ingest order, then one day replayed."""
+    """Daily upserts of typed inventory in ingest order, then one day replayed.
+
+    The typed rows are staged once by ingest day, as bronze lands them, so
+    each day's batch reads only its own partition.
+    """
     folder = job_folder(spark, "incremental_partition_upsert")
-    rows = typed_inventory(spark, root)
+    lake.partitioned_parquet_overwrite(typed_inventory(spark, root), f"{folder}/batches", "ingest_date")
+    rows = lake.read_partitioned(spark, f"{folder}/batches", SILVER_INVENTORY_SCHEMA)
     days = sorted(r[0] for r in rows.select("ingest_date").distinct().collect())
     order = days + days[len(days) // 2 : len(days) // 2 + 1]
     return medallion.upsert_inventory_days(spark, rows, f"{folder}/silver/inventory_snapshot", f"{folder}/_staging", order)

@@ -225,8 +225,9 @@ def incremental_partition_load(
     if len(values) < len(touched):
         hit = hit | F.col(partition_by).isNull()
     try:
+        # The reader lists the table when the DataFrame is made, so a missing
+        # table fails here, before any job runs.
         current = spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).where(hit)
-        current.limit(0).collect()
         combined = current.unionByName(batch.select(*schema.fieldNames()))
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
@@ -317,3 +318,12 @@ def jdbc_ingest(
         numPartitions=num_partitions,
         properties=properties or {},
     )
+
+
+# Reference SQL (DuckDB, raw tables as views): the JSON-lines round trip
+# returns the shipment events unchanged, timestamps in UTC.
+SHIPMENT_EVENTS_ROUND_TRIP_SQL = """
+SELECT event_id, shipment_id, event_ts AT TIME ZONE 'UTC' AS event_ts, status, lat, lon,
+       received_ts AT TIME ZONE 'UTC' AS received_ts
+FROM shipment_events
+"""

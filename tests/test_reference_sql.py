@@ -10,6 +10,7 @@ import pytest
 
 from supplylake.operators import fulfilment, history, inventory, logistics, procurement, production, quality, silver
 from supplylake.plans import jobs
+from supplylake.sources import lake
 
 from .compare import assert_same_rows
 from .conftest import duck
@@ -26,6 +27,15 @@ CASES = {
     "scd2_supplier": (jobs.scd2_supplier_job, history.SUPPLIER_HISTORY_SQL),
     "scd2_as_of_supplier_join": (jobs.scd2_as_of_supplier_join_job, history.SUPPLIER_AS_OF_SQL),
     "scd2_as_of_product_join": (jobs.scd2_as_of_product_join_job, history.PRODUCT_AS_OF_SQL),
+    "medallion_refresh": (jobs.medallion_refresh_job, inventory.GOLD_INVENTORY_HEALTH_SQL),
+    "gold_serving_view": (jobs.gold_serving_view_job, inventory.GOLD_INVENTORY_HEALTH_SQL),
+    "external_table_register": (jobs.external_table_register_job, inventory.GOLD_INVENTORY_HEALTH_SQL),
+    "incremental_partition_upsert": (jobs.incremental_partition_upsert_job, silver.UPSERTED_INVENTORY_SQL),
+    "csv_export": (jobs.csv_export_job, silver.PURCHASE_ORDER_EXPORT_SQL),
+    "jsonl_round_trip": (jobs.jsonl_round_trip_job, lake.SHIPMENT_EVENTS_ROUND_TRIP_SQL),
+    "load_lineage": (jobs.load_lineage_job, quality.LOAD_LINEAGE_SQL),
+    "production_anomaly_overlap": (jobs.production_anomaly_overlap_job, production.ANOMALY_OVERLAP_SQL),
+    "kpi_inventory_turnover": (jobs.kpi_inventory_turnover_job, inventory.INVENTORY_TURNOVER_SQL),
     "conform_production_orders": (jobs.conform_production_orders_job, silver.CONFORMED_PRODUCTION_ORDERS_SQL),
     "conform_shipments": (jobs.conform_shipments_job, silver.CONFORMED_SHIPMENTS_SQL),
     "conform_products": (jobs.conform_products_job, silver.CONFORMED_PRODUCTS_SQL),

@@ -207,3 +207,25 @@ SELECT r.ingest_date, r.rows_read, coalesce(k.rows_kept, 0) AS rows_kept,
        r.rows_read - coalesce(k.rows_kept, 0) AS rows_dropped
 FROM read AS r LEFT JOIN kept AS k ON k.ingest_date = r.ingest_date
 """
+
+# Run-log alerts with the schedules of the jobs: a two-hour gap limit for
+# ingest_* and land_* pipelines, six hours for the others.
+RUN_ALERTS_SQL = """
+WITH staged AS (
+    SELECT run_id, pipeline, start_ts AT TIME ZONE 'UTC' AS start_ts,
+           upper(NULLIF(trim(status), '')) AS status,
+           epoch_us(end_ts) - epoch_us(start_ts) AS duration_us,
+           epoch_us(start_ts) - epoch_us(lag(start_ts) OVER (PARTITION BY pipeline ORDER BY start_ts, run_id)) AS gap_us,
+           CASE WHEN starts_with(pipeline, 'ingest_') OR starts_with(pipeline, 'land_') THEN 7200 ELSE 21600 END
+               AS gap_limit
+    FROM pipeline_runs
+)
+SELECT run_id, pipeline, start_ts, 'FAILED' AS alert, CAST(NULL AS BIGINT) AS detail_seconds
+FROM staged WHERE status = 'FAILED'
+UNION ALL
+SELECT run_id, pipeline, start_ts, 'SLOW', CAST(trunc(duration_us / 1000000) AS BIGINT)
+FROM staged WHERE duration_us > CAST(900 AS BIGINT) * 1000000
+UNION ALL
+SELECT run_id, pipeline, start_ts, 'GAP', CAST(trunc(gap_us / 1000000) AS BIGINT)
+FROM staged WHERE gap_us > CAST(gap_limit AS BIGINT) * 1000000
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from supplylake.operators import fulfilment, history, inventory, logistics, procurement, production, quality, silver
-from supplylake.plans import jobs
+from supplylake.plans import jobs, scorecards
 from supplylake.sources import lake
 
 from .compare import assert_same_rows
@@ -36,6 +36,9 @@ CASES = {
     "load_lineage": (jobs.load_lineage_job, quality.LOAD_LINEAGE_SQL),
     "production_anomaly_overlap": (jobs.production_anomaly_overlap_job, production.ANOMALY_OVERLAP_SQL),
     "kpi_inventory_turnover": (jobs.kpi_inventory_turnover_job, inventory.INVENTORY_TURNOVER_SQL),
+    "run_log_alerts": (jobs.run_log_alerts_job, quality.RUN_ALERTS_SQL),
+    "supplier_scorecard": (jobs.supplier_scorecard_job, scorecards.SUPPLIER_SCORECARD_SQL),
+    "plant_daily_scorecard": (jobs.plant_daily_scorecard_job, scorecards.PLANT_DAILY_SCORECARD_SQL),
     "conform_production_orders": (jobs.conform_production_orders_job, silver.CONFORMED_PRODUCTION_ORDERS_SQL),
     "conform_shipments": (jobs.conform_shipments_job, silver.CONFORMED_SHIPMENTS_SQL),
     "conform_products": (jobs.conform_products_job, silver.CONFORMED_PRODUCTS_SQL),

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylake.operators.fulfilment import DELIVERIES_SQL
-from supplylake.operators.silver import LATEST_INVENTORY_SQL, SILVER_INVENTORY_SQL
+from supplylake.operators.silver import (
+    CONFORMED_SHIPMENTS_SQL,
+    LATEST_INVENTORY_SQL,
+    LATEST_PURCHASE_ORDERS_SQL,
+    SILVER_INVENTORY_SQL,
+)
 from supplylake.functions.parse import clean_code, safe_ratio
 
 HEALTH_COLUMNS = (
@@ -259,3 +264,53 @@ SELECT s.plant_id, CAST(s.month AS DATE) AS month, CAST(coalesce(u.units, 0) AS
 FROM stock AS s
 LEFT JOIN shipped AS u ON u.plant_id IS NOT DISTINCT FROM s.plant_id AND u.month = s.month
 """
+
+# The projection at the jobs' window (start 2025-03-17, days up to
+# 2025-03-31), written as the day-by-day recursion itself.
+INVENTORY_PROJECTION_SQL = f"""
+WITH RECURSIVE start AS (
+    SELECT sku, sum(on_hand_qty) AS start_qty
+    FROM ({LATEST_INVENTORY_SQL}) AS latest
+    WHERE snapshot_date = DATE '2025-03-17' AND on_hand_qty IS NOT NULL
+    GROUP BY sku
+), calendar AS (
+    SELECT sku, start_qty,
+           CAST(unnest(generate_series(DATE '2025-03-18', DATE '2025-03-31', INTERVAL 1 DAY)) AS DATE) AS day
+    FROM start
+), receipts AS (
+    SELECT sku, expected_delivery_date AS day, sum(order_qty) AS receipts
+    FROM ({LATEST_PURCHASE_ORDERS_SQL}) AS latest
+    WHERE upper(NULLIF(trim(status), '')) = 'OPEN'
+    GROUP BY 1, 2
+), shipped AS (
+    SELECT line_id, sum(shipped_qty) AS shipped
+    FROM ({CONFORMED_SHIPMENTS_SQL}) AS conformed
+    WHERE line_id IS NOT NULL AND ship_ts < TIMESTAMP '2025-03-18 00:00:00'
+    GROUP BY 1
+), demand AS (
+    SELECT l.sku, CAST(l.due_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+           sum(l.ordered_qty - least(coalesce(s.shipped, 0), l.ordered_qty)) AS demand
+    FROM (SELECT DISTINCT * FROM demand_lines WHERE ordered_qty > 0) AS l
+    LEFT JOIN shipped AS s ON s.line_id = l.line_id
+    GROUP BY 1, 2
+), daily AS (
+    SELECT c.sku, c.day, c.start_qty, coalesce(r.receipts, 0) AS receipts, coalesce(d.demand, 0) AS demand,
+           row_number() OVER (PARTITION BY c.sku ORDER BY c.day) AS n
+    FROM calendar AS c
+    LEFT JOIN receipts AS r ON r.sku = c.sku AND r.day = c.day
+    LEFT JOIN demand AS d ON d.sku = c.sku AND d.day = c.day
+), projection AS (
+    SELECT sku, day, n, receipts, demand,
+           greatest(0, start_qty + receipts - demand) AS projected,
+           greatest(0, -(start_qty + receipts - demand)) AS shortage
+    FROM daily WHERE n = 1
+    UNION ALL
+    SELECT d.sku, d.day, d.n, d.receipts, d.demand,
+           greatest(0, p.projected + d.receipts - d.demand),
+           greatest(0, -(p.projected + d.receipts - d.demand))
+    FROM projection AS p JOIN daily AS d ON d.sku IS NOT DISTINCT FROM p.sku AND d.n = p.n + 1
+)
+SELECT sku, day, CAST(receipts AS BIGINT) AS receipts, CAST(demand AS BIGINT) AS demand,
+       CAST(projected AS BIGINT) AS projected, CAST(shortage AS BIGINT) AS shortage
+FROM projection
+"""

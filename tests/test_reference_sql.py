@@ -39,6 +39,7 @@ CASES = {
     "run_log_alerts": (jobs.run_log_alerts_job, quality.RUN_ALERTS_SQL),
     "supplier_scorecard": (jobs.supplier_scorecard_job, scorecards.SUPPLIER_SCORECARD_SQL),
     "plant_daily_scorecard": (jobs.plant_daily_scorecard_job, scorecards.PLANT_DAILY_SCORECARD_SQL),
+    "inventory_projection": (jobs.inventory_projection_job, inventory.INVENTORY_PROJECTION_SQL),
     "conform_production_orders": (jobs.conform_production_orders_job, silver.CONFORMED_PRODUCTION_ORDERS_SQL),
     "conform_shipments": (jobs.conform_shipments_job, silver.CONFORMED_SHIPMENTS_SQL),
     "conform_products": (jobs.conform_products_job, silver.CONFORMED_PRODUCTS_SQL),

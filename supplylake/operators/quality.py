@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylake.functions.parse import clean_code, clean_code_sql, safe_ratio
-from supplylake.operators.silver import CONFORMED_SHIPMENTS_SQL, LATEST_INVENTORY_SQL
+from supplylake.operators.silver import (
+    CLEANSED_INVENTORY_SQL,
+    CLEANSED_PURCHASE_ORDERS_SQL,
+    CONFORMED_SHIPMENTS_SQL,
+    LATEST_INVENTORY_SQL,
+)
 
 
 def dq_orphan_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str], child_keys: Sequence[str] | None = None) -> DataFrame:
@@ -229,3 +234,33 @@ UNION ALL
 SELECT run_id, pipeline, start_ts, 'GAP', CAST(trunc(gap_us / 1000000) AS BIGINT)
 FROM staged WHERE gap_us > CAST(gap_limit AS BIGINT) * 1000000
 """
+
+# The purchase-order rule report with the rules of the jobs.
+PURCHASE_ORDER_RULE_REPORT_SQL = f"""
+WITH c AS ({CLEANSED_PURCHASE_ORDERS_SQL}),
+failed AS (
+    SELECT 'order_qty_not_null' AS rule_name, count(*) FILTER (WHERE order_qty IS NULL) AS rows_failed FROM c
+    UNION ALL
+    SELECT 'order_qty_range', count(*) FILTER (WHERE order_qty < 1 OR order_qty > 100000) FROM c
+    UNION ALL
+    SELECT 'status_allowed', count(*) FILTER (WHERE status NOT IN ('OPEN', 'CLOSED', 'CANCELLED')) FROM c
+    UNION ALL
+    SELECT 'date_order', count(*) FILTER (WHERE NOT (expected_delivery_date >= order_date)) FROM c
+    UNION ALL
+    SELECT 'unit_cost_not_null', count(*) FILTER (WHERE unit_cost_usd IS NULL) FROM c
+    UNION ALL
+    SELECT 'unique_po_per_ingest',
+           (SELECT count(*) FROM c) - (SELECT count(*) FROM (SELECT DISTINCT cloud_po_id, ingest_date FROM c) AS k)
+)
+SELECT rule_name, (SELECT count(*) FROM c) AS rows_checked, CAST(rows_failed AS BIGINT) AS rows_failed,
+       rows_failed / NULLIF((SELECT count(*) FROM c), 0) AS failure_rate
+FROM failed
+"""
+
+ORPHAN_INVENTORY_SKUS_SQL = f"""
+SELECT c.plant_id, c.sku, count(*) AS orphan_rows
+FROM ({CLEANSED_INVENTORY_SQL}) AS c
+WHERE len(c.reject_reasons) = 0
+  AND NOT EXISTS (SELECT 1 FROM products AS p WHERE upper(NULLIF(trim(p.sku), '')) = c.sku)
+GROUP BY c.plant_id, c.sku
+"""

@@ -368,3 +368,55 @@ LATEST_INVENTORY_SQL = _latest_inventory_sql("")
 UPSERTED_INVENTORY_SQL = _latest_inventory_sql("DISTINCT")
 
 PURCHASE_ORDER_EXPORT_SQL = f"SELECT * EXCLUDE (ingest_date) FROM ({LATEST_PURCHASE_ORDERS_SQL}) AS latest"
+
+CLEANSED_INVENTORY_SQL = f"""
+SELECT snapshot_date, plant_id, sku, on_hand_qty, safety_stock_qty, ingest_date,
+       list_sort(list_distinct([
+           CASE WHEN snapshot_date IS NULL OR plant_id IS NULL OR sku IS NULL THEN 'missing_key' END,
+           CASE WHEN date_text IS NOT NULL AND snapshot_date IS NULL THEN 'bad_date' END,
+           CASE WHEN (on_hand_text IS NOT NULL AND on_hand_qty IS NULL)
+                  OR (safety_text IS NOT NULL AND safety_stock_qty IS NULL) THEN 'bad_int' END,
+           CASE WHEN on_hand_qty < 0 OR safety_stock_qty < 0 THEN 'negative_qty' END
+       ])) AS reject_reasons
+FROM (
+    SELECT {date_sql('date_text')} AS snapshot_date, plant_id, sku,
+           {int_sql('on_hand_text')} AS on_hand_qty, {int_sql('safety_text')} AS safety_stock_qty,
+           ingest_date, date_text, on_hand_text, safety_text
+    FROM (
+        SELECT {clean_text_sql('snapshot_date')} AS date_text, {clean_code_sql('plant_id')} AS plant_id,
+               {clean_code_sql('sku')} AS sku, {clean_text_sql('on_hand_qty')} AS on_hand_text,
+               {clean_text_sql('safety_stock_qty')} AS safety_text, CAST(ingest_date AS DATE) AS ingest_date
+        FROM inventory_snapshot
+    ) AS text
+) AS typed
+"""
+
+CLEANSED_PURCHASE_ORDERS_SQL = f"""
+SELECT cloud_po_id, supplier_id, supplier_name, supplier_country, sku, order_qty, order_date,
+       expected_delivery_date, unit_cost_usd, status, ingest_date,
+       list_sort(list_distinct([
+           CASE WHEN cloud_po_id IS NULL THEN 'missing_key' END,
+           CASE WHEN (order_date_text IS NOT NULL AND order_date IS NULL)
+                  OR (expected_text IS NOT NULL AND expected_delivery_date IS NULL) THEN 'bad_date' END,
+           CASE WHEN qty_text IS NOT NULL AND order_qty IS NULL THEN 'bad_int' END,
+           CASE WHEN cost_text IS NOT NULL AND unit_cost_usd IS NULL THEN 'bad_number' END,
+           CASE WHEN coalesce(status NOT IN ('OPEN', 'CLOSED', 'CANCELLED'), TRUE) THEN 'bad_status' END,
+           CASE WHEN expected_delivery_date < order_date THEN 'date_order' END
+       ])) AS reject_reasons
+FROM (
+    SELECT cloud_po_id, supplier_id, supplier_name, supplier_country, sku,
+           {int_sql('qty_text')} AS order_qty, {date_sql('order_date_text')} AS order_date,
+           {date_sql('expected_text')} AS expected_delivery_date, {decimal_sql('cost_text')} AS unit_cost_usd,
+           status, ingest_date, qty_text, order_date_text, expected_text, cost_text
+    FROM (
+        SELECT {clean_text_sql('cloud_po_id')} AS cloud_po_id, {clean_code_sql('supplier_id')} AS supplier_id,
+               {clean_text_sql('supplier_name')} AS supplier_name,
+               {clean_code_sql('supplier_country')} AS supplier_country, {clean_code_sql('sku')} AS sku,
+               {clean_text_sql('order_qty')} AS qty_text, {clean_text_sql('order_date')} AS order_date_text,
+               {clean_text_sql('expected_delivery_date')} AS expected_text,
+               {clean_text_sql('unit_cost_usd')} AS cost_text, {clean_code_sql('status')} AS status,
+               CAST(ingest_date AS DATE) AS ingest_date
+        FROM purchase_orders
+    ) AS text
+) AS typed
+"""

@@ -40,6 +40,13 @@ CASES = {
     "supplier_scorecard": (jobs.supplier_scorecard_job, scorecards.SUPPLIER_SCORECARD_SQL),
     "plant_daily_scorecard": (jobs.plant_daily_scorecard_job, scorecards.PLANT_DAILY_SCORECARD_SQL),
     "inventory_projection": (jobs.inventory_projection_job, inventory.INVENTORY_PROJECTION_SQL),
+    "cleanse_quarantine_inventory": (jobs.cleanse_quarantine_inventory_job, silver.CLEANSED_INVENTORY_SQL),
+    "cleanse_quarantine_purchase_orders": (
+        jobs.cleanse_quarantine_purchase_orders_job,
+        silver.CLEANSED_PURCHASE_ORDERS_SQL,
+    ),
+    "dq_rule_report_purchase_orders": (jobs.dq_rule_report_purchase_orders_job, quality.PURCHASE_ORDER_RULE_REPORT_SQL),
+    "dq_orphan_inventory_skus": (jobs.dq_orphan_inventory_skus_job, quality.ORPHAN_INVENTORY_SKUS_SQL),
     "conform_production_orders": (jobs.conform_production_orders_job, silver.CONFORMED_PRODUCTION_ORDERS_SQL),
     "conform_shipments": (jobs.conform_shipments_job, silver.CONFORMED_SHIPMENTS_SQL),
     "conform_products": (jobs.conform_products_job, silver.CONFORMED_PRODUCTS_SQL),

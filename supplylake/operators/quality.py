@@ -264,3 +264,26 @@ WHERE len(c.reject_reasons) = 0
   AND NOT EXISTS (SELECT 1 FROM products AS p WHERE upper(NULLIF(trim(p.sku), '')) = c.sku)
 GROUP BY c.plant_id, c.sku
 """
+
+# Daily inventory drift with the jobs' settings: seven prior dates, 20% tolerance.
+INVENTORY_DRIFT_SQL = f"""
+WITH per_period AS (
+    SELECT snapshot_date, CAST(count(*) AS DOUBLE) AS row_count,
+           avg(CASE WHEN on_hand_qty IS NULL THEN 1 ELSE 0 END) AS null_rate_on_hand,
+           avg(on_hand_qty) AS mean_on_hand
+    FROM ({LATEST_INVENTORY_SQL}) AS latest
+    WHERE snapshot_date IS NOT NULL
+    GROUP BY snapshot_date
+), long AS (
+    SELECT snapshot_date, 'row_count' AS metric, row_count AS value FROM per_period
+    UNION ALL SELECT snapshot_date, 'null_rate_on_hand', null_rate_on_hand FROM per_period
+    UNION ALL SELECT snapshot_date, 'mean_on_hand', mean_on_hand FROM per_period
+), based AS (
+    SELECT *, avg(value) OVER (
+        PARTITION BY metric ORDER BY snapshot_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline
+    FROM long
+)
+SELECT snapshot_date, metric, value, baseline,
+       coalesce(abs(value - baseline) > 0.2 * abs(baseline), FALSE) AS is_flagged
+FROM based
+"""

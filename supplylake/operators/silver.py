@@ -420,3 +420,13 @@ FROM (
     ) AS text
 ) AS typed
 """
+
+SHIPMENT_DIMENSIONS_SQL = f"""
+SELECT s.shipment_id, s.plant_id, s.sku, s.carrier, s.shipped_qty, s.ship_ts, s.line_id,
+       p.plant_name, p.region, p.timezone, pr.product_name, pr.category,
+       CASE WHEN s.ship_ts IS NOT NULL AND p.timezone IS NOT NULL
+            THEN CAST(timezone(p.timezone, s.ship_ts AT TIME ZONE 'UTC') AS DATE) END AS ship_local_date
+FROM ({CONFORMED_SHIPMENTS_SQL}) AS s
+LEFT JOIN ({CONFORMED_PLANTS_SQL}) AS p ON p.plant_id = s.plant_id
+LEFT JOIN ({CONFORMED_PRODUCTS_SQL}) AS pr ON pr.sku = s.sku
+"""

@@ -47,6 +47,8 @@ CASES = {
     ),
     "dq_rule_report_purchase_orders": (jobs.dq_rule_report_purchase_orders_job, quality.PURCHASE_ORDER_RULE_REPORT_SQL),
     "dq_orphan_inventory_skus": (jobs.dq_orphan_inventory_skus_job, quality.ORPHAN_INVENTORY_SKUS_SQL),
+    "dq_drift_inventory": (jobs.dq_drift_inventory_job, quality.INVENTORY_DRIFT_SQL),
+    "conform_dimensions_shipments": (jobs.conform_dimensions_shipments_job, silver.SHIPMENT_DIMENSIONS_SQL),
     "conform_production_orders": (jobs.conform_production_orders_job, silver.CONFORMED_PRODUCTION_ORDERS_SQL),
     "conform_shipments": (jobs.conform_shipments_job, silver.CONFORMED_SHIPMENTS_SQL),
     "conform_products": (jobs.conform_products_job, silver.CONFORMED_PRODUCTS_SQL),

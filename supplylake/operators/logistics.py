@@ -34,18 +34,52 @@ def shipment_latest_status(events: DataFrame, as_of: dt.datetime | None = None)
     )
 
 
-def shipment_status_dwell(events: DataFrame) -> DataFrame:
-    """Per pair of consecutive statuses within a shipment: transitions and seconds between."""
+def status_transitions(events: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Each event of a shipment beside its successor (by ``event_ts``, then ``event_id``).
+
+    Events are made unique and their status cleansed.  A shipment with very
+    many events must not land in one task, so successors are found within
+    (shipment, ``bucket`` of event time) groups, and the last event of each
+    group is linked to the first event of the shipment's next non-empty
+    group; the only per-shipment window runs over one summary row per group.
+    Returns from_status, to_status, event_ts and next_ts, one row per event
+    that has a successor.
+    """
     unique = events.select(
         "event_id", "shipment_id", "event_ts", clean_code("status").alias("status")
-    ).distinct()
-    w = Window.partitionBy("shipment_id").orderBy("event_ts", "event_id")
-    pairs = unique.select(
+    ).distinct().withColumn("bucket", F.date_trunc(bucket, "event_ts"))
+    in_bucket = Window.partitionBy("shipment_id", "bucket").orderBy("event_ts", "event_id")
+    within = unique.select(
+        "shipment_id",
+        "bucket",
         F.col("status").alias("from_status"),
-        F.lead("status").over(w).alias("to_status"),
+        F.lead("status").over(in_bucket).alias("to_status"),
         "event_ts",
-        F.lead("event_ts").over(w).alias("next_ts"),
-    ).where(F.col("next_ts").isNotNull())
+        F.lead("event_ts").over(in_bucket).alias("next_ts"),
+    )
+    firsts = unique.groupBy("shipment_id", "bucket").agg(
+        F.min(F.struct("event_ts", "event_id", "status")).alias("first")
+    )
+    by_bucket = Window.partitionBy("shipment_id").orderBy("bucket")
+    links = firsts.select("shipment_id", "bucket", F.lead("first").over(by_bucket).alias("next_first"))
+    tails = (
+        within.where(F.col("next_ts").isNull())
+        .join(links, ["shipment_id", "bucket"])
+        .where(F.col("next_first").isNotNull())
+        .select(
+            "from_status",
+            F.col("next_first.status").alias("to_status"),
+            "event_ts",
+            F.col("next_first.event_ts").alias("next_ts"),
+        )
+    )
+    inner = within.where(F.col("next_ts").isNotNull()).select("from_status", "to_status", "event_ts", "next_ts")
+    return inner.unionByName(tails)
+
+
+def shipment_status_dwell(events: DataFrame) -> DataFrame:
+    """Per pair of consecutive statuses within a shipment: transitions and seconds between."""
+    pairs = status_transitions(events)
     micros = F.unix_micros("next_ts") - F.unix_micros("event_ts")
     seconds = ((micros - micros % 1000000) / 1000000).cast("bigint")
     return (

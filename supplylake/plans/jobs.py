@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,10 +171,19 @@ def load_lineage_job(spark, root) -> DataFrame:
 
 
 def _quarantine(spark, cleansed: DataFrame, job: str, by: str) -> DataFrame:
+    """Write clean rows to silver and rejected rows to quarantine, parsing the input once.
+
+    The cleansed rows feed two writes, so they are persisted (memory, then
+    disk) for the two jobs; lost blocks are recomputed from the source.
+    """
     folder = job_folder(spark, job)
-    clean, rejected = silver.split_quarantine(cleansed)
-    lake.partitioned_parquet_overwrite(clean, f"{folder}/silver", by)
-    rejected.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    cleansed = cleansed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean, rejected = silver.split_quarantine(cleansed)
+        lake.partitioned_parquet_overwrite(clean, f"{folder}/silver", by)
+        rejected.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    finally:
+        cleansed.unpersist()
     schema = cleansed.schema
     stored_clean = spark.read.schema(schema).parquet(f"{folder}/silver").select(*schema.fieldNames())
     stored_rejected = spark.read.schema(schema).parquet(f"{folder}/quarantine").select(*schema.fieldNames())
@@ -449,7 +459,12 @@ def supplier_scorecard_job(spark, root) -> DataFrame:
 
 
 def plant_daily_scorecard_job(spark, root) -> DataFrame:
-    _, gold = _refresh(spark, root, "plant_daily_scorecard")
+    """Plant scorecard; the gold health rows are planned here, not rewritten to the lake.
+
+    They are the rows the medallion refresh publishes (health over the newest
+    copy of each snapshot key), so the scorecard needs no silver or gold writes.
+    """
+    gold = inventory.kpi_inventory_health(latest_inventory(spark, root))
     return scorecards.plant_daily_scorecard(
         gold,
         production.production_yield(production_orders(spark, root)),

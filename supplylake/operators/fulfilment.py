@@ -209,7 +209,7 @@ WITH per_line AS (
     FROM ({SHIPMENT_DELIVERY_SQL}) AS deliveries
     WHERE delivered_ts IS NOT NULL AND line_id IS NOT NULL
     GROUP BY line_id
-), judged AS (
+), rated AS (
     SELECT l.plant_id,
            coalesce(p.last_delivered <= l.due_ts, FALSE) AS on_time,
            coalesce(p.delivered_qty >= l.ordered_qty, FALSE) AS in_full
@@ -222,7 +222,7 @@ SELECT plant_id, count(*) AS lines,
        count(*) FILTER (WHERE on_time) / count(*) AS on_time_rate,
        count(*) FILTER (WHERE in_full) / count(*) AS in_full_rate,
        count(*) FILTER (WHERE on_time AND in_full) / count(*) AS otif_rate
-FROM judged
+FROM rated
 GROUP BY plant_id
 """
 

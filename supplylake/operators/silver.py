@@ -94,14 +94,15 @@ def dedupe_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
-    w = Window.partitionBy(*keys).orderBy(*ordering)
-    keyed = (
-        df.where(has_key)
-        .withColumn("_rank", F.row_number().over(w))
+    # A row with a NULL key part gets a unique salt, so it is a group of its
+    # own and always kept; the input is read once and such rows spread evenly.
+    salted = df.withColumn("_salt", F.when(~has_key, F.monotonically_increasing_id()))
+    w = Window.partitionBy(*keys, "_salt").orderBy(*ordering)
+    return (
+        salted.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
-        .drop("_rank")
+        .drop("_rank", "_salt")
     )
-    return keyed.unionByName(df.where(~has_key))
 
 
 def dedupe_latest_inventory(inventory: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def approx_inventory_health(inventory: DataFrame, lg_k: int = 14) -> DataFrame:
         .agg(
             F.sum("on_hand_qty").cast("bigint").alias("total_on_hand_qty"),
             F.sum("is_below_safety").cast("bigint").alias("skus_below_safety"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("sku", lg_k)).cast("bigint").alias("sku_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "sku"), lg_k)).cast("bigint").alias("sku_count"),
         )
         .withColumn("pct_skus_below_safety", safe_ratio(F.col("skus_below_safety"), F.col("sku_count")))
         .select(*HEALTH_COLUMNS)
@@ -75,7 +75,8 @@ def inventory_trend(inventory: DataFrame, days: int = 7) -> DataFrame:
     """Per plant, SKU and snapshot: change since the previous snapshot, trailing mean, headroom.
 
     Expects one row per (plant, sku, date).  The trailing mean covers the
-    pair's snapshots dated within the last ``days`` calendar days.
+    pair's snapshots dated within the last ``days`` calendar days.  A difference
+    outside the range of an int is NULL.
     """
     rows = inventory.where(
         F.col("plant_id").isNotNull() & F.col("sku").isNotNull() & F.col("snapshot_date").isNotNull()
@@ -91,9 +92,9 @@ def inventory_trend(inventory: DataFrame, days: int = 7) -> DataFrame:
         "sku",
         "snapshot_date",
         "on_hand_qty",
-        (F.col("on_hand_qty") - F.lag("on_hand_qty").over(by_pair)).cast("int").alias("change"),
+        F.try_subtract("on_hand_qty", F.lag("on_hand_qty").over(by_pair)).alias("change"),
         F.avg("on_hand_qty").over(trailing).alias("trailing_mean"),
-        (F.col("on_hand_qty") - F.col("safety_stock_qty")).cast("int").alias("headroom"),
+        F.try_subtract("on_hand_qty", "safety_stock_qty").alias("headroom"),
     )
 
 
@@ -160,7 +161,8 @@ def inventory_projection(
         .agg(F.sum("order_qty").cast("bigint").alias("receipts"))
     )
     shipped = (
-        shipments.where(F.col("line_id").isNotNull() & (F.col("ship_ts") < F.lit(cutoff)))
+        shipments.distinct()
+        .where(F.col("line_id").isNotNull() & (F.col("ship_ts") < F.lit(cutoff)))
         .groupBy("line_id")
         .agg(F.sum("shipped_qty").alias("shipped"))
     )
@@ -284,7 +286,7 @@ WITH RECURSIVE start AS (
     GROUP BY 1, 2
 ), shipped AS (
     SELECT line_id, sum(shipped_qty) AS shipped
-    FROM ({CONFORMED_SHIPMENTS_SQL}) AS conformed
+    FROM (SELECT DISTINCT * FROM ({CONFORMED_SHIPMENTS_SQL}) AS conformed) AS shipments
     WHERE line_id IS NOT NULL AND ship_ts < TIMESTAMP '2025-03-18 00:00:00'
     GROUP BY 1
 ), demand AS (

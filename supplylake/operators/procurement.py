@@ -11,8 +11,9 @@ from supplylake.functions.parse import clean_code, clean_code_sql, safe_ratio
 from supplylake.operators.silver import LATEST_PURCHASE_ORDERS_SQL
 
 # Money is summed as an exact decimal and turned into a double once, so the
-# result does not depend on how rows are split across tasks.
-MONEY = "decimal(38,6)"
+# result does not depend on how rows are split across tasks.  Costs that the
+# decimal can't hold exactly are summed as doubles.
+UNITS, COST = "decimal(11,0)", "decimal(20,6)"
 
 
 def lead_time_orders(orders: DataFrame) -> DataFrame:
@@ -67,17 +68,21 @@ def approx_lead_time_quantiles(orders: DataFrame, accuracy: int = 10000) -> Data
 def supplier_spend(orders: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per supplier, over orders placed by ``as_of``: count, cancellation rate, spend and open value."""
     day = F.lit(as_of.date())
+    cost = F.col("unit_cost_usd").try_cast(COST)
+    fits = F.coalesce(cost.cast("double") == F.col("unit_cost_usd").cast("double"), F.lit(False))
     placed = orders.where(F.col("order_date") <= day).select(
         clean_code("supplier_id").alias("supplier_id"),
         clean_code("status").alias("status"),
         "expected_delivery_date",
-        (F.col("order_qty").cast(MONEY) * F.col("unit_cost_usd").cast(MONEY)).alias("value"),
+        F.when(fits, F.col("order_qty").cast(UNITS) * cost).alias("value"),
+        F.when(~fits, F.col("order_qty") * F.col("unit_cost_usd").cast("double")).alias("inexact"),
     )
     not_cancelled = F.coalesce(F.col("status") != "CANCELLED", F.lit(True))
     is_open = F.col("status") == "OPEN"
 
     def money(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("value"))), F.lit(0)).cast("double")
+        exact = F.coalesce(F.sum(F.when(cond, F.col("value"))), F.lit(0)).cast("double")
+        return exact + F.coalesce(F.sum(F.when(cond, F.col("inexact"))), F.lit(0.0))
 
     return placed.groupBy("supplier_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),

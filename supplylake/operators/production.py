@@ -171,7 +171,7 @@ def approx_active_presses(telemetry: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
     exact, and it is mergeable for roll-ups over days or plants.
     """
     return telemetry.groupBy("plant_id", F.to_date("ts").alias("day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("press_id", lg_k)).cast("bigint").alias("presses")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "press_id"), lg_k)).cast("bigint").alias("presses")
     )
 
 

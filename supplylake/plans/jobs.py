@@ -204,14 +204,14 @@ def conform_production_orders_job(spark, root) -> DataFrame:
     rows = production_orders(spark, root)
     path = job_folder(spark, "conform_production_orders") + "/silver/production_orders"
     lake.partitioned_parquet_overwrite(rows.withColumn("start_date", F.to_date("start_ts")), path, "start_date")
-    return spark.read.parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def conform_shipments_job(spark, root) -> DataFrame:
     rows = shipments(spark, root)
     path = job_folder(spark, "conform_shipments") + "/silver/shipments"
     lake.partitioned_parquet_overwrite(rows.withColumn("ship_date", F.to_date("ship_ts")), path, "ship_date")
-    return spark.read.parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def conform_products_job(spark, root) -> DataFrame:

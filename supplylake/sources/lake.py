@@ -11,15 +11,20 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import is_instance_of
+from pyspark import SparkContext
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplylake.sources.feeds import GOLD_INVENTORY_HEALTH_SCHEMA, Feed
 
 # NULL is written as \N so that an empty string survives a CSV round trip as
-# an empty string (a bare empty field would read back as NULL).
+# an empty string (a bare empty field would read back as NULL).  A text that
+# is itself \N, or more backslashes and an N, gets one more backslash.
 CSV_NULL = "\\N"
+ROWS_PER_FILE = 1_000_000  # a file with line breaks in values can't be split between tasks
 
 _CSV_TEXT_OPTIONS = {
     "header": "true",
@@ -31,24 +36,63 @@ _CSV_TEXT_OPTIONS = {
 }
 
 
+def csv_text_writer(df: DataFrame) -> DataFrameWriter:
+    """A CSV writer for text columns that keeps every value exactly."""
+    text = {f.name: F.regexp_replace(f.name, r"^(\\+N)$", r"\\$1") for f in df.schema if f.dataType == T.StringType()}
+    return (
+        df.withColumns(text)
+        .write.mode("overwrite")
+        .options(**_CSV_TEXT_OPTIONS)
+        .option("nullValue", CSV_NULL)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
+    )
+
+
+def csv_text_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows written by ``csv_text_writer``; a header that names other columns fails."""
+    rows = (
+        spark.read.schema(schema)
+        .options(**_CSV_TEXT_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", CSV_NULL)
+        .option("enforceSchema", "false")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+    return rows.withColumns(
+        {f.name: F.regexp_replace(f.name, r"^\\(\\+N)$", "$1") for f in schema if f.dataType == T.StringType()}
+    )
+
+
 def landing_csv_scan(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read landed header CSV as text; a header naming other columns fails."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (
         spark.read.schema(schema)
         .options(**_CSV_TEXT_OPTIONS)
+        .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )
 
 
+def _is_io_failure(error: Exception) -> bool:
+    """Whether storage failed, here or in the JVM, so that another try can help."""
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        if is_instance_of(SparkContext._gateway, cause, "java.io.IOException"):
+            return True
+        cause = cause.getCause()
+    return isinstance(error, OSError)
+
+
 def _with_retry(action, retries: int, wait_seconds: float):
     for attempt in range(retries + 1):
         try:
             return action()
-        except Exception:
-            if attempt == retries:
+        except Exception as error:
+            if attempt == retries or not _is_io_failure(error):
                 raise
             time.sleep(wait_seconds)
 
@@ -74,11 +118,8 @@ def bronze_dated_copy(
     path = feed.bronze_path(bronze_root)
     out = df.select(*feed.text_columns, F.col("ingest_date").cast("date"))
     writer = (
-        out.hint("rebalance", "ingest_date")
-        .write.mode("overwrite")
+        csv_text_writer(out.hint("rebalance", "ingest_date"))
         .option("partitionOverwriteMode", "dynamic")
-        .options(**_CSV_TEXT_OPTIONS)
-        .option("nullValue", CSV_NULL)
         .partitionBy("ingest_date")
     )
     _with_retry(lambda: writer.csv(path), retries, retry_wait_seconds)
@@ -104,14 +145,7 @@ def ingest_landing(
     day present replaces that day's bronze copy and leaves other days alone,
     so a rerun gives the same bronze as one run.  Returns the bronze folder.
     """
-    landed = (
-        spark.read.schema(feed.bronze_schema)
-        .options(**_CSV_TEXT_OPTIONS)
-        .option("nullValue", CSV_NULL)
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .csv(feed.landing_path(landing_root))
-    )
+    landed = csv_text_read(spark, feed.landing_path(landing_root), feed.bronze_schema)
     if days is not None:
         landed = landed.where(F.col("ingest_date").isin(list(days)))
     return bronze_dated_copy(landed, bronze_root, feed, retries=retries, retry_wait_seconds=retry_wait_seconds)
@@ -124,15 +158,7 @@ def bronze_glob_scan(spark: SparkSession, bronze_root: str, feed: Feed) -> DataF
     explicit text schema and their headers are checked against it, so a copy
     with reordered columns fails instead of swapping values.
     """
-    return (
-        spark.read.schema(feed.bronze_schema)
-        .options(**_CSV_TEXT_OPTIONS)
-        .option("nullValue", CSV_NULL)
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .csv(feed.bronze_path(bronze_root))
-        .select(*feed.text_columns, "ingest_date")
-    )
+    return csv_text_read(spark, feed.bronze_path(bronze_root), feed.bronze_schema).select(*feed.text_columns, "ingest_date")
 
 
 def partitioned_parquet_overwrite(df: DataFrame, path: str, by: str) -> str:
@@ -203,7 +229,6 @@ def incremental_partition_load(
     merge,
     partition_by: str,
     schema: T.StructType,
-    max_partitions: int = 100000,
 ) -> None:
     """Upsert a batch into a partitioned table, rewriting only touched partitions.
 
@@ -213,26 +238,21 @@ def incremental_partition_load(
     partition overwrite.  ``merge`` is an idempotent function of the union, so
     replaying a batch changes nothing.  Assumes a single writer per table.
     """
-    # The batch's partition values are few (one per date it touches) and are
-    # listed so the read of the current table prunes to those partitions.
-    touched = [r[0] for r in batch.select(partition_by).distinct().limit(max_partitions + 1).collect()]
-    if len(touched) > max_partitions:
-        raise ValueError(f"batch touches more than {max_partitions} partitions")
-    if not touched:
-        return
-    values = [v for v in touched if v is not None]
-    hit = F.col(partition_by).isin(values) if values else F.lit(False)
-    if len(values) < len(touched):
-        hit = hit | F.col(partition_by).isNull()
+    batch = batch.select(*schema.fieldNames())
+    touched = batch.select(F.col(partition_by).alias("touched")).distinct()
+    first, last = touched.agg(F.min("touched"), F.max("touched")).first()
+    # the range prunes the read to partitions near the batch, the semi-join to those it touches
+    near = F.col(partition_by).isNull() | F.col(partition_by).between(F.lit(first), F.lit(last))
     try:
         # The reader lists the table when the DataFrame is made, so a missing
         # table fails here, before any job runs.
-        current = spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).where(hit)
-        combined = current.unionByName(batch.select(*schema.fieldNames()))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
+        current = spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).where(near)
+        current = current.join(touched, F.col(partition_by).eqNullSafe(F.col("touched")), "left_semi")
+        combined = current.unionByName(batch)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        combined = batch.select(*schema.fieldNames())
+        combined = batch
     merged = merge(combined)
     merged.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.schema(schema).parquet(staging_path)
@@ -252,6 +272,7 @@ def csv_export(df: DataFrame, path: str, columns: Sequence[str]) -> str:
         .write.mode("overwrite")
         .options(**_CSV_TEXT_OPTIONS)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
     return path
@@ -263,6 +284,7 @@ def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         spark.read.schema(schema)
         .options(**_CSV_TEXT_OPTIONS)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)

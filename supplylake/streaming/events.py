@@ -1,39 +1,26 @@
 """Structured Streaming jobs over landed shipment-event files.
 
 Events land as JSON-lines files, one object per event, in arrival
-(``received_ts``) order.  Every job reads new files with an explicit schema,
-keeps its progress and state in a checkpoint folder and writes to an
-exactly-once file sink, so a stopped job resumes where it left off without
-losing or repeating rows.
-
-Watermark heartbeats: a landed row whose ``event_id`` is NULL carries no
-event; it only moves event time forward so that open windows and idle
-shipment state close at the end of a feed.  Heartbeats never reach an
-output.
+(``received_ts``) order.  Every job reads new files with an explicit schema and
+keeps its progress in a checkpoint folder, so a stopped job resumes where it
+left off.  Whether an event is late depends on that event alone: an event dated
+far ahead never makes later ones late.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from supplylake.functions.parse import clean_code
 from supplylake.sources.feeds import SHIPMENT_EVENT_SCHEMA
 from supplylake.sources.lake import JSON_TIMESTAMP_FORMAT
+from supplylake.streaming.batches import BatchStore
 
 EVENT_COLUMNS = SHIPMENT_EVENT_SCHEMA.fieldNames()
-
-# The stateful update runs in Python workers; it is sent to them by value so
-# that executors need only pandas and PySpark, not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+EVENTS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SHIPMENT_EVENT_SCHEMA)
+DELAY = "6 hours"
 
 
 def read_event_stream(
@@ -50,27 +37,15 @@ def read_event_stream(
     return reader.json(landing_path)
 
 
-def _is_event(event_time: str = "event_ts") -> F.Column:
-    """True for event rows, False for heartbeats.
-
-    The test is one expression that reads the event-time column: Spark moves
-    a filter (or each part of a conjunction) below a watermark when it does
-    not read event time, and a heartbeat dropped there would never advance
-    the watermark.
-    """
-    return F.when(F.col(event_time).isNotNull(), F.col("event_id").isNotNull()).otherwise(False)
-
-
 def run_to_sink(
     stream: DataFrame,
     sink_path: str,
     checkpoint_path: str,
-    output_mode: str = "append",
     name: str | None = None,
     once: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start a stream into a Parquet file sink with a checkpoint.
+    """Append a stream to a Parquet file sink with a checkpoint.
 
     With ``once`` the query processes everything landed so far and stops
     (a scheduled run); otherwise it keeps running on a fixed interval.  The
@@ -81,7 +56,7 @@ def run_to_sink(
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)
         .option("path", sink_path)
-        .outputMode(output_mode)
+        .outputMode("append")
     )
     if name:
         writer = writer.queryName(name)
@@ -94,82 +69,34 @@ def run_to_sink(
 
 def file_ingest(events: DataFrame) -> DataFrame:
     """Raw event rows, unchanged: every landed row once, repeats and late rows included."""
-    return events.where(_is_event()).select(*EVENT_COLUMNS)
-
-
-def _on_time(events: DataFrame, delay_seconds: int) -> DataFrame:
-    lag = F.unix_micros("received_ts") - F.unix_micros("event_ts")
-    return events.where(lag <= F.lit(delay_seconds * 1_000_000))
-
-
-EVENT_DEDUPE_STATE = T.StructType([T.StructField("last_event_ts", T.TimestampType())])
-
-# Copies of one event id are ranked by these columns: the earliest received
-# first, and copies received at the same instant by their remaining columns,
-# NULL first, so the pick does not depend on arrival order within a batch.
-COPY_ORDER = ["received_ts", "shipment_id", "status", "lat", "lon"]
-
-
-def _first_copy(retention_ms: int | None):
-    def update(key, batches, state):
-        (event_id,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if event_id is None:
-            # Heartbeats carry no event; they pass so a later stream sees event time move.
-            yield rows[EVENT_COLUMNS]
-            return
-        last = _naive_utc(rows["event_ts"].max())
-        if state.exists:
-            last = max(last, _naive_utc(state.get[0]))
-        else:
-            first = rows.sort_values(COPY_ORDER, kind="stable", na_position="first").head(1)
-            yield first[EVENT_COLUMNS]
-        state.update((last.to_pydatetime(),))
-        if retention_ms is not None:
-            state.setTimeoutTimestamp(int(last.timestamp() * 1000) + retention_ms)
-
-    return update
-
-
-def event_dedupe(
-    events: DataFrame,
-    delay: str = "6 hours",
-    delay_seconds: int = 6 * 3600,
-    retention: dt.timedelta | None = None,
-    keep_heartbeats: bool = False,
-) -> DataFrame:
-    """One row per event id, the earliest received copy; late rows are dropped.
-
-    A row is late when it arrives more than ``delay`` after its event time.
-    Events are grouped by id alone, since a reused id may come with another
-    event time.  The first batch that holds an id emits its earliest received
-    copy at once; later copies are dropped.  By default an id is remembered
-    for the life of the stream, which is exact; its state is one timestamp
-    per id, so a very large stream should run on the RocksDB state store.
-    With ``retention`` an id's state is dropped once the watermark passes its
-    latest event time plus ``retention``, and a copy arriving after that is
-    emitted again.  With ``keep_heartbeats`` the heartbeat rows pass through,
-    for a stream that reads this one's output.
+    return events.select(*EVENT_COLUMNS)
+
+
+def on_time(rows: DataFrame, event_time: str, delay: str) -> DataFrame:
+    """Rows that arrived at most ``delay`` after their time."""
+    return rows.where(F.col("received_ts") <= F.col(event_time) + F.expr(f"INTERVAL {delay}"))
+
+
+def first_copies(events: DataFrame) -> DataFrame:
+    """One row per event id: the earliest received, of equal ones the greatest by its other columns."""
+    order = F.struct((-F.unix_micros("received_ts")).alias("age"), *[c for c in EVENT_COLUMNS if c not in ("event_id", "received_ts")])
+    first = events.groupBy("event_id").agg(F.max(order).alias("first"), F.min("received_ts").alias("received_ts"))
+    return first.select(*[F.col(c if c in ("event_id", "received_ts") else f"first.{c}") for c in EVENT_COLUMNS])
+
+
+def dedupe_events(store: BatchStore, batch: DataFrame, number: int) -> None:
+    """Store the on-time events of a batch whose id no earlier batch has stored.
+
+    An id counts as seen for the whole stream, however late it returns.
     """
-    out_schema = T.StructType([f for f in SHIPMENT_EVENT_SCHEMA.fields])
-    retention_ms = None if retention is None else int(retention.total_seconds() * 1000)
-    deduped = (
-        _on_time(events, delay_seconds)
-        .withWatermark("event_ts", delay)
-        .select(*EVENT_COLUMNS)
-        .groupBy("event_id")
-        .applyInPandasWithState(
-            _first_copy(retention_ms),
-            out_schema,
-            EVENT_DEDUPE_STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    return deduped if keep_heartbeats else deduped.where(_is_event())
+    seen = store.read("events", EVENTS, before=number).select("event_id")
+    fresh = first_copies(on_time(batch, "event_ts", DELAY)).join(seen, "event_id", "left_anti")
+    store.write("events", fresh.select(*EVENT_COLUMNS), number)
+
+
+def deduped_events(store: BatchStore) -> DataFrame:
+    """The events that ``dedupe_events`` has stored so far."""
+    return store.read("events", EVENTS).select(*EVENT_COLUMNS)
 
 
 def shipment_carriers(shipments: DataFrame) -> DataFrame:
@@ -177,146 +104,69 @@ def shipment_carriers(shipments: DataFrame) -> DataFrame:
     return shipments.groupBy("shipment_id").agg(F.max(clean_code("carrier")).alias("carrier"))
 
 
-def status_windows(
-    deduped: DataFrame,
-    carriers: DataFrame,
-    delay: str = "6 hours",
-    window: str = "1 hour",
-) -> DataFrame:
-    """Event counts per tumbling event-time window, carrier and status.
+WINDOW_COUNTS = "window_start timestamp, window_end timestamp, carrier string, status string, events long"
 
-    ``deduped`` is the stream of ``event_dedupe`` output with heartbeats
-    kept, read back from its sink, so each event counts once however many
-    copies arrived.  Events are joined to the static carrier table and
-    counted; a window is emitted once the watermark has passed its end.
-    """
-    unique = (
-        deduped.withWatermark("event_ts", delay)
-        .where(_is_event())
-        .select("shipment_id", "event_ts", clean_code("status").alias("status"))
-    )
-    counted = (
-        unique.join(carriers, "shipment_id", "left")
-        .groupBy(F.window("event_ts", window).alias("w"), "carrier", "status")
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
-    return counted.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "carrier",
-        "status",
-        "events",
-    )
 
+def count_status_windows(carriers: DataFrame, window: str = "1 hour"):
+    """A step that dedupes a batch and counts its events by window, carrier and status."""
 
-def read_deduped_stream(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The committed output of an ``event_dedupe`` file sink, as a stream."""
-    return spark.readStream.schema(SHIPMENT_EVENT_SCHEMA).parquet(sink_path)
-
-
-SHIPMENT_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("status", T.StringType()),
-        T.StructField("event_ts", T.TimestampType()),
-        T.StructField("event_id", T.StringType()),
-        T.StructField("first_delivered_ts", T.TimestampType()),
-        T.StructField("event_ids", T.ArrayType(T.StringType())),
-        T.StructField("last_received_ts", T.TimestampType()),
-    ]
-)
-
-SHIPMENT_STATE_OUTPUT = T.StructType(
-    [
-        T.StructField("shipment_id", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("event_ts", T.TimestampType()),
-        T.StructField("first_delivered_ts", T.TimestampType()),
-        T.StructField("event_count", T.LongType()),
-    ]
-)
-
-
-def _naive_utc(value) -> pd.Timestamp | None:
-    if value is None or pd.isna(value):
-        return None
-    ts = pd.Timestamp(value)
-    return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
-
-
-def _advance_shipment(idle_ms: int):
-    def update(key, batches, state):
-        (shipment_id,) = key
-        if state.hasTimedOut:
-            status, event_ts, _, first_delivered, ids, _ = state.get
-            state.remove()
-            yield pd.DataFrame(
-                {
-                    "shipment_id": [shipment_id],
-                    "status": [status],
-                    "event_ts": [_naive_utc(event_ts)],
-                    "first_delivered_ts": [_naive_utc(first_delivered)],
-                    "event_count": [len(ids)],
-                }
-            )
-            return
-        if state.exists:
-            status, event_ts, event_id, first_delivered, ids, last_received = state.get
-            latest = (_naive_utc(event_ts), event_id, status)
-            first_delivered = _naive_utc(first_delivered)
-            last_received = _naive_utc(last_received)
-            seen = set(ids)
-        else:
-            latest, first_delivered, last_received, seen = None, None, None, set()
-        for pdf in batches:
-            ts = pd.to_datetime(pdf["event_ts"])
-            received = pd.to_datetime(pdf["received_ts"])
-            status = pdf["status"].astype("string").str.strip().str.upper()
-            order = pd.DataFrame({"ts": ts, "id": pdf["event_id"], "status": status}).sort_values(["ts", "id"])
-            top = order.iloc[-1]
-            candidate = (_naive_utc(top["ts"]), top["id"], top["status"])
-            if latest is None or candidate[:2] > latest[:2]:
-                latest = candidate
-            delivered = ts[status == "DELIVERED"]
-            if len(delivered):
-                first = _naive_utc(delivered.min())
-                first_delivered = first if first_delivered is None else min(first_delivered, first)
-            newest = _naive_utc(received.max())
-            last_received = newest if last_received is None else max(last_received, newest)
-            seen.update(pdf["event_id"].tolist())
-        state.update(
-            (latest[2], latest[0].to_pydatetime(), latest[1],
-             first_delivered.to_pydatetime() if first_delivered is not None else None,
-             sorted(seen), last_received.to_pydatetime())
+    def step(store: BatchStore, batch: DataFrame, number: int) -> None:
+        dedupe_events(store, batch, number)
+        fresh = store.read("events", EVENTS).where(F.col("batch") == number)
+        counted = (
+            fresh.select("shipment_id", "event_ts", clean_code("status").alias("status"))
+            .join(carriers, "shipment_id", "left")
+            .groupBy(F.window("event_ts", window).alias("w"), "carrier", "status")
+            .agg(F.count(F.lit(1)).alias("events"))
         )
-        state.setTimeoutTimestamp(int(last_received.timestamp() * 1000) + idle_ms)
-        return
-        yield
+        store.write("windows", counted.select("w.start", "w.end", "carrier", "status", "events").toDF(
+            "window_start", "window_end", "carrier", "status", "events"), number)
+
+    return step
+
 
-    return update
+def status_windows(store: BatchStore, feed_ended: bool = False) -> DataFrame:
+    """Events per closed window, carrier and status; see :meth:`BatchStore.closed`."""
+    keys = ["window_start", "window_end", "carrier", "status"]
+    counted = store.read("windows", WINDOW_COUNTS).groupBy(*keys).agg(F.sum("events").alias("events"))
+    return store.closed(counted, DELAY, feed_ended)
 
 
-def shipment_state(events: DataFrame, idle_timeout: dt.timedelta = dt.timedelta(days=14)) -> DataFrame:
-    """Latest status and first delivery time per shipment, kept in streaming state.
+SHIPMENT_EVENTS = "shipment_id string, event_id string, latest struct<event_ts: timestamp, event_id: string, status: string>, delivered_ts timestamp"
+SHIPMENT_STATES = "shipment_id string, status string, event_ts timestamp, first_delivered_ts timestamp, event_count long"
 
-    Every landed event counts, however late its event time: the watermark
-    follows arrival time, which only grows.  The state of one shipment holds
-    its latest event (by event time, then event id), its first delivery
-    time and the ids of its events, so repeats and redeliveries count once.
-    A shipment's row is emitted when it has been idle for ``idle_timeout``
-    of arrival time, and its state is then dropped; the timeout must exceed
-    the longest span over which one shipment's events arrive.
+
+def track_shipments(store: BatchStore, batch: DataFrame, number: int) -> None:
+    """Bring the state of the shipments in a batch up to date, whatever order events arrive in.
+
+    The batch is first stored as one row per shipment and event.  Then the
+    states of its shipments, and of no others, are computed from all their
+    stored events.  An idle shipment takes no memory, and its rows stay.
     """
-    idle_ms = int(idle_timeout.total_seconds() * 1000)
-    return (
-        events.withWatermark("received_ts", "1 minute")
-        .where(_is_event("received_ts"))
-        .select("shipment_id", "event_id", "event_ts", "status", "received_ts")
-        .groupBy("shipment_id")
-        .applyInPandasWithState(
-            _advance_shipment(idle_ms),
-            SHIPMENT_STATE_OUTPUT,
-            SHIPMENT_STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    status = clean_code("status")
+    reduced = batch.groupBy("shipment_id", "event_id").agg(
+        F.max(F.struct("event_ts", "event_id", status.alias("status"))).alias("latest"),
+        F.min(F.when(status == "DELIVERED", F.col("event_ts"))).alias("delivered_ts"),
+    )
+    store.write("shipment_events", reduced, number)
+    known = store.read("shipment_events", SHIPMENT_EVENTS).where(F.col("batch") <= number)
+    touched = known.where(F.col("batch") == number).select("shipment_id").distinct()
+    states = known.join(touched, "shipment_id", "left_semi").groupBy("shipment_id", "event_id").agg(
+        F.max("latest").alias("latest"), F.min("delivered_ts").alias("delivered_ts")
+    ).groupBy("shipment_id").agg(
+        F.max("latest").alias("latest"), F.min("delivered_ts").alias("first_delivered_ts"), F.count(F.lit(1)).alias("event_count")
+    )
+    store.write(
+        "states",
+        states.select("shipment_id", "latest.status", "latest.event_ts", "first_delivered_ts", "event_count"),
+        number,
+    )
+
+
+def shipment_states(store: BatchStore) -> DataFrame:
+    """The current state of every shipment: latest status and time, first delivery and number of events."""
+    columns = [c.split()[0] for c in SHIPMENT_STATES.split(", ")]
+    newest = store.read("states", SHIPMENT_STATES).groupBy("shipment_id").agg(
+        F.max_by(F.struct(*columns), "batch").alias("state")
     )
+    return newest.select("state.*")

@@ -1,10 +1,9 @@
 """Streaming alerts over landed press-sensor files.
 
 Readings land as Parquet files in arrival order.  A press raises an alert
-when it has enough anomalous readings inside a sliding event-time window;
-each alert is appended once its window has closed under the watermark.
-A landed row whose ``press_id`` is NULL is a watermark heartbeat that only
-moves event time forward (see :mod:`supplylake.streaming.events`).
+when it has enough anomalous readings inside a sliding event-time window.
+Only anomalous readings are stored, once each, and an alert shows when no
+on-time reading can reach its window any more.
 """
 
 from __future__ import annotations
@@ -12,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylake.operators.production import MAX_TEMP, MAX_VIBRATION, anomaly_label
+from supplylake.operators.production import anomaly_label
 from supplylake.sources.feeds import PRESS_TELEMETRY_SCHEMA
+from supplylake.streaming.batches import BatchStore
+from supplylake.streaming.events import on_time
+
+DELAY = "2 hours"
+ANOMALIES = "press_id string, ts timestamp, plant_id string"
 
 
 def read_telemetry_stream(
@@ -26,51 +30,28 @@ def read_telemetry_stream(
     return reader.parquet(landing_path)
 
 
-def _is_anomalous_reading(max_temp: float, max_vibration: float) -> F.Column:
-    """True for a press reading above a limit; False for heartbeats (NULL press).
+def store_anomalies(store: BatchStore, batch: DataFrame, number: int) -> None:
+    """Store the on-time readings of a batch that break a limit.
 
-    One expression that reads the event-time column ``ts``, so Spark keeps it
-    above the watermark and heartbeats still advance event time.
+    A reading (press, time) is anomalous when any of its on-time copies is,
+    which is the same as taking each sensor's greatest value over the copies.
     """
-    reading = F.col("press_id").isNotNull() & anomaly_label(max_temp, max_vibration).isNotNull()
-    return F.when(F.col("ts").isNotNull(), reading).otherwise(False)
+    anomalous = on_time(batch, "ts", DELAY).where(anomaly_label().isNotNull())
+    store.write("anomalies", anomalous.groupBy("press_id", "ts").agg(F.max("plant_id").alias("plant_id")), number)
 
 
 def telemetry_alerts(
-    readings: DataFrame,
-    size: str = "3 hours",
-    slide: str = "1 hour",
-    delay: str = "2 hours",
-    delay_seconds: int = 2 * 3600,
-    min_anomalies: int = 3,
-    max_temp: float = MAX_TEMP,
-    max_vibration: float = MAX_VIBRATION,
+    store: BatchStore, size: str = "3 hours", slide: str = "1 hour", min_anomalies: int = 3, feed_ended: bool = False
 ) -> DataFrame:
-    """Per press and sliding window, the anomalous readings when there are enough.
+    """Per press and closed window, the number of anomalous readings where there are enough.
 
-    Readings arriving more than ``delay`` after their time are ignored.  A
-    reading (press, time) is anomalous when any of its on-time copies breaks
-    a limit, which is the same as taking each sensor's greatest value over
-    the copies; so anomalous copies are kept first and then made unique per
-    (press, time) within the watermark, and only anomalous readings are
-    held in state.  Each window [h, h + size) starting on a whole hour counts
-    its anomalous readings; windows with at least ``min_anomalies`` are
-    emitted after the watermark passes their end.
+    Windows start on whole hours; :meth:`BatchStore.closed` says when they close.
     """
-    lag = F.unix_micros("received_ts") - F.unix_micros("ts")
-    anomalous = (
-        readings.where(lag <= F.lit(delay_seconds * 1_000_000))
-        .withWatermark("ts", delay)
-        .where(_is_anomalous_reading(max_temp, max_vibration))
-        .dropDuplicatesWithinWatermark(["press_id", "ts"])
-    )
-    counted = anomalous.groupBy(F.window("ts", size, slide).alias("w"), "press_id").agg(
+    readings = store.read("anomalies", ANOMALIES).groupBy("press_id", "ts").agg(F.max("plant_id").alias("plant_id"))
+    counted = readings.groupBy(F.window("ts", size, slide).alias("w"), "press_id").agg(
         F.max("plant_id").alias("plant_id"), F.count(F.lit(1)).alias("anomalies")
     )
-    return counted.where(F.col("anomalies") >= min_anomalies).select(
-        "press_id",
-        "plant_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "anomalies",
+    alerts = counted.where(F.col("anomalies") >= min_anomalies).select(
+        "press_id", "plant_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "anomalies"
     )
+    return store.closed(alerts, DELAY, feed_ended)

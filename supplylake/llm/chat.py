@@ -81,7 +81,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     for k in reversed(range(len(jumps))):
         hop = jumps[k].select(F.col(TREE).alias("t"), F.col(NODE).alias("n"), "up")
         higher = paths.join(hop, same).select(TREE, "leaf", F.col("up").alias(NODE), (F.col("above") + (1 << k)).alias("above"))
-        paths = paths.union(higher)
+        paths = scratch_table(paths.union(higher), "reply-paths")  # else each round would double the plan
     return paths
 
 

@@ -56,27 +56,27 @@ def reply_chains(conversations: DataFrame) -> DataFrame:
 def reply_paths(messages: DataFrame) -> DataFrame:
     """Every path from a root to a leaf: ``tree_id``, ``leaf``, ``message_id`` and ``above`` (steps up from the leaf).
 
-    Round ``k`` joins each message with its ancestor ``2**k`` steps up, so long
-    conversations need few rounds; then each leaf takes these jumps in turn,
+    Round ``k`` joins each message with its ancestor ``2**k`` steps up, if it has
+    one, so long conversations need few rounds and short ones leave them early; then each leaf takes these jumps in turn,
     from the longest to the shortest, and meets each ancestor exactly once.
     Messages in a circle of replies have no root and are on no path.
     """
     nodes = messages.select(TREE, NODE, "parent_id")
     known = nodes.select(F.col(TREE).alias("t"), F.col(NODE).alias("n"))
     # a parent that is not among the messages counts as none
-    up = nodes.join(known, F.col(TREE).eqNullSafe(F.col("t")) & (F.col("parent_id") == F.col("n")), "left")
+    up = nodes.join(known, F.col(TREE).eqNullSafe(F.col("t")) & (F.col("parent_id") == F.col("n")))
     jump = scratch_table(up.select(TREE, NODE, F.col("n").alias("up")), "replies")
-    parents, jumps, before = jump, [], -1
-    while (count := jump.where("up is not null").count()) not in (0, before):
-        jumps.append(jump.where("up is not null"))
+    jumps, before = [], -1
+    while (count := jump.count()) not in (0, before):
+        jumps.append(jump)
         far = jump.select(F.col(TREE).alias("t"), F.col(NODE).alias("n"), F.col("up").alias("far"))
-        step = jump.join(far, F.col(TREE).eqNullSafe(F.col("t")) & (F.col("up") == F.col("n")), "left")
+        step = jump.join(far, F.col(TREE).eqNullSafe(F.col("t")) & (F.col("up") == F.col("n")))
         jump, before = scratch_table(step.select(TREE, NODE, F.col("far").alias("up")), "replies"), count
     # what still jumps when no path gets shorter is in a circle or below one
-    lost = jump.where("up is not null").select(F.col(TREE).alias("t"), F.col(NODE).alias("n"))
-    answered = parents.where("up is not null").select(F.col(TREE).alias("t"), F.col("up").alias("n"))
+    lost = jump.select(F.col(TREE).alias("t"), F.col(NODE).alias("n"))
+    answered = (jumps[0] if jumps else jump).select(F.col(TREE).alias("t"), F.col("up").alias("n"))
     same = F.col(TREE).eqNullSafe(F.col("t")) & (F.col(NODE) == F.col("n"))
-    leaves = parents.join(answered, same, "left_anti").join(lost, same, "left_anti")
+    leaves = nodes.join(answered, same, "left_anti").join(lost, same, "left_anti")
     paths = leaves.select(TREE, F.col(NODE).alias("leaf"), NODE, F.lit(0).cast("long").alias("above"))
     for k in reversed(range(len(jumps))):
         hop = jumps[k].select(F.col(TREE).alias("t"), F.col(NODE).alias("n"), "up")

@@ -93,9 +93,8 @@ def scd2_supplier(observations: DataFrame) -> DataFrame:
 def product_observations(product_changes: DataFrame) -> DataFrame:
     """Cleansed product name and category per SKU and extract date.
 
-    Repeated rows collapse; if a SKU still has several rows on one date, the
-    greatest (name, category) wins.  A SKU absent from an extract has no
-    observation that day, which is neither a change nor a delete.
+    Repeated rows collapse.  A SKU absent from an extract has no observation
+    that day, which is neither a change nor a delete.
     """
     cands = product_changes.select(
         clean_code("sku").alias("sku"),
@@ -103,38 +102,18 @@ def product_observations(product_changes: DataFrame) -> DataFrame:
         clean_text("product_name").alias("product_name"),
         clean_code("category").alias("category"),
     ).where(F.col("sku").isNotNull() & F.col("obs_date").isNotNull())
-    order = [F.col("product_name").desc(), F.col("category").desc()]
-    return one_observation_per_day(cands.distinct(), "sku", "obs_date", order)
+    return cands.distinct()
 
 
 def scd2_product(observations: DataFrame) -> DataFrame:
-    """Product history of name and category, compared exactly after cleansing."""
-    return build_history(observations, "sku", "obs_date", ["product_name", "category"])
-
+    """Product history of name and category, compared exactly after cleansing.
 
-def scd2_incremental_merge(
-    history: DataFrame | None,
-    log: DataFrame | None,
-    batch: DataFrame,
-    key: str,
-    rebuild,
-) -> tuple[DataFrame, DataFrame]:
-    """Apply a batch of observations; returns the new (history, log).
-
-    The batch is added to the observation log as a set, so a replay adds
-    nothing.  Only keys the batch touches are rebuilt, from their full log;
-    untouched keys keep their history rows.  ``rebuild`` maps observations
-    to history (for example ``scd2_product``).  Callers persist both results
-    (a written table or a checkpoint) before the next batch.
+    Of several observations on a date, such as a correction, the greatest
+    (name, category) counts.
     """
-    new_log = batch if log is None else log.unionByName(batch)
-    new_log = new_log.distinct()
-    touched = batch.select(key).distinct()
-    rebuilt = rebuild(new_log.join(touched, key, "left_semi"))
-    if history is None:
-        return rebuilt, new_log
-    kept = history.join(touched, key, "left_anti")
-    return kept.unionByName(rebuilt), new_log
+    order = [F.col("product_name").desc(), F.col("category").desc()]
+    observations = one_observation_per_day(observations, "sku", "obs_date", order)
+    return build_history(observations, "sku", "obs_date", ["product_name", "category"])
 
 
 def as_of_join(

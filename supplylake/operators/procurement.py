@@ -65,6 +65,60 @@ def approx_lead_time_quantiles(orders: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
+def actual_lead_time(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per supplier: days from order to last receipt beside the planned days, and late receipts.
+
+    ``orders`` has the latest copy of each order; cancelled ones and those
+    without an order date are left out.  Goods sent back and receipts without
+    a date don't count.  As for planned lead times, orders are counted per
+    supplier and number of days first.
+    """
+    arrived = (
+        receipts.where(F.col("receipt_date").isNotNull() & (F.col("received_qty") > 0))
+        .groupBy("cloud_po_id")
+        .agg(F.max("receipt_date").alias("received"))
+    )
+    placed = orders.where(
+        F.coalesce(clean_code("status") != "CANCELLED", F.lit(True)) & F.col("order_date").isNotNull()
+    ).join(arrived, "cloud_po_id", "left")
+    due = F.when(F.col("received").isNotNull(), F.col("expected_delivery_date"))
+    counts = placed.groupBy(
+        clean_code("supplier_id").alias("supplier_id"), F.datediff("received", "order_date").alias("days")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("received").alias("received_orders"),
+        F.sum(F.datediff(due, "order_date")).alias("planned_days"),
+        F.count(due).alias("planned_orders"),
+        F.count_if(F.col("received") > due).alias("late_orders"),
+    )
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint")
+    return counts.groupBy("supplier_id").agg(
+        total("orders").alias("orders"),
+        total("received_orders").alias("received_orders"),
+        safe_ratio(F.sum("planned_days"), F.sum("planned_orders")).alias("mean_planned_days"),
+        safe_ratio(F.sum(F.col("days") * F.col("received_orders")), F.sum("received_orders")).alias("mean_actual_days"),
+        F.percentile("days", F.lit(0.5), F.col("received_orders")).alias("median_actual_days"),
+        F.percentile("days", F.lit(0.9), F.col("received_orders")).alias("p90_actual_days"),
+        total("late_orders").alias("late_orders"),
+        safe_ratio(F.sum("late_orders"), F.sum("planned_orders")).alias("late_rate"),
+    )
+
+
+def purchase_order_trace(orders: DataFrame) -> DataFrame:
+    """Per purchase order: the bronze files that delivered it.
+
+    ``orders`` holds every silver copy with its ``ingest_date`` and
+    ``source_file``.  The newest copy is the one that deduplication keeps.
+    """
+    per_file = orders.groupBy("cloud_po_id", "ingest_date", "source_file").agg(F.count(F.lit(1)).alias("copies"))
+    return per_file.groupBy("cloud_po_id").agg(
+        F.max_by("source_file", "ingest_date").alias("source_file"),
+        F.min_by("source_file", "ingest_date").alias("first_source_file"),
+        F.count("source_file").alias("files"),
+        F.sum("copies").alias("copies"),
+    )
+
+
 def supplier_spend(orders: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per supplier, over orders placed by ``as_of``: count, cancellation rate, spend and open value."""
     day = F.lit(as_of.date())
@@ -125,3 +179,31 @@ FROM (
 ) AS placed
 GROUP BY supplier_id
 """
+
+ACTUAL_LEAD_TIME_SQL = f"""
+WITH arrived AS (
+    SELECT cloud_po_id, max(receipt_date) AS received
+    FROM goods_receipts WHERE receipt_date IS NOT NULL AND received_qty > 0 GROUP BY 1
+), placed AS (
+    SELECT {clean_code_sql('supplier_id')} AS supplier_id, received, received - order_date AS days,
+           CASE WHEN received IS NOT NULL THEN expected_delivery_date END AS due,
+           expected_delivery_date - order_date AS planned_days
+    FROM ({LATEST_PURCHASE_ORDERS_SQL}) AS latest LEFT JOIN arrived USING (cloud_po_id)
+    WHERE coalesce({clean_code_sql('status')} <> 'CANCELLED', TRUE) AND order_date IS NOT NULL
+)
+SELECT supplier_id, count(*) AS orders, count(received) AS received_orders,
+       avg(planned_days) FILTER (WHERE due IS NOT NULL) AS mean_planned_days, avg(days) AS mean_actual_days,
+       quantile_cont(days, 0.5) AS median_actual_days, quantile_cont(days, 0.9) AS p90_actual_days,
+       count(*) FILTER (WHERE received > due) AS late_orders,
+       count(*) FILTER (WHERE received > due) / NULLIF(count(due), 0) AS late_rate
+FROM placed
+GROUP BY supplier_id
+"""
+
+PURCHASE_ORDER_TRACE_SQL = """
+SELECT cloud_po_id, strftime(max(ingest_date), 'oracle/purchase_orders/%Y/%m/%d/purchase_orders.csv') AS source_file,
+       strftime(min(ingest_date), 'oracle/purchase_orders/%Y/%m/%d/purchase_orders.csv') AS first_source_file,
+       count(DISTINCT ingest_date) AS files, count(*) AS copies
+FROM purchase_orders
+GROUP BY cloud_po_id
+"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplylake.operators.silver import CONFORMED_PRODUCTION_ORDERS_SQL
 from supplylake.functions.parse import safe_ratio, utc_sql
+from supplylake.functions.running import count_within
+from supplylake.operators.silver import CONFORMED_PRODUCTION_ORDERS_SQL
 
 MAX_TEMP = 90.0
 MAX_VIBRATION = 1.0
@@ -111,29 +112,9 @@ def production_yield(orders: DataFrame) -> DataFrame:
 
 
 def production_anomaly_overlap(orders: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Per production order: the plant's anomalous readings in [start_ts, end_ts), and scrap rate.
-
-    A range join made an equi-join: each order is expanded to the UTC days
-    it spans (runs last at most a few days) and meets the anomalies of its
-    plant on those days, then the time condition is applied.  A reading has
-    one day, so it is counted once per order.
-    """
-    order_cols = orders.columns
-    valid = orders.distinct().where(
-        F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & (F.col("end_ts") >= F.col("start_ts"))
-    )
-    spans = valid.withColumn("day", F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))))
-    marks = anomalies.select(
-        F.col("plant_id").alias("a_plant"), F.to_date("ts").alias("a_day"), F.col("ts").alias("a_ts")
-    )
-    hit = (
-        (spans["plant_id"] == marks["a_plant"])
-        & (spans["day"] == marks["a_day"])
-        & (marks["a_ts"] >= spans["start_ts"])
-        & (marks["a_ts"] < spans["end_ts"])
-    )
-    counted = spans.join(marks, hit, "left").groupBy(*order_cols).agg(F.count("a_ts").cast("bigint").alias("anomalies"))
-    return counted.select(
+    """Per production order: the plant's anomalous readings in [start_ts, end_ts), and scrap rate."""
+    valid = orders.distinct().where("end_ts >= start_ts")
+    return count_within(valid, anomalies, "plant_id", "start_ts", "end_ts", "anomalies").select(
         "prod_order_id",
         "plant_id",
         "start_ts",

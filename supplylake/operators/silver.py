@@ -7,6 +7,7 @@ expressions, so the whole layer runs in whole-stage generated code.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +27,15 @@ from supplylake.functions.parse import (
     parse_int,
     parse_long,
     parse_utc_timestamp,
+    utc_sql,
     utc_timestamp_sql,
 )
 
 INVENTORY_KEY = ("snapshot_date", "plant_id", "sku")
 PURCHASE_ORDER_STATUSES = ("OPEN", "CLOSED", "CANCELLED")
+SHIPMENT_STATUSES = ("CREATED", "IN_TRANSIT", "DELIVERED", "DELAYED")
+PRODUCTION_ORDER_REASONS = ("missing_key", "bad_int", "negative_qty", "bad_timestamp", "time_order")
+SHIPMENT_REASONS = (*PRODUCTION_ORDER_REASONS, "bad_status")
 
 
 def below_safety_flag(inventory: DataFrame) -> DataFrame:
@@ -59,10 +64,11 @@ def silver_inventory(raw: DataFrame) -> DataFrame:
     )
 
 
-def silver_purchase_orders(raw: DataFrame) -> DataFrame:
+def silver_purchase_orders(raw: DataFrame, *extra: str) -> DataFrame:
     """Type bronze purchase orders: two dates, quantity and unit cost.
 
-    Cancelled orders and every extract copy are kept; other text passes through.
+    Cancelled orders and every extract copy are kept; other text passes
+    through, and so do ``extra`` columns, such as the file a row came from.
     """
     return raw.select(
         "cloud_po_id",
@@ -76,6 +82,7 @@ def silver_purchase_orders(raw: DataFrame) -> DataFrame:
         parse_decimal("unit_cost_usd").alias("unit_cost_usd"),
         "status",
         F.col("ingest_date").cast("date").alias("ingest_date"),
+        *extra,
     )
 
 
@@ -198,9 +205,8 @@ def split_quarantine(cleansed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cleansed.where(is_clean), cleansed.where(~is_clean)
 
 
-def conform_production_orders(raw: DataFrame) -> DataFrame:
-    """Production-order extract to silver: cleansed codes, ints and UTC timestamps."""
-    return raw.select(
+def _production_order_columns() -> list[Column]:
+    return [
         clean_code("prod_order_id").alias("prod_order_id"),
         clean_code("plant_id").alias("plant_id"),
         clean_code("sku").alias("sku"),
@@ -209,12 +215,16 @@ def conform_production_orders(raw: DataFrame) -> DataFrame:
         parse_utc_timestamp(clean_text("start_ts")).alias("start_ts"),
         parse_utc_timestamp(clean_text("end_ts")).alias("end_ts"),
         parse_int(clean_text("scrap_qty")).alias("scrap_qty"),
-    )
+    ]
 
 
-def conform_shipments(raw: DataFrame) -> DataFrame:
-    """Shipment extract to silver: cleansed codes, ints, UTC timestamps and line id."""
-    return raw.select(
+def conform_production_orders(raw: DataFrame) -> DataFrame:
+    """Production-order extract to silver: cleansed codes, ints and UTC timestamps."""
+    return raw.select(*_production_order_columns())
+
+
+def _shipment_columns() -> list[Column]:
+    return [
         clean_code("shipment_id").alias("shipment_id"),
         clean_code("plant_id").alias("plant_id"),
         clean_text("carrier").alias("carrier"),
@@ -225,6 +235,92 @@ def conform_shipments(raw: DataFrame) -> DataFrame:
         clean_code("status").alias("status"),
         clean_code("destination_dc").alias("destination_dc"),
         parse_long(clean_text("line_id")).alias("line_id"),
+    ]
+
+
+def conform_shipments(raw: DataFrame) -> DataFrame:
+    """Shipment extract to silver: cleansed codes, ints, UTC timestamps and line id."""
+    return raw.select(*_shipment_columns())
+
+
+def _unparsed(columns: Sequence[str], parse) -> Column:
+    """Whether any of the text ``columns`` holds text that ``parse`` turns into NULL."""
+    bad = [clean_text(c).isNotNull() & parse(clean_text(c)).isNull() for c in columns]
+    return reduce(Column.__or__, bad)
+
+
+def cleanse_production_orders(raw: DataFrame) -> DataFrame:
+    """Conformed production orders with the key, type and value rules each row breaks.
+
+    Missing quantities and times break no rule: an order that still runs has
+    no actual quantity.
+    """
+    quantities = ("planned_qty", "actual_qty", "scrap_qty")
+    typed = raw.select(
+        *_production_order_columns(),
+        _unparsed(quantities, parse_int).alias("_bad_int"),
+        _unparsed(("start_ts", "end_ts"), parse_utc_timestamp).alias("_bad_timestamp"),
+    )
+    reasons = _reasons(
+        (F.col("prod_order_id").isNull() | F.col("plant_id").isNull() | F.col("sku").isNull(), "missing_key"),
+        (F.col("_bad_int"), "bad_int"),
+        (F.least(*quantities) < 0, "negative_qty"),
+        (F.col("_bad_timestamp"), "bad_timestamp"),
+        (F.col("end_ts") < F.col("start_ts"), "time_order"),
+    )
+    return typed.withColumn("reject_reasons", reasons).drop("_bad_int", "_bad_timestamp")
+
+
+def cleanse_shipments(raw: DataFrame) -> DataFrame:
+    """Conformed shipments with the key, type and value rules each row breaks."""
+    typed = raw.select(
+        *_shipment_columns(),
+        (_unparsed(("shipped_qty",), parse_int) | _unparsed(("line_id",), parse_long)).alias("_bad_int"),
+        _unparsed(("ship_ts", "eta_ts"), parse_utc_timestamp).alias("_bad_timestamp"),
+    )
+    reasons = _reasons(
+        (F.col("shipment_id").isNull() | F.col("plant_id").isNull() | F.col("sku").isNull(), "missing_key"),
+        (F.col("_bad_int"), "bad_int"),
+        (F.col("shipped_qty") < 0, "negative_qty"),
+        (F.col("_bad_timestamp"), "bad_timestamp"),
+        (F.coalesce(~F.col("status").isin(*SHIPMENT_STATUSES), F.lit(True)), "bad_status"),
+        (F.col("eta_ts") < F.col("ship_ts"), "time_order"),
+    )
+    return typed.withColumn("reject_reasons", reasons).drop("_bad_int", "_bad_timestamp")
+
+
+def merge_reading_copies(telemetry: DataFrame) -> DataFrame:
+    """One row per press and time from all copies of a sensor reading.
+
+    A copy may lack a value that another has, so each value is the greatest
+    that any copy has.  ``received_ts`` is the first arrival and ``copies`` the
+    number of raw rows; no reading is dropped.
+    """
+    return telemetry.groupBy(clean_code("press_id").alias("press_id"), "ts").agg(
+        F.max(clean_code("plant_id")).alias("plant_id"),
+        F.max("temperature_c").alias("temperature_c"),
+        F.max("vibration_mm_s").alias("vibration_mm_s"),
+        F.min("received_ts").alias("received_ts"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+
+
+def merge_event_copies(events: DataFrame) -> DataFrame:
+    """One row per shipment event from all its copies, however far apart they arrived.
+
+    Copies agree in id, shipment, time and status; an id reused for another
+    event stays apart.  The position comes from one copy that has both
+    coordinates, so latitude and longitude always belong together.
+    """
+    position = F.max(F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("lat", "lon")))
+    keys = [clean_code(c).alias(c) for c in ("event_id", "shipment_id")]
+    merged = events.groupBy(*keys, "event_ts", clean_code("status").alias("status")).agg(
+        position.alias("position"),
+        F.min("received_ts").alias("received_ts"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+    return merged.select(
+        "event_id", "shipment_id", "event_ts", "status", "position.lat", "position.lon", "received_ts", "copies"
     )
 
 
@@ -431,3 +527,79 @@ FROM ({CONFORMED_SHIPMENTS_SQL}) AS s
 LEFT JOIN ({CONFORMED_PLANTS_SQL}) AS p ON p.plant_id = s.plant_id
 LEFT JOIN ({CONFORMED_PRODUCTS_SQL}) AS pr ON pr.sku = s.sku
 """
+
+
+def _unparsed_sql(columns: Sequence[str], parse) -> str:
+    return " OR ".join(f"({clean_text_sql(c)} IS NOT NULL AND {parse(clean_text_sql(c))} IS NULL)" for c in columns)
+
+
+CLEANSED_PRODUCTION_ORDERS_SQL = f"""
+WITH typed AS (
+    SELECT {clean_code_sql('prod_order_id')} AS prod_order_id, {clean_code_sql('plant_id')} AS plant_id,
+           {clean_code_sql('sku')} AS sku, {int_sql('planned_qty')} AS planned_qty,
+           {int_sql('actual_qty')} AS actual_qty, {utc_timestamp_sql('start_ts')} AS start_ts,
+           {utc_timestamp_sql('end_ts')} AS end_ts, {int_sql('scrap_qty')} AS scrap_qty,
+           {_unparsed_sql(('planned_qty', 'actual_qty', 'scrap_qty'), int_sql)} AS bad_int,
+           {_unparsed_sql(('start_ts', 'end_ts'), utc_timestamp_sql)} AS bad_timestamp
+    FROM production_orders
+)
+SELECT * EXCLUDE (bad_int, bad_timestamp),
+       list_sort(list_filter([
+           CASE WHEN prod_order_id IS NULL OR plant_id IS NULL OR sku IS NULL THEN 'missing_key' END,
+           CASE WHEN bad_int THEN 'bad_int' END,
+           CASE WHEN planned_qty < 0 OR actual_qty < 0 OR scrap_qty < 0 THEN 'negative_qty' END,
+           CASE WHEN bad_timestamp THEN 'bad_timestamp' END,
+           CASE WHEN end_ts < start_ts THEN 'time_order' END
+       ], lambda reason: reason IS NOT NULL)) AS reject_reasons
+FROM typed
+"""
+
+CLEANSED_SHIPMENTS_SQL = f"""
+WITH typed AS (
+    SELECT {clean_code_sql('shipment_id')} AS shipment_id, {clean_code_sql('plant_id')} AS plant_id,
+           {clean_text_sql('carrier')} AS carrier, {clean_code_sql('sku')} AS sku,
+           {int_sql('shipped_qty')} AS shipped_qty, {utc_timestamp_sql('ship_ts')} AS ship_ts,
+           {utc_timestamp_sql('eta_ts')} AS eta_ts, {clean_code_sql('status')} AS status,
+           {clean_code_sql('destination_dc')} AS destination_dc, {int_sql('line_id', 'BIGINT')} AS line_id,
+           {_unparsed_sql(('shipped_qty',), int_sql)}
+               OR {_unparsed_sql(('line_id',), lambda text: int_sql(text, 'BIGINT'))} AS bad_int,
+           {_unparsed_sql(('ship_ts', 'eta_ts'), utc_timestamp_sql)} AS bad_timestamp
+    FROM shipments
+)
+SELECT * EXCLUDE (bad_int, bad_timestamp),
+       list_sort(list_filter([
+           CASE WHEN shipment_id IS NULL OR plant_id IS NULL OR sku IS NULL THEN 'missing_key' END,
+           CASE WHEN bad_int THEN 'bad_int' END,
+           CASE WHEN shipped_qty < 0 THEN 'negative_qty' END,
+           CASE WHEN bad_timestamp THEN 'bad_timestamp' END,
+           CASE WHEN status IS NULL OR status NOT IN ('CREATED', 'IN_TRANSIT', 'DELIVERED', 'DELAYED')
+                THEN 'bad_status' END,
+           CASE WHEN eta_ts < ship_ts THEN 'time_order' END
+       ], lambda reason: reason IS NOT NULL)) AS reject_reasons
+FROM typed
+"""
+
+MERGED_READINGS_SQL = f"""
+SELECT {clean_code_sql('press_id')} AS press_id, {utc_sql('ts')} AS ts, max({clean_code_sql('plant_id')}) AS plant_id,
+       max(temperature_c) AS temperature_c, max(vibration_mm_s) AS vibration_mm_s,
+       {utc_sql('min(received_ts)')} AS received_ts, count(*) AS copies
+FROM press_telemetry
+GROUP BY 1, 2
+"""
+
+MERGED_EVENTS_SQL = f"""
+WITH cleansed AS (
+    SELECT {clean_code_sql('event_id')} AS event_id, {clean_code_sql('shipment_id')} AS shipment_id,
+           {utc_sql('event_ts')} AS event_ts, {clean_code_sql('status')} AS status, lat, lon, received_ts
+    FROM shipment_events
+), ranked AS (
+    SELECT *, row_number() OVER (copies ORDER BY lat IS NULL OR lon IS NULL, lat DESC, lon DESC) AS place,
+           {utc_sql('min(received_ts) OVER copies')} AS first_received, count(*) OVER copies AS copies
+    FROM cleansed
+    WINDOW copies AS (PARTITION BY event_id, shipment_id, event_ts, status)
+)
+SELECT event_id, shipment_id, event_ts, status, CASE WHEN lon IS NOT NULL THEN lat END AS lat,
+       CASE WHEN lat IS NOT NULL THEN lon END AS lon, first_received AS received_ts, copies
+FROM ranked
+WHERE place = 1
+"""

@@ -10,21 +10,32 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylake.functions.parse import clean_code
-from supplylake.operators import fulfilment, history, inventory, logistics, procurement, production, quality, silver
-from supplylake.plans import medallion, scorecards
+from supplylake.operators import (
+    fulfilment,
+    history,
+    inventory,
+    logistics,
+    maintenance,
+    procurement,
+    production,
+    quality,
+    silver,
+    stock,
+)
+from supplylake.plans import gold, medallion, scorecards
 from supplylake.session import configure, job_folder
 from supplylake.sources import lake
-from supplylake.sources.feeds import SILVER_INVENTORY_SCHEMA, SILVER_PURCHASE_ORDER_SCHEMA
+from supplylake.sources.feeds import PURCHASE_ORDERS, SILVER_INVENTORY_SCHEMA, SILVER_PURCHASE_ORDER_SCHEMA
 from supplylake.sources.tables import read_table
 
 AS_OF = dt.datetime(2025, 4, 5, tzinfo=dt.timezone.utc)
 PROJECTION_START = dt.date(2025, 3, 17)
 PROJECTION_END = dt.date(2025, 3, 31)
+FORECAST_START = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,6 +54,12 @@ def latest_inventory(spark, root) -> DataFrame:
     return silver.dedupe_latest_inventory(typed_inventory(spark, root))
 
 
+def counted_stock(spark, root) -> DataFrame:
+    """Inventory rows that break no rule, the newest copy of each."""
+    clean, _ = silver.split_quarantine(silver.cleanse_inventory(_t(spark, root, "inventory_snapshot")))
+    return silver.dedupe_latest_inventory(clean.drop("reject_reasons"))
+
+
 def typed_purchase_orders(spark, root) -> DataFrame:
     return silver.silver_purchase_orders(_t(spark, root, "purchase_orders"))
 
@@ -170,34 +187,77 @@ def load_lineage_job(spark, root) -> DataFrame:
     return quality.load_lineage(_t(spark, root, "inventory_snapshot"), latest_inventory(spark, root))
 
 
-def _quarantine(spark, cleansed: DataFrame, job: str, by: str) -> DataFrame:
-    """Write clean rows to silver and rejected rows to quarantine, parsing the input once.
+def _quarantine(spark, cleansed: DataFrame, job: str, day: str | None, by: str) -> DataFrame:
+    """Write clean rows to silver and rejected rows to quarantine, both by date, in one pass.
 
-    The cleansed rows feed two writes, so they are persisted (memory, then
-    disk) for the two jobs; lost blocks are recomputed from the source.
+    ``by`` is the partition column; ``day`` names the time it is taken from, if
+    it is not a column itself.
     """
     folder = job_folder(spark, job)
-    cleansed = cleansed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, rejected = silver.split_quarantine(cleansed)
-        lake.partitioned_parquet_overwrite(clean, f"{folder}/silver", by)
-        rejected.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    finally:
-        cleansed.unpersist()
-    schema = cleansed.schema
-    stored_clean = spark.read.schema(schema).parquet(f"{folder}/silver").select(*schema.fieldNames())
-    stored_rejected = spark.read.schema(schema).parquet(f"{folder}/quarantine").select(*schema.fieldNames())
-    return stored_clean.unionByName(stored_rejected)
+    rows = cleansed if day is None else cleansed.withColumn(by, F.to_date(day))
+    zone = F.when(F.size("reject_reasons") == 0, "silver").otherwise("quarantine")
+    lake.partitioned_parquet_overwrite(rows.withColumn("zone", zone), folder, "zone", by)
+    return lake.read_partitioned(spark, folder, cleansed.schema)
+
+
+def _with_reject_report(spark, cleansed: DataFrame, job: str, reasons: tuple[str, ...]) -> DataFrame:
+    """``cleansed``, after writing how many of its rows each reason rejects."""
+    rules = [quality.Rule(r, "check", predicate=f"NOT array_contains(reject_reasons, '{r}')") for r in reasons]
+    quality.dq_rule_report(cleansed, rules).write.parquet(job_folder(spark, job) + "/rule_report")
+    return cleansed
 
 
 def cleanse_quarantine_inventory_job(spark, root) -> DataFrame:
     cleansed = silver.cleanse_inventory(_t(spark, root, "inventory_snapshot"))
-    return _quarantine(spark, cleansed, "cleanse_quarantine_inventory", "snapshot_date")
+    return _quarantine(spark, cleansed, "cleanse_quarantine_inventory", None, "snapshot_date")
 
 
 def cleanse_quarantine_purchase_orders_job(spark, root) -> DataFrame:
     cleansed = silver.cleanse_purchase_orders(_t(spark, root, "purchase_orders"))
-    return _quarantine(spark, cleansed, "cleanse_quarantine_purchase_orders", "order_date")
+    return _quarantine(spark, cleansed, "cleanse_quarantine_purchase_orders", None, "order_date")
+
+
+def cleanse_quarantine_production_orders_job(spark, root) -> DataFrame:
+    """Production orders split into silver and quarantine, with a rule report."""
+    cleansed = silver.cleanse_production_orders(_t(spark, root, "production_orders"))
+    stored = _quarantine(spark, cleansed, "cleanse_quarantine_production_orders", "start_ts", "start_date")
+    return _with_reject_report(spark, stored, "production_order_rules", silver.PRODUCTION_ORDER_REASONS)
+
+
+def cleanse_quarantine_shipments_job(spark, root) -> DataFrame:
+    """Shipments split into silver and quarantine, with a rule report."""
+    cleansed = silver.cleanse_shipments(_t(spark, root, "shipments"))
+    stored = _quarantine(spark, cleansed, "cleanse_quarantine_shipments", "ship_ts", "ship_date")
+    return _with_reject_report(spark, stored, "shipment_rules", silver.SHIPMENT_REASONS)
+
+
+def _stored_by_day(spark, rows: DataFrame, job: str, time: str) -> DataFrame:
+    path = job_folder(spark, job)
+    lake.partitioned_parquet_overwrite(rows.withColumn("day", F.to_date(time)), path, "day")
+    return lake.read_partitioned(spark, path, rows.schema)
+
+
+def silver_press_telemetry_job(spark, root) -> DataFrame:
+    """Silver press readings, one row per press and time, by UTC date."""
+    rows = silver.merge_reading_copies(_t(spark, root, "press_telemetry"))
+    return _stored_by_day(spark, rows, "silver_press_telemetry", "ts")
+
+
+def silver_shipment_events_job(spark, root) -> DataFrame:
+    """Silver shipment events, one row per event, by UTC date."""
+    rows = silver.merge_event_copies(_t(spark, root, "shipment_events"))
+    return _stored_by_day(spark, rows, "silver_shipment_events", "event_ts")
+
+
+def purchase_order_trace_job(spark, root) -> DataFrame:
+    """Dated bronze copies of purchase orders, silver rows that name them, and each order's files."""
+    folder = job_folder(spark, "purchase_order_trace")
+    lake.bronze_dated_copy(_t(spark, root, "purchase_orders"), f"{folder}/bronze", PURCHASE_ORDERS)
+    bronze = lake.bronze_glob_scan(spark, f"{folder}/bronze", PURCHASE_ORDERS)
+    rows = bronze.withColumn("source_file", lake.source_file(PURCHASE_ORDERS))
+    typed = silver.silver_purchase_orders(rows, "source_file")
+    lake.partitioned_parquet_overwrite(typed, f"{folder}/silver", "order_date")
+    return procurement.purchase_order_trace(lake.read_partitioned(spark, f"{folder}/silver", typed.schema))
 
 
 def conform_production_orders_job(spark, root) -> DataFrame:
@@ -311,15 +371,11 @@ def scd2_incremental_merge_job(spark, root) -> DataFrame:
     obs = history.product_observations(_t(spark, root, "product_changes"))
     dates = sorted(r[0] for r in obs.select("obs_date").distinct().collect())
     order = dates[:1] + dates[2:] + dates[1:2] + dates[2:3] if len(dates) >= 3 else dates
-    hist = log = None
     for i, day in enumerate(order):
         batch = obs.where(F.col("obs_date") == F.lit(day))
-        hist, log = history.scd2_incremental_merge(hist, log, batch, "sku", history.scd2_product)
-        log.write.mode("overwrite").parquet(f"{folder}/log/v{i:04d}")
-        hist.write.mode("overwrite").parquet(f"{folder}/history/v{i:04d}")
-        log = spark.read.parquet(f"{folder}/log/v{i:04d}")
-        hist = spark.read.parquet(f"{folder}/history/v{i:04d}")
-    return hist
+        medallion.merge_observations(spark, batch, folder, f"{folder}/_staging/{i:04d}", "sku", history.scd2_product)
+    schema = history.scd2_product(obs).schema
+    return lake.read_partitioned(spark, f"{folder}/history", schema)
 
 
 def scd2_as_of_supplier_join_job(spark, root) -> DataFrame:
@@ -464,9 +520,50 @@ def plant_daily_scorecard_job(spark, root) -> DataFrame:
     They are the rows the medallion refresh publishes (health over the newest
     copy of each snapshot key), so the scorecard needs no silver or gold writes.
     """
-    gold = inventory.kpi_inventory_health(latest_inventory(spark, root))
+    health = inventory.kpi_inventory_health(latest_inventory(spark, root))
     return scorecards.plant_daily_scorecard(
-        gold,
+        health,
         production.production_yield(production_orders(spark, root)),
         production.telemetry_daily(readings(spark, root)),
     )
+
+
+def actual_lead_time_job(spark, root) -> DataFrame:
+    receipts = _t(spark, root, "goods_receipts")
+    return procurement.actual_lead_time(latest_purchase_orders(spark, root), receipts)
+
+
+def inventory_value_turnover_job(spark, root) -> DataFrame:
+    sent = shipments(spark, root).where(F.col("ship_ts") <= F.lit(AS_OF))
+    return stock.inventory_value_turnover(latest_inventory(spark, root), sent, _t(spark, root, "standard_costs"))
+
+
+def stock_allocation_job(spark, root) -> DataFrame:
+    return stock.stock_allocation(
+        counted_stock(spark, root), _t(spark, root, "demand_lines"), shipments(spark, root), PROJECTION_START
+    )
+
+
+def stock_reconciliation_job(spark, root) -> DataFrame:
+    return stock.stock_reconciliation(
+        counted_stock(spark, root),
+        production_orders(spark, root),
+        _t(spark, root, "goods_receipts"),
+        shipments(spark, root),
+    )
+
+
+def press_scrap_impact_job(spark, root) -> DataFrame:
+    anomalies = production.telemetry_anomalies(readings(spark, root))
+    return maintenance.press_scrap_impact(production_orders(spark, root), _t(spark, root, "order_presses"), anomalies)
+
+
+def press_anomaly_forecast_job(spark, root) -> DataFrame:
+    return maintenance.press_anomaly_forecast(readings(spark, root), FORECAST_START)
+
+
+def gold_kpi_refresh_job(spark, root) -> DataFrame:
+    """All silver tables and gold marts rebuilt, with their headline figures in one table."""
+    names = ("inventory_snapshot", "purchase_orders", "demand_lines", "shipments", "shipment_events")
+    feeds = {name: _t(spark, root, name) for name in names}
+    return gold.gold_refresh(spark, feeds, job_folder(spark, "gold_kpi_refresh"), AS_OF)

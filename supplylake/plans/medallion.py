@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from supplylake.operators.inventory import kpi_inventory_health
 from supplylake.operators.silver import (
-    dedupe_latest,
     dedupe_latest_inventory,
     dedupe_latest_purchase_orders,
     silver_inventory,
@@ -19,18 +18,12 @@ from supplylake.operators.silver import (
 )
 from supplylake.sources.feeds import (
     GOLD_INVENTORY_HEALTH_SCHEMA,
-    INVENTORY,
-    PURCHASE_ORDERS,
     SILVER_INVENTORY_SCHEMA,
     SILVER_PURCHASE_ORDER_SCHEMA,
-    Feed,
 )
 from supplylake.sources.lake import (
-    bronze_dated_copy,
-    bronze_glob_scan,
     gold_serving_view,
     incremental_partition_load,
-    landing_csv_scan,
     partitioned_parquet_overwrite,
     read_partitioned,
 )
@@ -38,43 +31,6 @@ from supplylake.sources.lake import (
 GOLD_VIEW = "gold_inventory_health"
 
 
-def ingest_landing_to_bronze(
-    spark: SparkSession,
-    landing_root: str,
-    bronze_root: str,
-    feeds: tuple[Feed, ...] = (INVENTORY, PURCHASE_ORDERS),
-    ingest_date=None,
-    retries: int = 1,
-    retry_wait_seconds: float = 30.0,
-) -> dict[str, str]:
-    """Copy landed header CSV of each feed unchanged into bronze.
-
-    With ``ingest_date``, the feed's landing folder holds one day's file and
-    is copied as that day.  Without it, the landing folder holds
-    ``ingest_date=...`` sub-folders and all of them are copied in one job.
-    Either way a rerun replaces only the days it copies.  Returns the bronze
-    folder of each feed.
-    """
-    out = {}
-    for feed in feeds:
-        columns = list(feed.text_columns)
-        if ingest_date is None:
-            columns = [*columns, "ingest_date"]
-        landed = landing_csv_scan(spark, feed.landing_path(landing_root), columns)
-        out[feed.name] = bronze_dated_copy(
-            landed, bronze_root, feed, ingest_date, retries=retries, retry_wait_seconds=retry_wait_seconds
-        )
-    return out
-
-
-def hourly_bronze_ingest(spark: SparkSession, landing_root: str, bronze_root: str, ingest_date=None) -> DataFrame:
-    """Run the landing-to-bronze copy and return the inventory feed as stored in bronze."""
-    ingest_landing_to_bronze(spark, landing_root, bronze_root, ingest_date=ingest_date)
-    return bronze_glob_scan(spark, bronze_root, INVENTORY).select(
-        "ingest_date", *INVENTORY.text_columns
-    )
-
-
 def write_silver_inventory(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write typed inventory rows partitioned by snapshot date, replacing the table."""
     partitioned_parquet_overwrite(rows, path, "snapshot_date")
@@ -148,6 +104,24 @@ def upsert_inventory_days(
     return read_partitioned(spark, path, SILVER_INVENTORY_SCHEMA)
 
 
-def latest_purchase_orders(rows: DataFrame) -> DataFrame:
-    """Silver purchase orders deduplicated per ``cloud_po_id``."""
-    return dedupe_latest(rows, ["cloud_po_id"], ["ingest_date", "status"])
+def merge_observations(
+    spark: SparkSession, batch: DataFrame, folder: str, staging: str, key: str, rebuild, buckets: int = 64
+) -> None:
+    """Apply a batch of observations to the observation log and the history under ``folder``.
+
+    The batch is appended to the log.  Only keys it touches are rebuilt, from
+    their full log, and only the history buckets that hold them are rewritten.
+    ``rebuild`` maps observations to history and must not mind repeats, so a
+    replayed batch changes nothing.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+    batch = batch.select("*", bucket)
+    batch.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{folder}/log")
+    touched = batch.select(key, "bucket").distinct()
+    log = read_partitioned(spark, f"{folder}/log", batch.schema).join(touched, [key, "bucket"], "left_semi")
+    rebuilt = rebuild(log.drop("bucket")).select("*", bucket)
+
+    def replace_touched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, [key, "bucket"], "left_anti").select(*rebuilt.columns).unionByName(rebuilt)
+
+    incremental_partition_load(spark, rebuilt, f"{folder}/history", staging, replace_touched, "bucket", rebuilt.schema)

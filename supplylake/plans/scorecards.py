@@ -31,31 +31,22 @@ def supplier_scorecard(spend: DataFrame, lead_time: DataFrame, history: DataFram
     )
 
 
-def _null_safe_left(keys: DataFrame, other: DataFrame, cols: list[str]) -> DataFrame:
-    o = other.withColumnRenamed("plant_id", "_p").withColumnRenamed("day", "_d")
-    cond = keys["plant_id"].eqNullSafe(o["_p"]) & keys["day"].eqNullSafe(o["_d"])
-    return keys.join(o, cond, "left").select(*keys.columns, *cols)
-
-
 def plant_daily_scorecard(gold: DataFrame, production: DataFrame, telemetry_daily: DataFrame) -> DataFrame:
     """Per plant and day present in any source: stock health, attainment and press anomalies.
 
-    Each source is already one row per (plant, day), so the three meet in
-    equi-joins on that key; a source without the pair gives NULL.
+    The sources are stacked, each with its own measure, and one aggregation
+    brings them together; a source without the pair gives NULL.
     """
-    health = gold.select("plant_id", F.col("snapshot_date").alias("day"), "pct_skus_below_safety")
-    made = production.select("plant_id", "day", "attainment")
-    presses = telemetry_daily.groupBy("plant_id", "day").agg(F.sum("anomalies").cast("bigint").alias("anomalies"))
-    keys = (
-        health.select("plant_id", "day")
-        .unionByName(made.select("plant_id", "day"))
-        .unionByName(presses.select("plant_id", "day"))
-        .distinct()
+    stacked = (
+        gold.select("plant_id", F.col("snapshot_date").alias("day"), "pct_skus_below_safety")
+        .unionByName(production.select("plant_id", "day", "attainment"), allowMissingColumns=True)
+        .unionByName(telemetry_daily.select("plant_id", "day", "anomalies"), allowMissingColumns=True)
+    )
+    return stacked.groupBy("plant_id", "day").agg(
+        F.max("pct_skus_below_safety").alias("pct_skus_below_safety"),
+        F.max("attainment").alias("attainment"),
+        F.sum("anomalies").cast("bigint").alias("anomalies"),
     )
-    out = _null_safe_left(keys, health, ["pct_skus_below_safety"])
-    out = _null_safe_left(out, made, ["attainment"])
-    out = _null_safe_left(out, presses, ["anomalies"])
-    return out.select("plant_id", "day", "pct_skus_below_safety", "attainment", "anomalies")
 
 
 # Reference SQL (DuckDB, raw tables as views) for the scorecards.

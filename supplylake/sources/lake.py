@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from py4j.java_gateway import is_instance_of
 from pyspark import SparkContext
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,7 +161,13 @@ def bronze_glob_scan(spark: SparkSession, bronze_root: str, feed: Feed) -> DataF
     return csv_text_read(spark, feed.bronze_path(bronze_root), feed.bronze_schema).select(*feed.text_columns, "ingest_date")
 
 
-def partitioned_parquet_overwrite(df: DataFrame, path: str, by: str) -> str:
+def source_file(feed: Feed) -> Column:
+    """The name of a bronze row's file, one per ingest day, into however many pieces the store splits it."""
+    day = F.date_format("ingest_date", "yyyy/MM/dd")
+    return F.concat(F.lit(f"{feed.system}/{feed.name}/"), day, F.lit(f"/{feed.name}.csv"))
+
+
+def partitioned_parquet_overwrite(df: DataFrame, path: str, *by: str) -> str:
     """Replace a whole table with Parquet partitioned by ``by``.
 
     Partitions absent from ``df`` disappear.  Rows are rebalanced on the
@@ -169,10 +175,10 @@ def partitioned_parquet_overwrite(df: DataFrame, path: str, by: str) -> str:
     and a skewed date is split across tasks.
     """
     (
-        df.hint("rebalance", by)
+        df.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy(by)
+        .partitionBy(*by)
         .parquet(path)
     )
     return path

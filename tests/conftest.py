@@ -23,6 +23,9 @@ RAW_TABLES = (
     "shipment_events",
     "press_telemetry",
     "pipeline_runs",
+    "goods_receipts",
+    "standard_costs",
+    "order_presses",
 )
 
 

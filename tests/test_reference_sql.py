@@ -8,8 +8,19 @@ from __future__ import annotations
 
 import pytest
 
-from supplylake.operators import fulfilment, history, inventory, logistics, procurement, production, quality, silver
-from supplylake.plans import jobs, scorecards
+from supplylake.operators import (
+    fulfilment,
+    history,
+    inventory,
+    logistics,
+    maintenance,
+    procurement,
+    production,
+    quality,
+    silver,
+    stock,
+)
+from supplylake.plans import gold, jobs, scorecards
 from supplylake.sources import lake
 
 from .compare import assert_same_rows
@@ -69,6 +80,17 @@ CASES = {
     "lane_performance": (jobs.lane_performance_job, logistics.LANE_PERFORMANCE_SQL),
     "dq_orphan_events": (jobs.dq_orphan_events_job, quality.ORPHAN_EVENTS_SQL),
     "dq_orphan_shipment_lines": (jobs.dq_orphan_shipment_lines_job, quality.ORPHAN_SHIPMENT_LINES_SQL),
+    "cleanse_quarantine_production_orders": (jobs.cleanse_quarantine_production_orders_job, silver.CLEANSED_PRODUCTION_ORDERS_SQL),
+    "cleanse_quarantine_shipments": (jobs.cleanse_quarantine_shipments_job, silver.CLEANSED_SHIPMENTS_SQL),
+    "silver_press_telemetry": (jobs.silver_press_telemetry_job, silver.MERGED_READINGS_SQL),
+    "silver_shipment_events": (jobs.silver_shipment_events_job, silver.MERGED_EVENTS_SQL),
+    "purchase_order_trace": (jobs.purchase_order_trace_job, procurement.PURCHASE_ORDER_TRACE_SQL),
+    "actual_lead_time": (jobs.actual_lead_time_job, procurement.ACTUAL_LEAD_TIME_SQL),
+    "inventory_value_turnover": (jobs.inventory_value_turnover_job, stock.INVENTORY_VALUE_TURNOVER_SQL),
+    "stock_allocation": (jobs.stock_allocation_job, stock.STOCK_ALLOCATION_SQL),
+    "stock_reconciliation": (jobs.stock_reconciliation_job, stock.STOCK_RECONCILIATION_SQL),
+    "press_scrap_impact": (jobs.press_scrap_impact_job, maintenance.PRESS_SCRAP_IMPACT_SQL),
+    "gold_kpi_refresh": (jobs.gold_kpi_refresh_job, gold.KPI_SQL),
 }
 
 

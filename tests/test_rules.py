@@ -82,22 +82,28 @@ def test_as_of_join_boundaries(spark):
     assert got == {1: None, 2: 1, 3: 2, 4: None, 5: None}
 
 
-def test_incremental_merge_equals_full_rebuild_with_late_and_replayed_batches(spark):
+def test_incremental_merge_equals_full_rebuild_and_leaves_other_buckets_alone(spark):
     schema = "sku string, obs_date date, product_name string, category string"
-    rows = [
-        ("A", D(2025, 1, 1), "x", "C1"),
-        ("A", D(2025, 3, 1), "y", "C1"),
-        ("A", D(2025, 2, 1), "z", "C1"),
-        ("B", D(2025, 2, 1), "b", "C2"),
+    first = [(sku, D(2025, 1, 1), "x", "C1") for sku in "ABCDEFGH"]
+    later = [("A", D(2025, 3, 1), "y", "C1")]
+    late = [("A", D(2025, 2, 1), "z", "C1"), ("A", D(2025, 3, 1), "yy", "C1")]  # a correction of the same day too
+    folder = job_folder(spark, "merge-test")
+
+    def files():
+        return {name for name in spark.read.parquet(f"{folder}/history").inputFiles()}
+
+    seen = []
+    for i, batch in enumerate([first, later, late, later]):
+        rows = spark.createDataFrame(batch, schema)
+        medallion.merge_observations(spark, rows, folder, f"{folder}-stage/{i}", "sku", history.scd2_product)
+        seen.append(files())
+    full = history.scd2_product(spark.createDataFrame(first + later + late, schema))
+    merged = spark.read.parquet(f"{folder}/history").select(*full.columns)
+    assert sorted(map(repr, merged.collect())) == sorted(map(repr, full.collect()))
+    assert [(r.product_name, r.valid_from) for r in merged.where("sku = 'A'").orderBy("version").collect()] == [
+        ("x", D(2025, 1, 1)), ("z", D(2025, 2, 1)), ("yy", D(2025, 3, 1))
     ]
-    batches = [[rows[0]], [rows[1]], [rows[2], rows[3]], [rows[1]]]
-    hist = log = None
-    for batch in batches:
-        hist, log = history.scd2_incremental_merge(
-            hist, log, spark.createDataFrame(batch, schema), "sku", history.scd2_product
-        )
-    full = history.scd2_product(spark.createDataFrame(rows, schema))
-    assert sorted(map(repr, hist.collect())) == sorted(map(repr, full.collect()))
+    assert all(len(before - after) == 1 for before, after in zip(seen, seen[1:]))  # only the bucket of A is rewritten
 
 
 def test_upserts_are_idempotent_and_keep_null_key_rows_once(spark):

@@ -38,18 +38,15 @@ def count_within(spans: DataFrame, marks: DataFrame, key: str, start: str, end:
     """``spans`` with the number of ``marks`` of the same ``key`` whose ``ts`` is in [``start``, ``end``).
 
     The number is that of marks before the end less that of marks before the
-    start, so no span meets its marks one by one, however long it is.  A span
-    without key, start or end has none.
+    start, so no span meets its marks one by one, however long it is.  Rows of
+    ``spans`` must differ.  One without key, start or end has no marks.
     """
-    edges = spans.select(key, F.explode(F.array(start, end)).alias("ts"), F.lit(0).alias("n"))
-    times = edges.unionByName(marks.select(key, "ts", F.lit(1).alias("n"))).where(F.col("ts").isNotNull())
-    times = times.groupBy(key, "ts").agg(F.sum("n").alias("n")).withColumn("day", F.to_date("ts"))
-    counted = total_before(times, [key], "day", ["ts"], "n")
-    out = spans
-    for edge in (start, end):
-        at = counted.select(
-            F.col(key).alias(f"_key_{edge}"), F.col("ts").alias(f"_ts_{edge}"), F.col("before").alias(f"_before_{edge}")
-        )
-        out = out.join(at, (F.col(key) == F.col(f"_key_{edge}")) & (F.col(edge) == F.col(f"_ts_{edge}")), "left")
-    between = F.coalesce(F.col(f"_before_{end}") - F.col(f"_before_{start}"), F.lit(0))
-    return out.select(*spans.columns, between.cast("bigint").alias(name))
+    edge = lambda time, sign: F.struct(F.col(time).alias("ts"), F.lit(sign).alias("sign"))
+    edges = spans.select(key, F.struct(*spans.columns).alias("span"), F.inline(F.array(edge(start, -1), edge(end, 1))))
+    counts = marks.where(F.col(key).isNotNull() & F.col("ts").isNotNull()).groupBy(key, "ts").agg(F.count(F.lit(1)).alias("n"))
+    times = edges.withColumn("n", F.lit(0).cast("bigint")).unionByName(counts, allowMissingColumns=True)
+    # at one time edges sort before marks, whose number is above 0
+    placed = total_before(times.withColumn("day", F.to_date("ts")), [key], "day", ["ts", "n"], "n")
+    found = placed.where(F.col("span").isNotNull()).groupBy("span").agg(F.sum(F.col("sign") * F.col("before")).alias("_n"))
+    whole = reduce(Column.__and__, [F.col(f"span.{c}").isNotNull() for c in (key, start, end)])
+    return found.select("span.*", F.when(whole, F.col("_n")).otherwise(0).cast("bigint").alias(name))

@@ -39,42 +39,31 @@ def status_transitions(events: DataFrame, bucket: str = "hour") -> DataFrame:
 
     Events are made unique and their status cleansed.  A shipment with very
     many events must not land in one task, so successors are found within
-    (shipment, ``bucket`` of event time) groups, and the last event of each
-    group is linked to the first event of the shipment's next non-empty
-    group; the only per-shipment window runs over one summary row per group.
+    (shipment, ``bucket`` of event time) groups.  The last event of a group is
+    followed by the first one of the shipment's next group, so a second window
+    holds only such edge events of a shipment together.
     Returns from_status, to_status, event_ts and next_ts, one row per event
     that has a successor.
     """
     unique = events.select(
         "event_id", "shipment_id", "event_ts", clean_code("status").alias("status")
     ).distinct().withColumn("bucket", F.date_trunc(bucket, "event_ts"))
-    in_bucket = Window.partitionBy("shipment_id", "bucket").orderBy("event_ts", "event_id")
-    within = unique.select(
-        "shipment_id",
-        "bucket",
+    order = ("event_ts", "event_id")
+    within = Window.partitionBy("shipment_id", "bucket").orderBy(*order)
+    follower = F.struct("status", "event_ts")
+    linked = unique.withColumns(
+        {"next": F.lead(follower).over(within), "is_first": F.row_number().over(within) == 1}
+    )
+    at_edge = F.col("is_first") | F.col("next").isNull()
+    edges = Window.partitionBy("shipment_id", "inner").orderBy(*order)
+    linked = linked.withColumn("inner", F.when(~at_edge, F.col("bucket")))
+    linked = linked.withColumn("next", F.coalesce("next", F.lead(follower).over(edges)))
+    return linked.where(F.col("next").isNotNull()).select(
         F.col("status").alias("from_status"),
-        F.lead("status").over(in_bucket).alias("to_status"),
+        F.col("next.status").alias("to_status"),
         "event_ts",
-        F.lead("event_ts").over(in_bucket).alias("next_ts"),
-    )
-    firsts = unique.groupBy("shipment_id", "bucket").agg(
-        F.min(F.struct("event_ts", "event_id", "status")).alias("first")
-    )
-    by_bucket = Window.partitionBy("shipment_id").orderBy("bucket")
-    links = firsts.select("shipment_id", "bucket", F.lead("first").over(by_bucket).alias("next_first"))
-    tails = (
-        within.where(F.col("next_ts").isNull())
-        .join(links, ["shipment_id", "bucket"])
-        .where(F.col("next_first").isNotNull())
-        .select(
-            "from_status",
-            F.col("next_first.status").alias("to_status"),
-            "event_ts",
-            F.col("next_first.event_ts").alias("next_ts"),
-        )
+        F.col("next.event_ts").alias("next_ts"),
     )
-    inner = within.where(F.col("next_ts").isNotNull()).select("from_status", "to_status", "event_ts", "next_ts")
-    return inner.unionByName(tails)
 
 
 def shipment_status_dwell(events: DataFrame) -> DataFrame:

@@ -28,10 +28,7 @@ def press_scrap_impact(orders: DataFrame, order_presses: DataFrame, anomalies: D
         F.max("press_id").alias("press_id")
     )
     runs = runs.join(presses.where(F.col("press_id").isNotNull()), "prod_order_id")
-    counted = count_within(
-        runs.select("press_id", "start_ts", "end_ts", "planned_qty", "scrap_qty"),
-        anomalies, "press_id", "start_ts", "end_ts", "anomalies",
-    )
+    counted = count_within(runs, anomalies, "press_id", "start_ts", "end_ts", "anomalies")
     disturbed = F.col("anomalies") > 0
     rate = lambda runs: safe_ratio(F.sum(F.when(runs, F.col("scrap_qty"))), F.sum(F.when(runs, F.col("planned_qty"))))
     return counted.groupBy("press_id").agg(

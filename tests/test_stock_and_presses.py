@@ -11,6 +11,8 @@ from supplylake.plans import gold, jobs
 from supplylake.session import job_folder
 from supplylake.sources.tables import read_table
 
+from .compare import assert_same_rows
+
 UTC = dt.timezone.utc
 D = dt.date
 
@@ -67,7 +69,7 @@ def test_lead_time_uses_the_last_receipt(spark):
         spark.createDataFrame(orders, "cloud_po_id string, supplier_id string, status string, order_date date, expected_delivery_date date"),
         spark.createDataFrame(receipts, "cloud_po_id string, receipt_date date, received_qty int"),
     )
-    assert [tuple(r) for r in got.collect()] == [("A", 2, 2, 4.0, 4.0, 4.0, 5.6, 1, 1.0)]
+    assert_same_rows(got.collect(), [("A", 2, 2, 4.0, 4.0, 4.0, 5.6, 1, 1.0)])
 
 
 def test_forecast_ranks_and_is_calibrated(spark, sf001):

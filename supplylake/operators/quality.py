@@ -98,6 +98,15 @@ def dq_rule_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def reject_report(cleansed: DataFrame, reasons: Sequence[str]) -> DataFrame:
+    """The rule report of cleansed rows: one row per reason, also for those that reject none.
+
+    A row with several reasons counts once under each.
+    """
+    rules = [Rule(r, "check", predicate=f"NOT array_contains(reject_reasons, '{r}')") for r in reasons]
+    return dq_rule_report(cleansed, rules)
+
+
 def dq_drift(
     df: DataFrame,
     period: str,

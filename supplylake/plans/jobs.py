@@ -202,8 +202,7 @@ def _quarantine(spark, cleansed: DataFrame, job: str, day: str | None, by: str)
 
 def _with_reject_report(spark, cleansed: DataFrame, job: str, reasons: tuple[str, ...]) -> DataFrame:
     """``cleansed``, after writing how many of its rows each reason rejects."""
-    rules = [quality.Rule(r, "check", predicate=f"NOT array_contains(reject_reasons, '{r}')") for r in reasons]
-    quality.dq_rule_report(cleansed, rules).write.parquet(job_folder(spark, job) + "/rule_report")
+    quality.reject_report(cleansed, reasons).write.parquet(job_folder(spark, job) + "/rule_report")
     return cleansed
 
 

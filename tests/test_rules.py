@@ -153,3 +153,21 @@ def test_orphan_keys_ignore_null_children(spark):
     parent = spark.createDataFrame([(2,)], "line_id bigint")
     got = sorted(tuple(r) for r in quality.dq_orphan_keys(child, parent, ["line_id"]).collect())
     assert got == [(1, 2)]
+
+
+def test_rejected_shipments_are_reported_per_reason(spark):
+    good = ("S1", "P", "c", "K", "5", "2025-01-01T00:00:00Z", "2025-01-02T00:00:00Z", "created", "DC", None)
+    rows = [good, (" ", *good[1:4], "-1", *good[5:]), (*good[:4], "x", good[6], good[5], "LOST", "DC", "1,2"), (*good[:4], "", None, " ", "DELAYED", "DC", "7")]
+    names = ("shipment_id", "plant_id", "carrier", "sku", "shipped_qty", "ship_ts", "eta_ts", "status", "destination_dc", "line_id")
+    raw = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in names))
+    cleansed = silver.cleanse_shipments(raw)
+    assert sorted(r.reject_reasons for r in cleansed.collect()) == [
+        [], [], ["bad_int", "bad_status", "time_order"], ["missing_key", "negative_qty"]
+    ]
+    report = {r.rule_name: tuple(r)[1:] for r in quality.reject_report(cleansed, silver.SHIPMENT_REASONS).collect()}
+    assert report == {
+        "missing_key": (4, 1, 0.25), "bad_int": (4, 1, 0.25), "negative_qty": (4, 1, 0.25),
+        "bad_timestamp": (4, 0, 0.0), "time_order": (4, 1, 0.25), "bad_status": (4, 1, 0.25),
+    }
+    nothing = quality.reject_report(cleansed.where("false"), silver.SHIPMENT_REASONS).collect()
+    assert [(r.rows_checked, r.rows_failed) for r in nothing] == [(0, 0)] * 6

@@ -84,12 +84,14 @@ def shared_line_positions(
 
     Only hashes of shared lines enter the runs, in ``batches`` of descending
     ``doc_id``, so the first batch that holds a line has the document that
-    keeps it.
+    keeps it.  The keys of shared lines are stored before lines are joined with
+    them: Spark can then split a line that very many documents hold over tasks.
     """
     spark = documents.sparkSession
     lines = _lines(documents.where("doc_id is not null"), min_chars)
     holders = lines.select(*KEY, "doc_id").distinct().groupBy(*KEY).count()
-    shared = scratch_table(lines.join(holders.where(F.col("count") >= min_documents), KEY, "left_semi"), "shared-lines")
+    common = scratch_table(holders.where(F.col("count") >= min_documents).select(*KEY), "shared-keys")
+    shared = scratch_table(lines.join(common, KEY, "left_semi"), "shared-lines")
 
     runs = LineRuns(spark, scratch_folder(spark, "line-runs"))
     cuts = shared.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []

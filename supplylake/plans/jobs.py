@@ -3,7 +3,10 @@
 Every job takes ``(spark, root)``, where ``root`` holds one Parquet file per
 raw table (``<root>/<table>.parquet``).  Jobs that write tables put them in
 a new folder under the cluster's shared checkpoint folder and return what
-they read back, so the result reflects what was stored.
+they read back, so the result reflects what was stored.  These folders go when
+the session ends, so repeated runs don't fill the storage; only the external
+table's data stay.  To keep tables, call the functions of ``medallion`` and
+``gold`` with a lake folder.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from supplylake.operators import (
     stock,
 )
 from supplylake.plans import gold, medallion, scorecards
-from supplylake.session import configure, job_folder
+from supplylake.session import configure, job_folder, scratch_folder
 from supplylake.sources import lake
 from supplylake.sources.feeds import PURCHASE_ORDERS, SILVER_INVENTORY_SCHEMA, SILVER_PURCHASE_ORDER_SCHEMA
 from supplylake.sources.tables import read_table
@@ -97,7 +100,7 @@ def supplier_history(spark, root) -> DataFrame:
 
 def silver_inventory_job(spark, root) -> DataFrame:
     """Typed bronze inventory, one row per bronze row, written by snapshot date."""
-    path = job_folder(spark, "silver_inventory") + "/silver/inventory_snapshot"
+    path = scratch_folder(spark, "silver_inventory") + "/silver/inventory_snapshot"
     return medallion.write_silver_inventory(spark, typed_inventory(spark, root), path)
 
 
@@ -109,7 +112,7 @@ def below_safety_flag_job(spark, root) -> DataFrame:
 
 def silver_purchase_orders_job(spark, root) -> DataFrame:
     """Typed bronze purchase orders, every copy kept, written by order date."""
-    path = job_folder(spark, "silver_purchase_orders") + "/silver/purchase_orders"
+    path = scratch_folder(spark, "silver_purchase_orders") + "/silver/purchase_orders"
     return medallion.write_silver_purchase_orders(spark, typed_purchase_orders(spark, root), path)
 
 
@@ -130,8 +133,7 @@ def dedupe_latest_purchase_orders_job(spark, root) -> DataFrame:
     return latest_purchase_orders(spark, root)
 
 
-def _refresh(spark, root, job: str):
-    lake_root = job_folder(spark, job)
+def _refresh(spark, root, lake_root: str):
     view = medallion.medallion_refresh(
         spark, _t(spark, root, "inventory_snapshot"), _t(spark, root, "purchase_orders"), lake_root
     )
@@ -140,16 +142,16 @@ def _refresh(spark, root, job: str):
 
 def medallion_refresh_job(spark, root) -> DataFrame:
     """Silver and gold rebuilt from bronze in one job; returns the gold view."""
-    return _refresh(spark, root, "medallion_refresh")[1]
+    return _refresh(spark, root, scratch_folder(spark, "medallion_refresh"))[1]
 
 
 def gold_serving_view_job(spark, root) -> DataFrame:
-    _refresh(spark, root, "gold_serving_view")
+    _refresh(spark, root, scratch_folder(spark, "gold_serving_view"))
     return spark.sql(f"SELECT * FROM {medallion.GOLD_VIEW}")
 
 
 def external_table_register_job(spark, root) -> DataFrame:
-    lake_root, _ = _refresh(spark, root, "external_table_register")
+    lake_root, _ = _refresh(spark, root, job_folder(spark, "external_table_register"))
     return lake.register_external_table(spark, "gold_inventory_health_table", f"{lake_root}/gold/inventory_health")
 
 
@@ -159,7 +161,7 @@ def incremental_partition_upsert_job(spark, root) -> DataFrame:
     The typed rows are staged once by ingest day, as bronze lands them, so
     each day's batch reads only its own partition.
     """
-    folder = job_folder(spark, "incremental_partition_upsert")
+    folder = scratch_folder(spark, "incremental_partition_upsert")
     lake.partitioned_parquet_overwrite(typed_inventory(spark, root), f"{folder}/batches", "ingest_date")
     rows = lake.read_partitioned(spark, f"{folder}/batches", SILVER_INVENTORY_SCHEMA)
     days = sorted(r[0] for r in rows.select("ingest_date").distinct().collect())
@@ -170,7 +172,7 @@ def incremental_partition_upsert_job(spark, root) -> DataFrame:
 def csv_export_job(spark, root) -> DataFrame:
     """Latest purchase orders exported as header CSV and read back."""
     cols = [f.name for f in SILVER_PURCHASE_ORDER_SCHEMA.fields if f.name != "ingest_date"]
-    path = job_folder(spark, "csv_export") + "/export/purchase_orders"
+    path = scratch_folder(spark, "csv_export") + "/export/purchase_orders"
     lake.csv_export(latest_purchase_orders(spark, root), path, cols)
     schema = SILVER_PURCHASE_ORDER_SCHEMA.__class__([f for f in SILVER_PURCHASE_ORDER_SCHEMA.fields if f.name in cols])
     return lake.csv_read(spark, path, schema)
@@ -178,7 +180,7 @@ def csv_export_job(spark, root) -> DataFrame:
 
 def jsonl_round_trip_job(spark, root) -> DataFrame:
     events = _t(spark, root, "shipment_events")
-    path = job_folder(spark, "jsonl_round_trip") + "/shipment_events"
+    path = scratch_folder(spark, "jsonl_round_trip") + "/shipment_events"
     lake.jsonl_write(events, path)
     return lake.jsonl_read(spark, path, events.schema)
 
@@ -193,7 +195,7 @@ def _quarantine(spark, cleansed: DataFrame, job: str, day: str | None, by: str)
     ``by`` is the partition column; ``day`` names the time it is taken from, if
     it is not a column itself.
     """
-    folder = job_folder(spark, job)
+    folder = scratch_folder(spark, job)
     rows = cleansed if day is None else cleansed.withColumn(by, F.to_date(day))
     zone = F.when(F.size("reject_reasons") == 0, "silver").otherwise("quarantine")
     lake.partitioned_parquet_overwrite(rows.withColumn("zone", zone), folder, "zone", by)
@@ -202,7 +204,7 @@ def _quarantine(spark, cleansed: DataFrame, job: str, day: str | None, by: str)
 
 def _with_reject_report(spark, cleansed: DataFrame, job: str, reasons: tuple[str, ...]) -> DataFrame:
     """``cleansed``, after writing how many of its rows each reason rejects."""
-    quality.reject_report(cleansed, reasons).write.parquet(job_folder(spark, job) + "/rule_report")
+    quality.reject_report(cleansed, reasons).write.parquet(scratch_folder(spark, job) + "/rule_report")
     return cleansed
 
 
@@ -231,7 +233,7 @@ def cleanse_quarantine_shipments_job(spark, root) -> DataFrame:
 
 
 def _stored_by_day(spark, rows: DataFrame, job: str, time: str) -> DataFrame:
-    path = job_folder(spark, job)
+    path = scratch_folder(spark, job)
     lake.partitioned_parquet_overwrite(rows.withColumn("day", F.to_date(time)), path, "day")
     return lake.read_partitioned(spark, path, rows.schema)
 
@@ -250,7 +252,7 @@ def silver_shipment_events_job(spark, root) -> DataFrame:
 
 def purchase_order_trace_job(spark, root) -> DataFrame:
     """Dated bronze copies of purchase orders, silver rows that name them, and each order's files."""
-    folder = job_folder(spark, "purchase_order_trace")
+    folder = scratch_folder(spark, "purchase_order_trace")
     lake.bronze_dated_copy(_t(spark, root, "purchase_orders"), f"{folder}/bronze", PURCHASE_ORDERS)
     bronze = lake.bronze_glob_scan(spark, f"{folder}/bronze", PURCHASE_ORDERS)
     rows = bronze.withColumn("source_file", lake.source_file(PURCHASE_ORDERS))
@@ -261,14 +263,14 @@ def purchase_order_trace_job(spark, root) -> DataFrame:
 
 def conform_production_orders_job(spark, root) -> DataFrame:
     rows = production_orders(spark, root)
-    path = job_folder(spark, "conform_production_orders") + "/silver/production_orders"
+    path = scratch_folder(spark, "conform_production_orders") + "/silver/production_orders"
     lake.partitioned_parquet_overwrite(rows.withColumn("start_date", F.to_date("start_ts")), path, "start_date")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def conform_shipments_job(spark, root) -> DataFrame:
     rows = shipments(spark, root)
-    path = job_folder(spark, "conform_shipments") + "/silver/shipments"
+    path = scratch_folder(spark, "conform_shipments") + "/silver/shipments"
     lake.partitioned_parquet_overwrite(rows.withColumn("ship_date", F.to_date("ship_ts")), path, "ship_date")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -350,7 +352,7 @@ def run_log_alerts_job(spark, root) -> DataFrame:
 
 def scd2_supplier_job(spark, root) -> DataFrame:
     """Supplier history written with its observation log; returns the history table."""
-    folder = job_folder(spark, "scd2_supplier")
+    folder = scratch_folder(spark, "scd2_supplier")
     obs = history.supplier_observations(_t(spark, root, "purchase_orders"))
     obs.write.mode("overwrite").parquet(f"{folder}/supplier_observations")
     stored = spark.read.parquet(f"{folder}/supplier_observations")
@@ -359,14 +361,14 @@ def scd2_supplier_job(spark, root) -> DataFrame:
 
 
 def scd2_product_job(spark, root) -> DataFrame:
-    folder = job_folder(spark, "scd2_product")
+    folder = scratch_folder(spark, "scd2_product")
     product_history(spark, root).write.mode("overwrite").parquet(f"{folder}/product_history")
     return spark.read.parquet(f"{folder}/product_history")
 
 
 def scd2_incremental_merge_job(spark, root) -> DataFrame:
     """Product history kept up by dated batches, including a late and a replayed one."""
-    folder = job_folder(spark, "scd2_incremental_merge")
+    folder = scratch_folder(spark, "scd2_incremental_merge")
     obs = history.product_observations(_t(spark, root, "product_changes"))
     dates = sorted(r[0] for r in obs.select("obs_date").distinct().collect())
     order = dates[:1] + dates[2:] + dates[1:2] + dates[2:3] if len(dates) >= 3 else dates
@@ -565,4 +567,4 @@ def gold_kpi_refresh_job(spark, root) -> DataFrame:
     """All silver tables and gold marts rebuilt, with their headline figures in one table."""
     names = ("inventory_snapshot", "purchase_orders", "demand_lines", "shipments", "shipment_events")
     feeds = {name: _t(spark, root, name) for name in names}
-    return gold.gold_refresh(spark, feeds, job_folder(spark, "gold_kpi_refresh"), AS_OF)
+    return gold.gold_refresh(spark, feeds, scratch_folder(spark, "gold_kpi_refresh"), AS_OF)

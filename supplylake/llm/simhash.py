@@ -92,7 +92,8 @@ def _forest(values: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
             for node in front:
                 open_ = np.flatnonzero(~found)
                 near = _shared_bytes(values[node : node + 1], values[left[open_]])[0] >= BYTES - max_distance
-                near[near] = np.bitwise_count(values[node] ^ values[left[open_[near]]]) <= max_distance
+                differing = (values[node] ^ values[left[open_[near]]]).view(np.uint64)  # a signed count is of the absolute value
+                near[near] = np.bitwise_count(differing) <= max_distance
                 links += [(int(values[node]), int(values[left[i]])) for i in open_[near]]
                 found[open_[near]] = True
             front, left = left[found], left[~found]

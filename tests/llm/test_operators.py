@@ -83,6 +83,13 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_fingerprints_that_differ_in_the_top_bit_are_linked(spark):
+    top = -(2**63)
+    prints = spark.createDataFrame([(0,), (top + 1,), (top + 2,)], "fingerprint long")  # 0 meets the others only in lists of three
+    groups = connected_components(simhash.fingerprint_links(prints)).collect()
+    assert {r.node: r.component for r in groups} == dict.fromkeys([0, top + 1, top + 2], top + 1)
+
+
 def test_positions_sets_leave_one_set_equal():
     for a in range(8):
         for b in range(8):

@@ -20,6 +20,7 @@ from supplylake.session import scratch_table
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+SHARES = [0.0, 0.005, 0.01, 0.02, *(i / 40 for i in range(1, 40)), 0.98, 0.99, 0.995, 1.0]
 RATIOS = {  # the statistics that rules may test, as a count over another
     "symbols_per_word": ("n_symbols", "n_words"),
     "repeated_share": ("n_repeat_words", "n_words"),
@@ -132,6 +133,26 @@ def _gain(bad: float, good: float, all_bad: float, all_good: float) -> float:
     return bad * (math.log2(bad / (bad + good)) - math.log2(all_bad / (all_bad + all_good)))
 
 
+def _thresholds(rows: DataFrame) -> dict[str, list[float]]:
+    """Thresholds worth trying on ``rows``, per statistic; none without rows.
+
+    They are quantiles of all rows and of the bad ones, and the least value
+    above zero.  For conditions that ask for less than a threshold, there is
+    one just above each quantile of the bad rows too.
+    """
+    found = rows.agg(
+        *[F.percentile_approx(ratio(n), SHARES).alias(n) for n in RATIOS],
+        *[F.percentile_approx(F.when(F.col("bad") == 1, ratio(n)), SHARES).alias(f"bad_{n}") for n in RATIOS],
+        *[F.min(F.when(ratio(n) > 0, ratio(n))).alias(f"least_{n}") for n in RATIOS],
+    ).first()
+    cuts = {}
+    for name in RATIOS:
+        bad, least = found[f"bad_{name}"] or [], found[f"least_{name}"]
+        above = [math.nextafter(value, math.inf) for value in bad if value > 0]
+        cuts[name] = sorted({*(found[name] or []), *bad, *above, *([] if least is None else [least])})
+    return {name: points for name, points in cuts.items() if points}
+
+
 def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> Condition | None:
     """The condition with the greatest gain on labelled ``rows``; their counts per interval are all it collects."""
     reached = lambda name, points: F.size(F.filter(F.array(*map(F.lit, points)), lambda cut: cut <= ratio(name)))
@@ -176,21 +197,21 @@ def learn_rules(
     others prune them.  Learning ends when a rule covers fewer than three bad
     documents of the others or when less than ``precision`` of what it covers
     there is bad.  Each step counts all labelled documents in one aggregation.
-    Without labels the list is empty.
+    Thresholds are chosen anew for each rule from the documents that no rule
+    covers yet, so a rare kind of bad document gets its own.  Without labels the
+    list is empty.
     """
     one = labels.where("quality is not null").groupBy("doc_id").agg((1 - F.min("quality")).cast("int").alias("bad"))
     rows = scratch_table(
         statistics.where(~fails_base()).join(one, "doc_id").withColumn("grow", F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0),
         "labelled-statistics",
     )
-    shares = [i / 40 for i in range(1, 40)] + [0.98, 0.99, 0.995]
-    values = rows.agg(*[F.percentile_approx(ratio(n), shares).alias(n) for n in RATIOS]).first()
-    if values[0] is None:
-        return []
-    cuts = {name: sorted(set(values[name])) for name in RATIOS}
     rules: list[Rule] = []
     while len(rules) < most_rules:
         open_ = rows.where(reject(rules).isNull())
+        cuts = _thresholds(open_)
+        if not cuts:
+            break
         rule: Rule = ()
         while len(rule) < most_conditions:
             condition = _best_condition(open_.where("grow").where(covers(rule)), cuts)

@@ -227,6 +227,21 @@ def test_learned_rules_reject_what_labels_call_bad(spark):
     assert rules.learn_rules(statistics, labels.limit(0)) == []
 
 
+def counted(spark, rows):
+    """Text statistics of documents of 100 words, from their number of symbols and characters, and labels for them."""
+    columns = "doc_id long, n_symbols long, word_chars long, n_words long, n_repeat_words long, n_upper long, n_lines long, n_dup_lines long"
+    statistics = spark.createDataFrame([(i, symbols, chars, 100, 0, 0, 5, 0) for i, (symbols, chars, _) in enumerate(rows)], columns)
+    return statistics, spark.createDataFrame([(i, int(not bad)) for i, (_, _, bad) in enumerate(rows)], "doc_id long, quality int")
+
+
+def test_rules_reach_rare_kinds_of_bad_documents(spark):
+    rows = [(0, 400 + i % 200, False) for i in range(1900)] + [(1 + i, 500, True) for i in range(60)] + [(0, 390, True)] * 20
+    statistics, labels = counted(spark, rows)
+    learned = rules.learn_rules(statistics, labels)
+    rejected = {r.doc_id for r in statistics.where(rules.reject(learned).isNotNull()).collect()}
+    assert rejected == set(range(1900, 1980))
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     texts = [(i, prose(i, 20 + i % 50)) for i in range(300)] + ODD_TEXTS
     df = documents(spark, texts, rank=1, room=2, whole=3)

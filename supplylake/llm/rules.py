@@ -187,19 +187,17 @@ def _prune(rule: Rule, rows: DataFrame) -> tuple[Rule, int, int]:
     return rule[: best + 1], found[2 * best], found[2 * best + 1]
 
 
-def learn_rules(
-    statistics: DataFrame, labels: DataFrame, most_rules: int = 8, most_conditions: int = 3, precision: float = 0.9
-) -> list[Rule]:
+def learn_rules(statistics: DataFrame, labels: DataFrame, most_conditions: int = 3, precision: float = 0.9) -> list[Rule]:
     """An ordered list of rules that reject bad documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; of several labels the
     least counts).  Two thirds of the labelled documents grow the rules, the
     others prune them.  Learning ends when a rule covers fewer than three bad
     documents of the others or when less than ``precision`` of what it covers
-    there is bad.  Each step counts all labelled documents in one aggregation.
-    Thresholds are chosen anew for each rule from the documents that no rule
-    covers yet, so a rare kind of bad document gets its own.  Without labels the
-    list is empty.
+    there is bad; the number of rules has no other limit.  Each step counts all
+    labelled documents in one aggregation.  Thresholds are chosen anew for each
+    rule from the documents that no rule covers yet, so a rare kind of bad
+    document gets its own.  Without labels the list is empty.
     """
     one = labels.where("quality is not null").groupBy("doc_id").agg((1 - F.min("quality")).cast("int").alias("bad"))
     rows = scratch_table(
@@ -207,7 +205,7 @@ def learn_rules(
         "labelled-statistics",
     )
     rules: list[Rule] = []
-    while len(rules) < most_rules:
+    while True:
         open_ = rows.where(reject(rules).isNull())
         cuts = _thresholds(open_)
         if not cuts:

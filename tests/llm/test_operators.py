@@ -242,6 +242,14 @@ def test_rules_reach_rare_kinds_of_bad_documents(spark):
     assert rejected == set(range(1900, 1980))
 
 
+def test_rules_are_as_many_as_there_are_kinds_of_bad_documents(spark):
+    rows = [(0, 1000 + 100 * kind, kind % 2 == 1) for kind in range(21) for _ in range(40 if kind % 2 else 100)]
+    statistics, labels = counted(spark, rows)
+    learned = rules.learn_rules(statistics, labels)
+    rejected = {r.doc_id for r in statistics.where(rules.reject(learned).isNotNull()).collect()}
+    assert len(learned) > 8 and rejected == {i for i, (_, _, bad) in enumerate(rows) if bad}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     texts = [(i, prose(i, 20 + i % 50)) for i in range(300)] + ODD_TEXTS
     df = documents(spark, texts, rank=1, room=2, whole=3)

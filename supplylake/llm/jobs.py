@@ -148,16 +148,29 @@ def strip_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the least id."""
-    spare = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each near-duplicate group, the one with the least id.
+
+    A document without an id stays only if no other in its group has one; of
+    several such documents one stays.  Rows that repeat both id and text of the
+    document that stays are kept with it.
+    """
+    missing = F.col("doc_id").isNull()
+    key = F.struct(missing.alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    found = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    spare = scratch_table(found.where("doc_id <> component_id").select(F.col("doc_id").alias("spare_document")).distinct(), "spare-documents")
+    kept = docs.join(spare, key == F.col("spare_document"), "left_anti").select(*docs.columns)
+    return kept.where(~missing).union(kept.where(missing).dropDuplicates(["text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` without those that hold a passage of a benchmark item."""
-    found = decontaminate.find_passages(docs, read_table(spark, root, "benchmark"))
-    hit = found.where(F.size("spans") > 0).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those that hold a passage of a benchmark item.
+
+    Each row is judged by its own text, also if its id is missing or repeated.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = decontaminate.find_passages(docs.select(key.alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    hit = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("hit_document")).distinct()
+    return docs.join(hit, key == F.col("hit_document"), "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -340,3 +340,13 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert not {40, 41} & {r.doc_id for r in docs.select("doc_id").collect()}
     mixed = jobs.mix_to_weights(spark, docs, str(tmp_path))
     assert mixed.columns[-1] == "copy" and mixed.count() > 30
+
+
+def test_stages_judge_documents_without_an_id_by_their_text(spark, tmp_path):
+    spark.createDataFrame([(1, prose(500, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    twin = prose(600, 60)
+    rows = [(1, prose(1, 60)), (None, prose(1, 60)), (None, twin), (None, twin), (None, twin.upper()), (None, prose(500, 30)), (None, prose(601, 60))]
+    kept = jobs.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    texts = lambda df: sorted((r.doc_id or 0, r.text.lower()) for r in df.collect())
+    assert texts(kept) == sorted([(1, prose(1, 60)), (0, twin), (0, prose(500, 30)), (0, prose(601, 60))])
+    assert texts(jobs.drop_contaminated(spark, kept, str(tmp_path))) == sorted([(1, prose(1, 60)), (0, twin), (0, prose(601, 60))])

@@ -134,16 +134,18 @@ def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     don't touch) and ``items`` (ids of the items hit, sorted as strings).
 
     A NULL or empty text has no words and holds no passage; an item without
-    words is in no document.  Rows that repeat a ``doc_id`` are each returned.
+    words is in no document.  An item without ``item_id`` counts for ``spans``
+    but has no id to list in ``items``.  Rows that repeat a ``doc_id`` are each returned.
     A document without ``doc_id`` is looked at under that NULL like any other.
     Other columns are ignored.
     """
-    items = items.select("item_id", "text").where("text is not null and item_id is not null").distinct()
+    named = items.where("text is not null").select(F.col("item_id").cast("string").alias("name"), "text").distinct()
+    items = named.select(F.xxhash64("name", "text").alias("item_id"), "name", "text")
     documents = documents.select("doc_id", "text")
     prints = scratch_table(_item_fingerprints(items), "item-fingerprints")
     pairs = scratch_table(_candidates(documents, prints), "passage-candidates")
     texts = pairs.join(items, "item_id").groupBy(F.col("doc_id").alias("candidate")).agg(
-        F.collect_list(F.struct(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))).alias("items")
+        F.collect_list(F.struct("name", F.col("text").cast("binary").alias("text"))).alias("items")
     )
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,7 +162,7 @@ def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
                 for item in candidates:
                     if runs := _shared_passages(words, number(item["text"])):
                         hit += runs
-                        found.append(item["item_id"])
+                        found += [] if item["name"] is None else [item["name"]]
                 spans: list[dict] = []
                 for start, end in sorted(hit):
                     if spans and start <= spans[-1]["end"]:

@@ -350,3 +350,10 @@ def test_stages_judge_documents_without_an_id_by_their_text(spark, tmp_path):
     texts = lambda df: sorted((r.doc_id or 0, r.text.lower()) for r in df.collect())
     assert texts(kept) == sorted([(1, prose(1, 60)), (0, twin), (0, prose(500, 30)), (0, prose(601, 60))])
     assert texts(jobs.drop_contaminated(spark, kept, str(tmp_path))) == sorted([(1, prose(1, 60)), (0, twin), (0, prose(601, 60))])
+
+
+def test_items_without_an_id_still_mark_documents(spark):
+    items = spark.createDataFrame([(None, prose(700, 30)), (2, prose(701, 30))], "item_id long, text string")
+    texts = [(1, prose(700, 30)), (2, prose(701, 30)), (3, prose(702, 30))]
+    rows = decontaminate.find_passages(documents(spark, texts), items).collect()
+    assert {r.doc_id: ([tuple(s) for s in r.spans], r["items"]) for r in rows} == {1: ([(0, 30)], []), 2: ([(0, 30)], ["2"]), 3: ([], [])}

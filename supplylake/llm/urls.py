@@ -9,6 +9,7 @@ personalised PageRank.  A host is blocked if distrust clearly prevails.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,13 +79,22 @@ def host_links(pages: DataFrame) -> DataFrame:
     return written.union(both).groupBy("a", "b").agg(F.sum("count").alias("links"))
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 12) -> DataFrame:
+def _settled(before: DataFrame, after: DataFrame, tolerance: float) -> bool:
+    """Whether ``after`` has no host that ``before`` lacks, and no score that differs by more than ``tolerance`` of itself."""
+    both = after.join(before.withColumnRenamed("score", "old"), ["kind", "host"], "left")
+    return both.where(F.col("old").isNull() | (F.abs(F.col("score") - F.col("old")) > tolerance * F.col("score"))).isEmpty()
+
+
+def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 12, tolerance: float = 1e-3) -> DataFrame:
     """Personalised PageRank for several kinds of seeds at once.
 
     ``seeds`` has ``kind``, ``host`` and ``score``; ``links`` has ``kind``,
     ``a``, ``b`` and ``links``.  A host passes its score on in proportion to
     its links.  What a host without links can't pass on is left out, which
     scales all scores of its kind alike.  Returns ``kind``, ``host``, ``score``.
+
+    After at least ``rounds`` rounds it ends when four more reach no new host
+    and change no score by more than ``tolerance`` of itself.
     """
     out = links.groupBy("kind", "a").agg(F.sum("links").alias("out"))
     edges = scratch_table(
@@ -92,15 +102,17 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: in
         "host-links",
     )
     base = scratch_table(seeds.select("kind", "host", (F.col("score") * (1 - damping)).alias("score")), "host-seeds")
-    ranks = base
-    for n in range(1, rounds + 1):
+    ranks = before = base
+    for n in count(1):
         passed = ranks.join(edges, ["kind", "host"]).select(
             "kind", F.col("b").alias("host"), (F.col("score") * F.col("part") * damping).alias("score")
         )
         ranks = passed.union(base).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         if n % 4 == 0:
             ranks = scratch_table(ranks, "host-ranks")
-    return ranks
+            if n >= rounds and _settled(before, ranks, tolerance):
+                return ranks
+            before = ranks
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], threshold: float = 0.8) -> DataFrame:

@@ -357,3 +357,10 @@ def test_items_without_an_id_still_mark_documents(spark):
     texts = [(1, prose(700, 30)), (2, prose(701, 30)), (3, prose(702, 30))]
     rows = decontaminate.find_passages(documents(spark, texts), items).collect()
     assert {r.doc_id: ([tuple(s) for s in r.spans], r["items"]) for r in rows} == {1: ([(0, 30)], []), 2: ([(0, 30)], ["2"]), 3: ([], [])}
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    hosts = [*[f"h{i}.net" for i in range(18)], "bad.com"]
+    rows = [(i, f"https://{host}/", f'<a href="https://{to}/">x</a>') for i, (host, to) in enumerate(zip(hosts, hosts[1:]))]
+    pages = spark.createDataFrame([*rows, (99, "https://bad.com/", "")], "page_id long, url string, html string")
+    assert {r.verdict for r in urls.judge_urls(pages, (urls.UrlRule(False, "bad.com"),)).collect()} == {"block"}

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylake.llm import chat, decontaminate, linededup, mixing, quality, rules, simhash, toxicity, urls, warc
+from supplylake.llm import chat, decontaminate, linededup, mixing, quality, rules, simhash, toxicity, urls, vectors, warc
 from supplylake.session import scratch_folder, scratch_table
 from supplylake.sources.tables import read_table
 
@@ -133,6 +133,12 @@ def url_verdicts_job(spark: SparkSession, root: str) -> DataFrame:
     return urls.judge_urls(read_table(spark, root, "pages"), URL_RULES)
 
 
+def near_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Near copies of every embedding, and which one of each group to keep."""
+    found = vectors.near_vectors(read_table(spark, root, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without those predicted to be toxic."""
     model = _toxicity_model(docs, read_table(spark, root, "labels"))

@@ -57,13 +57,17 @@ def _unit(values) -> np.ndarray | None:
     return vector / np.linalg.norm(vector)
 
 
+def _digest(data: bytes, length: int) -> bytes:
+    return hashlib.blake2b(data, digest_size=length).digest()
+
+
 def _hashes(tables: int, lines: int):
     """A column function: per usable vector and label a name, the unit vector as bytes and its bucket in each table."""
 
     @F.pandas_udf("key binary, vector binary, buckets array<long>")
     def hashes(embeddings: pd.Series, labels: pd.Series) -> pd.DataFrame:
         units = [_unit(v) for v in embeddings]
-        found = pd.DataFrame(None, index=range(len(units)), columns=["key", "vector", "buckets"], dtype=object)
+        found = [(None, None, None)] * len(units)
         by_size: dict[int, list[int]] = {}
         for i, (unit, label) in enumerate(zip(units, labels)):
             if unit is not None and label is not None:
@@ -72,12 +76,10 @@ def _hashes(tables: int, lines: int):
             draw = np.random.default_rng([SEED, size])
             directions, shifts = draw.standard_normal((size, tables * lines)), draw.uniform(0, 1, tables * lines)
             steps = np.floor(np.array([units[i] for i in at]) @ directions / WIDTH + shifts).astype("<i4")
-            digest = lambda data, length: hashlib.blake2b(data, digest_size=length).digest()
-            found.loc[at, "key"] = [digest(labels[i].encode() + b"\0" + np.asarray(embeddings[i], "<f8").tobytes(), 16) for i in at]
-            found.loc[at, "vector"] = [units[i].tobytes() for i in at]
-            buckets = [[digest(row.tobytes(), 8) for row in rows] for rows in steps.reshape(len(at), tables, lines)]
-            found.loc[at, "buckets"] = pd.Series([np.frombuffer(b"".join(row), "<i8") for row in buckets], index=at, dtype=object)
-        return found
+            for i, rows in zip(at, steps.reshape(len(at), tables, lines)):
+                name = _digest(labels[i].encode() + b"\0" + np.asarray(embeddings[i], "<f8").tobytes(), 16)
+                found[i] = name, units[i].tobytes(), np.frombuffer(b"".join(_digest(row.tobytes(), 8) for row in rows), "<i8")
+        return pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in zip(("key", "vector", "buckets"), zip(*found) if found else [()] * 3)})
 
     return hashes
 

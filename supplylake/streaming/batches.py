@@ -1,71 +1,148 @@
-"""Stored results of a stream's micro-batches.
+"""Micro-batches that hand their results on to each other.
 
-A stream that must remember everything it has seen keeps it in shared
-storage, not in memory.  Each micro-batch is reduced with built-in aggregates
-and written to a folder of its own number.  A batch that runs again after a
-failure replaces its folder, so restarts neither lose nor repeat rows.
+What a stream must remember for good, such as event ids, lies in Spark's state
+store.  What it needs for a while, such as windows that are still open, each
+batch takes from the one before and writes again without what is finished.  So
+the cost of a batch follows its rows and the open windows, not the history.
+
+Every batch writes to folders of its own number.  One that runs again after a
+failure replaces them, so restarts neither lose nor repeat rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+CLOCK = "newest long"
+END_OF_TIME = 253_402_300_799_000_000  # microseconds at the end of the year 9999
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch of the stream that works in ``folder``.
+
+    ``before`` and ``now`` are the newest arrival up to the previous and up to
+    this batch, in microseconds; ``before`` is None in the first.
+    """
+
+    spark: SparkSession
+    folder: str
+    number: int
+    before: int | None = None
+    now: int | None = None
+
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store this batch's part of ``table`` and return it as stored."""
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{table}/batch={self.number}")
+        return self._part(table, rows.schema, self.number)
+
+    def previous(self, table: str, schema: str | StructType) -> DataFrame:
+        """What the batch before wrote to ``table``."""
+        return self._part(table, schema, self.number - 1) if self.number else self.spark.createDataFrame([], schema)
+
+    def _part(self, table: str, schema: str | StructType, number: int) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}/batch={number}")
 
-CLOCK = "newest timestamp"
+    def passed(self, time: Column) -> Column:
+        """Whether arrivals have reached ``time``."""
+        return F.unix_micros(time) <= F.lit(self.now)
 
+    def passed_before(self, time: Column) -> Column:
+        """Whether arrivals had reached ``time`` before this batch."""
+        return F.lit(False) if self.before is None else F.unix_micros(time) <= F.lit(self.before)
 
-class BatchStore:
-    """Tables under ``folder`` with one part per micro-batch."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+Step = Callable[[Batch, DataFrame], None]
 
-    def write(self, table: str, rows: DataFrame, number: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{table}/batch={number}")
 
-    def read(self, table: str, schema: str, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before one, with their ``batch``."""
-        if before == 0:
-            return self.spark.createDataFrame([], f"{schema}, batch long")
-        rows = self.spark.read.schema(f"{schema}, batch long").parquet(f"{self.folder}/{table}")
-        return rows if before is None else rows.where(F.col("batch") < before)
+def read_batches(spark: SparkSession, folder: str, table: str, schema: str | StructType) -> DataFrame:
+    """What all batches have written to ``table``, with the number of each row's ``batch``."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
+    return spark.read.schema(fields.add("batch", "long")).parquet(f"{folder}/{table}")
 
-    def closed(self, windows: DataFrame, delay: str, feed_ended: bool) -> DataFrame:
-        """The ``windows`` that no on-time row can reach any more.
 
-        A window closes when the newest arrival minus ``delay`` has passed its
-        end, whatever event times the rows carry, or when the feed has ended.
-        """
-        if feed_ended:
-            return windows
-        clock = self.read("clock", CLOCK).agg(F.max("newest").alias("newest"))
-        return windows.join(clock, F.col("window_end") <= F.col("newest") - F.expr(f"INTERVAL {delay}"), "left_semi")
+def _last_batch(spark: SparkSession, folder: str) -> tuple[int, int | None]:
+    """The number of the stream's last batch and the newest arrival up to it."""
+    try:
+        clock = read_batches(spark, folder, "clock", CLOCK)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1, None
+    last = clock.where("newest is null or newest < %d" % END_OF_TIME).orderBy(F.desc("batch")).first()
+    return (last.batch, last.newest) if last else (-1, None)
+
+
+def _take(batch: Batch, step: Step, rows: DataFrame) -> None:
+    step(batch, rows)
+    batch.write("clock", batch.spark.createDataFrame([(batch.now,)], CLOCK))
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]):
+    old = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in old.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def run_batches(
     stream: DataFrame,
     folder: str,
-    step: Callable[[BatchStore, DataFrame, int], None],
+    step: Step,
+    arrival: str = "received_ts",
     once: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Call ``step(store, batch, number)`` for each micro-batch of ``stream``.
+    """Call ``step(batch, rows)`` for each micro-batch of ``stream``.
 
+    ``arrival`` is the column with the time at which a row came in.  If the
+    stream aggregates, the rows of a batch are the groups that it changed.
     Progress and results lie under ``folder``.  With ``once`` the query works
     through everything landed so far and stops, else it keeps running.
     """
 
-    def run(batch: DataFrame, number: int) -> None:
-        store = BatchStore(batch.sparkSession, folder)
-        step(store, batch, number)
-        store.write("clock", batch.agg(F.max("received_ts").alias("newest")), number)
-
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(run)
+    def run(rows: DataFrame, number: int) -> None:
+        spark = rows.sparkSession
+        # stored first, since each look at the rows of an aggregating stream would aggregate again
+        stored = Batch(spark, folder, number).write("arrived", rows)
+        clock = Batch(spark, folder, number).previous("clock", CLOCK).first()
+        before = clock and clock.newest
+        newest = stored.agg(F.max(F.unix_micros(arrival))).first()[0]
+        now = max((t for t in (before, newest) if t is not None), default=None)
+        _take(Batch(spark, folder, number, before, now), step, stored)
+
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").outputMode("update").foreachBatch(run)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=processing_time)
-    query = writer.start()
+    with _settings(stream.sparkSession, STATE_ON_DISK):
+        query = writer.start()
     if once:
         query.awaitTermination()
     return query
+
+
+def end_feed(stream: DataFrame, folder: str, step: Step) -> None:
+    """Finish what waits for later arrivals, once no more will come.
+
+    This adds one batch without rows.  If files land after all, the next batch
+    of the stream replaces it.
+    """
+    spark = stream.sparkSession
+    last, newest = _last_batch(spark, folder)
+    _take(Batch(spark, folder, last + 1, newest, END_OF_TIME), step, spark.createDataFrame([], stream.schema))

@@ -9,17 +9,16 @@ far ahead never makes later ones late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from supplylake.functions.parse import clean_code
 from supplylake.sources.feeds import SHIPMENT_EVENT_SCHEMA
 from supplylake.sources.lake import JSON_TIMESTAMP_FORMAT
-from supplylake.streaming.batches import BatchStore
+from supplylake.streaming.batches import Batch, Step, read_batches
 
 EVENT_COLUMNS = SHIPMENT_EVENT_SCHEMA.fieldNames()
-EVENTS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SHIPMENT_EVENT_SCHEMA)
 DELAY = "6 hours"
 
 
@@ -77,26 +76,49 @@ def on_time(rows: DataFrame, event_time: str, delay: str) -> DataFrame:
     return rows.where(F.col("received_ts") <= F.col(event_time) + F.expr(f"INTERVAL {delay}"))
 
 
-def first_copies(events: DataFrame) -> DataFrame:
-    """One row per event id: the earliest received, of equal ones the greatest by its other columns."""
-    order = F.struct((-F.unix_micros("received_ts")).alias("age"), *[c for c in EVENT_COLUMNS if c not in ("event_id", "received_ts")])
-    first = events.groupBy("event_id").agg(F.max(order).alias("first"), F.min("received_ts").alias("received_ts"))
-    return first.select(*[F.col(c if c in ("event_id", "received_ts") else f"first.{c}") for c in EVENT_COLUMNS])
+TIES = ["event_ts", "shipment_id", "status", "lat", "lon"]
 
 
-def dedupe_events(store: BatchStore, batch: DataFrame, number: int) -> None:
-    """Store the on-time events of a batch whose id no earlier batch has stored.
+def seen_events(events: DataFrame) -> DataFrame:
+    """On-time events by id, as state that Spark keeps for the whole stream, however late an id returns.
 
-    An id counts as seen for the whole stream, however late it returns.
+    Of each id the ``first`` received copy counts; of equally early ones the
+    greatest by its time, then shipment, status and position, NULL being least.
+    ``received_ts`` is the arrival of its newest copy.
     """
-    seen = store.read("events", EVENTS, before=number).select("event_id")
-    fresh = first_copies(on_time(batch, "event_ts", DELAY)).join(seen, "event_id", "left_anti")
-    store.write("events", fresh.select(*EVENT_COLUMNS), number)
+    timed = on_time(events, "event_ts", DELAY).withColumn("batch_ts", F.current_timestamp())
+    order = F.struct((-F.unix_micros("received_ts")).alias("age"), *TIES)
+    return timed.groupBy("event_id").agg(
+        F.max(order).alias("first"),
+        F.max("received_ts").alias("received_ts"),
+        (F.min("batch_ts") == F.max("batch_ts")).alias("is_new"),
+    )
+
+
+def dedupe_events(batch: Batch, changed: DataFrame) -> DataFrame:
+    """Store each event of ``seen_events`` once, as soon as no equally early copy can follow.
+
+    An event received at the same time as the newest one waits for the next batch.
+    """
+    waiting = batch.previous("waiting_events", SHIPMENT_EVENT_SCHEMA)
+    received = F.timestamp_micros(-F.col("first.age")).alias("received_ts")
+    current = changed.select("is_new", "event_id", *[f"first.{c}" for c in TIES], received)
+    again = current.join(waiting.select("event_id"), "event_id", "left_semi")
+    fresh = current.where("is_new").unionByName(again).select(*EVENT_COLUMNS)
+    known = fresh.unionByName(waiting.join(changed.select("event_id"), "event_id", "left_anti"))
+    final = F.unix_micros("received_ts") < F.lit(batch.now)
+    batch.write("waiting_events", known.where(~final))
+    return batch.write("events", known.where(final))
+
 
+def store_first_copies(batch: Batch, changed: DataFrame) -> None:
+    """The step of a stream whose only result is :func:`deduped_events`."""
+    dedupe_events(batch, changed)
 
-def deduped_events(store: BatchStore) -> DataFrame:
-    """The events that ``dedupe_events`` has stored so far."""
-    return store.read("events", EVENTS).select(*EVENT_COLUMNS)
+
+def deduped_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that a stream over ``seen_events`` has stored so far, each once."""
+    return read_batches(spark, folder, "events", SHIPMENT_EVENT_SCHEMA).select(*EVENT_COLUMNS)
 
 
 def shipment_carriers(shipments: DataFrame) -> DataFrame:
@@ -107,66 +129,113 @@ def shipment_carriers(shipments: DataFrame) -> DataFrame:
 WINDOW_COUNTS = "window_start timestamp, window_end timestamp, carrier string, status string, events long"
 
 
-def count_status_windows(carriers: DataFrame, window: str = "1 hour"):
-    """A step that dedupes a batch and counts its events by window, carrier and status."""
+def count_status_windows(carriers: DataFrame, window: str = "1 hour") -> Step:
+    """A step over ``seen_events`` that counts events by window, carrier and status.
 
-    def step(store: BatchStore, batch: DataFrame, number: int) -> None:
-        dedupe_events(store, batch, number)
-        fresh = store.read("events", EVENTS).where(F.col("batch") == number)
+    A window closes when the newest arrival is ``DELAY`` past its end, so that no
+    on-time event can reach it.  The batch that closes it stores its counts, once.
+    """
+    keys = ["window_start", "window_end", "carrier", "status"]
+
+    def step(batch: Batch, changed: DataFrame) -> None:
         counted = (
-            fresh.select("shipment_id", "event_ts", clean_code("status").alias("status"))
+            dedupe_events(batch, changed)
+            .select("shipment_id", F.window("event_ts", window).alias("w"), clean_code("status").alias("status"))
             .join(carriers, "shipment_id", "left")
-            .groupBy(F.window("event_ts", window).alias("w"), "carrier", "status")
-            .agg(F.count(F.lit(1)).alias("events"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "carrier", "status", F.lit(1).cast("long").alias("events"))
         )
-        store.write("windows", counted.select("w.start", "w.end", "carrier", "status", "events").toDF(
-            "window_start", "window_end", "carrier", "status", "events"), number)
+        known = counted.unionByName(batch.previous("open_windows", WINDOW_COUNTS)).groupBy(*keys).agg(F.sum("events").alias("events"))
+        closed = batch.passed(F.col("window_end") + F.expr(f"INTERVAL {DELAY}"))
+        batch.write("open_windows", known.where(~closed))
+        batch.write("closed_windows", known.where(closed))
 
     return step
 
 
-def status_windows(store: BatchStore, feed_ended: bool = False) -> DataFrame:
-    """Events per closed window, carrier and status; see :meth:`BatchStore.closed`."""
-    keys = ["window_start", "window_end", "carrier", "status"]
-    counted = store.read("windows", WINDOW_COUNTS).groupBy(*keys).agg(F.sum("events").alias("events"))
-    return store.closed(counted, DELAY, feed_ended)
+def status_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of all windows closed so far."""
+    return read_batches(spark, folder, "closed_windows", WINDOW_COUNTS).drop("batch")
 
 
-SHIPMENT_EVENTS = "shipment_id string, event_id string, latest struct<event_ts: timestamp, event_id: string, status: string>, delivered_ts timestamp"
 SHIPMENT_STATES = "shipment_id string, status string, event_ts timestamp, first_delivered_ts timestamp, event_count long"
 
 
-def track_shipments(store: BatchStore, batch: DataFrame, number: int) -> None:
-    """Bring the state of the shipments in a batch up to date, whatever order events arrive in.
+def shipment_changes(events: DataFrame) -> DataFrame:
+    """The state of each shipment, kept by Spark for the whole stream: latest event, first delivery, distinct events.
 
-    The batch is first stored as one row per shipment and event.  Then the
-    states of its shipments, and of no others, are computed from all their
-    stored events.  An idle shipment takes no memory, and its rows stay.
+    Each event is split in two: what it says, and a mark that it exists.  Copies
+    of either are dropped, so counting the marks counts the events, and a
+    shipment with very many events is counted in parts before they are added.
     """
-    status = clean_code("status")
-    reduced = batch.groupBy("shipment_id", "event_id").agg(
-        F.max(F.struct("event_ts", "event_id", status.alias("status"))).alias("latest"),
-        F.min(F.when(status == "DELIVERED", F.col("event_ts"))).alias("delivered_ts"),
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("event_ts", "timestamp"), ("status", "string"))]
+    said = F.struct("event_id", "event_ts", clean_code("status").alias("status"), F.lit(0).alias("mark"))
+    facts = events.select(
+        "shipment_id", "received_ts", F.explode(F.array(said, F.struct("event_id", *nothing, F.lit(1).alias("mark")))).alias("fact")
+    ).select("shipment_id", "received_ts", "fact.*")
+    return facts.dropDuplicates(["shipment_id", "event_id", "event_ts", "status", "mark"]).groupBy("shipment_id").agg(
+        F.max(F.when(F.col("mark") == 0, F.struct("event_ts", "event_id", "status"))).alias("latest"),
+        F.min(F.when(F.col("status") == "DELIVERED", F.col("event_ts"))).alias("first_delivered_ts"),
+        F.sum("mark").alias("event_count"),
+        F.max("received_ts").alias("received_ts"),
     )
-    store.write("shipment_events", reduced, number)
-    known = store.read("shipment_events", SHIPMENT_EVENTS).where(F.col("batch") <= number)
-    touched = known.where(F.col("batch") == number).select("shipment_id").distinct()
-    states = known.join(touched, "shipment_id", "left_semi").groupBy("shipment_id", "event_id").agg(
-        F.max("latest").alias("latest"), F.min("delivered_ts").alias("delivered_ts")
-    ).groupBy("shipment_id").agg(
-        F.max("latest").alias("latest"), F.min("delivered_ts").alias("first_delivered_ts"), F.count(F.lit(1)).alias("event_count")
+
+
+def store_shipments(batch: Batch, changed: DataFrame) -> None:
+    """Store the new state of the shipments that a batch changed, and of no others."""
+    batch.write("states", changed.select("shipment_id", "latest.status", "latest.event_ts", "first_delivered_ts", "event_count"))
+
+
+def shipment_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The current state of every shipment: latest status and time, first delivery and number of events."""
+    states = read_batches(spark, folder, "states", SHIPMENT_STATES)
+    columns = [c for c in states.columns if c != "batch"]
+    return states.groupBy("shipment_id").agg(F.max_by(F.struct(*columns), "batch").alias("state")).select("state.*")
+
+
+FILE_CHANGES = (
+    "shipment_id string, file_ts timestamp, latest struct<event_ts: timestamp, event_id: string, status: string>, "
+    "first_delivered_ts timestamp, new_events long"
+)
+
+
+def file_changes(events: DataFrame, file: str = "minute") -> DataFrame:
+    """What each landed file says about each shipment, and in which file each event came first.
+
+    Files are told apart by the ``file`` unit of their arrival.  Both kinds of
+    groups are state that Spark keeps: an event has no ``file_ts``, a file no
+    ``event_id``.
+    """
+    came = F.date_trunc(file, "received_ts")
+    split = F.array(
+        F.struct(F.col("event_id").alias("event"), F.lit(None).cast("timestamp").alias("file_ts")),
+        F.struct(F.lit(None).cast("string").alias("event"), came.alias("file_ts")),
     )
-    store.write(
-        "states",
-        states.select("shipment_id", "latest.status", "latest.event_ts", "first_delivered_ts", "event_count"),
-        number,
+    rows = events.select("*", came.alias("came_ts"), F.current_timestamp().alias("batch_ts"), F.inline(split))
+    status = clean_code("status")
+    return rows.groupBy("shipment_id", "event", "file_ts").agg(
+        F.max(F.struct("event_ts", "event_id", status.alias("status"))).alias("latest"),
+        F.min(F.when(status == "DELIVERED", F.col("event_ts"))).alias("first_delivered_ts"),
+        F.min("came_ts").alias("first_file_ts"),
+        (F.min("batch_ts") == F.max("batch_ts")).alias("is_new"),
+        F.max("received_ts").alias("received_ts"),
     )
 
 
-def shipment_states(store: BatchStore) -> DataFrame:
-    """The current state of every shipment: latest status and time, first delivery and number of events."""
-    columns = [c.split()[0] for c in SHIPMENT_STATES.split(", ")]
-    newest = store.read("states", SHIPMENT_STATES).groupBy("shipment_id").agg(
-        F.max_by(F.struct(*columns), "batch").alias("state")
+def store_file_changes(batch: Batch, changed: DataFrame) -> None:
+    """Store what a batch adds to the files of :func:`file_changes`; an event is new in one file only."""
+    files = changed.where("file_ts is not null").select("shipment_id", "file_ts", "latest", "first_delivered_ts", F.lit(0).cast("long").alias("new_events"))
+    first = changed.where("file_ts is null and is_new").groupBy("shipment_id", F.col("first_file_ts").alias("file_ts")).agg(F.count("*").alias("new_events"))
+    batch.write("file_changes", files.unionByName(first, allowMissingColumns=True))
+
+
+def states_after_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The state of each shipment after every file that has a row of it; later files change no row."""
+    changes = read_batches(spark, folder, "file_changes", FILE_CHANGES).groupBy("shipment_id", "file_ts").agg(
+        F.max("latest").alias("latest"), F.min("first_delivered_ts").alias("delivered_ts"), F.sum("new_events").alias("new_events")
+    )
+    so_far = Window.partitionBy("shipment_id").orderBy("file_ts")  # one row per file
+    latest = F.max("latest").over(so_far)
+    return changes.select(
+        "file_ts", "shipment_id", latest["status"].alias("status"), latest["event_ts"].alias("event_ts"),
+        F.min("delivered_ts").over(so_far).alias("first_delivered_ts"), F.sum("new_events").over(so_far).alias("event_count"),
     )
-    return newest.select("state.*")

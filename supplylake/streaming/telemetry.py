@@ -1,9 +1,8 @@
 """Streaming alerts over landed press-sensor files.
 
 Readings land as Parquet files in arrival order.  A press raises an alert
-when it has enough anomalous readings inside a sliding event-time window.
-Only anomalous readings are stored, once each, and an alert shows when no
-on-time reading can reach its window any more.
+when it has enough anomalous readings inside a sliding event-time window, as
+soon as no on-time reading can reach the window any more.
 """
 
 from __future__ import annotations
@@ -13,11 +12,14 @@ from pyspark.sql import functions as F
 
 from supplylake.operators.production import anomaly_label
 from supplylake.sources.feeds import PRESS_TELEMETRY_SCHEMA
-from supplylake.streaming.batches import BatchStore
+from supplylake.streaming.batches import Batch, Step, read_batches
 from supplylake.streaming.events import on_time
 
 DELAY = "2 hours"
-ANOMALIES = "press_id string, ts timestamp, plant_id string"
+READINGS = "press_id string, ts timestamp, plant_id string, temperature_c double, vibration_mm_s double"
+READING_COLUMNS = [column.split()[0] for column in READINGS.split(", ")]
+HOURS = "press_id string, hour_ts timestamp, plant_id string, anomalies long"
+ALERTS = "press_id string, plant_id string, window_start timestamp, window_end timestamp, anomalies long"
 
 
 def read_telemetry_stream(
@@ -30,28 +32,38 @@ def read_telemetry_stream(
     return reader.parquet(landing_path)
 
 
-def store_anomalies(store: BatchStore, batch: DataFrame, number: int) -> None:
-    """Store the on-time readings of a batch that break a limit.
+def count_alerts(size_hours: int = 3, min_anomalies: int = 3) -> Step:
+    """A step over readings that raises an alert for each press and window with enough anomalous ones.
 
-    A reading (press, time) is anomalous when any of its on-time copies is,
-    which is the same as taking each sensor's greatest value over the copies.
+    Windows start on whole hours.  Copies of a reading (press, time) are merged
+    as long as on-time ones can come.  Then each hour is counted once, and a
+    window adds up its hours.  The batch that closes a window stores its alert.
     """
-    anomalous = on_time(batch, "ts", DELAY).where(anomaly_label().isNotNull())
-    store.write("anomalies", anomalous.groupBy("press_id", "ts").agg(F.max("plant_id").alias("plant_id")), number)
+    late = F.expr(f"INTERVAL {DELAY}")
+    hour, size = F.expr("INTERVAL 1 hour"), F.expr(f"INTERVAL {size_hours} hours")
 
+    def step(batch: Batch, rows: DataFrame) -> None:
+        known = on_time(rows, "ts", DELAY).select(*READING_COLUMNS).unionByName(batch.previous("open_readings", READINGS))
+        readings = known.groupBy("press_id", "ts").agg(*[F.max(c).alias(c) for c in READING_COLUMNS[2:]])
+        counted = batch.passed(F.date_trunc("hour", "ts") + hour + late)
+        batch.write("open_readings", readings.where(~counted).select(*READING_COLUMNS))
 
-def telemetry_alerts(
-    store: BatchStore, size: str = "3 hours", slide: str = "1 hour", min_anomalies: int = 3, feed_ended: bool = False
-) -> DataFrame:
-    """Per press and closed window, the number of anomalous readings where there are enough.
+        hours = readings.where(counted & anomaly_label().isNotNull()).groupBy("press_id", F.date_trunc("hour", "ts").alias("hour_ts")).agg(
+            F.max("plant_id").alias("plant_id"), F.count("*").alias("anomalies")
+        )
+        hours = batch.write("open_hours", hours.unionByName(batch.previous("open_hours", HOURS).where(~batch.passed_before(F.col("hour_ts") + size + late))))
+        starts = F.explode(F.array(*[F.col("hour_ts") - F.expr(f"INTERVAL {back} hours") for back in range(size_hours)]))
+        windows = hours.withColumn("window_start", starts).groupBy("press_id", "window_start").agg(
+            F.max("plant_id").alias("plant_id"), F.sum("anomalies").alias("anomalies")
+        )
+        end = F.col("window_start") + size
+        closed = batch.passed(end + late) & ~batch.passed_before(end + late)
+        alerts = windows.where(closed & (F.col("anomalies") >= min_anomalies))
+        batch.write("alerts", alerts.select("press_id", "plant_id", "window_start", end.alias("window_end"), "anomalies"))
 
-    Windows start on whole hours; :meth:`BatchStore.closed` says when they close.
-    """
-    readings = store.read("anomalies", ANOMALIES).groupBy("press_id", "ts").agg(F.max("plant_id").alias("plant_id"))
-    counted = readings.groupBy(F.window("ts", size, slide).alias("w"), "press_id").agg(
-        F.max("plant_id").alias("plant_id"), F.count(F.lit(1)).alias("anomalies")
-    )
-    alerts = counted.where(F.col("anomalies") >= min_anomalies).select(
-        "press_id", "plant_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "anomalies"
-    )
-    return store.closed(alerts, DELAY, feed_ended)
+    return step
+
+
+def telemetry_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """All alerts of windows closed so far."""
+    return read_batches(spark, folder, "alerts", ALERTS).drop("batch")

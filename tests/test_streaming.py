@@ -8,8 +8,8 @@ import pytest
 
 from supplylake.sources import lake
 from supplylake.sources.feeds import PRESS_TELEMETRY_SCHEMA, SHIPMENT_EVENT_SCHEMA
-from supplylake.streaming import events, telemetry
-from supplylake.streaming.batches import BatchStore, run_batches
+from supplylake.streaming import alerts, events, telemetry
+from supplylake.streaming.batches import end_feed, read_batches, run_batches
 
 
 def at(day: int, hour: int = 0, minute: int = 0) -> dt.datetime:
@@ -22,67 +22,148 @@ def event(event_id, shipment, ts, status, received):
 
 @pytest.fixture
 def run_events(spark, tmp_path):
-    """Land each list of events as a file and restart the stream after each."""
+    """Land each list of events as a file, restart the stream after each and return the folder it works in."""
 
-    def run(step, *files):
+    def run(grouped, step, *files, ended=False):
         for rows in files:
             df = spark.createDataFrame(rows, SHIPMENT_EVENT_SCHEMA)
             df.coalesce(1).write.mode("append").option("timestampFormat", lake.JSON_TIMESTAMP_FORMAT).json(f"{tmp_path}/landing")
-            run_batches(events.read_event_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/run", step)
-        return BatchStore(spark, f"{tmp_path}/run")
+            run_batches(grouped(events.read_event_stream(spark, f"{tmp_path}/landing")), f"{tmp_path}/run", step)
+        if ended:
+            end_feed(grouped(events.read_event_stream(spark, f"{tmp_path}/landing")), f"{tmp_path}/run", step)
+        return f"{tmp_path}/run"
 
     return run
 
 
-def test_a_shipment_keeps_one_state_whatever_the_order(run_events):
-    store = run_events(
-        events.track_shipments,
+def naive(time: dt.datetime) -> dt.datetime:
+    return time.astimezone().replace(tzinfo=None)
+
+
+def test_a_shipment_keeps_one_state_whatever_the_order(spark, run_events):
+    folder = run_events(
+        events.shipment_changes,
+        events.store_shipments,
         [event("e1", "S1", at(0), "in_transit ", at(0)), event("x1", "S2", at(0), "AT_HUB", at(0))],
         [event("e3", "S1", at(22), "DELAYED", at(22))],  # back after 22 days
         [event("e2", "S1", at(1), "DELIVERED", at(1)), event("e1", "S1", at(0), "IN_TRANSIT", at(2))],  # out of order
+        [event("e1", "S1", at(0), "IN_TRANSIT", at(2))],  # nothing new
     )
-    rows = {r.shipment_id: tuple(r)[1:] for r in events.shipment_states(store).collect()}
-    naive = lambda t: t.astimezone().replace(tzinfo=None)
-    assert rows == {
-        "S1": ("DELAYED", naive(at(22)), naive(at(1)), 3),
-        "S2": ("AT_HUB", naive(at(0)), None, 1),
-    }
+    rows = {r.shipment_id: tuple(r)[1:] for r in events.shipment_states(spark, folder).collect()}
+    assert rows == {"S1": ("DELAYED", naive(at(22)), naive(at(1)), 3), "S2": ("AT_HUB", naive(at(0)), None, 1)}
+    written = read_batches(spark, folder, "states", events.SHIPMENT_STATES).groupBy("batch").count().collect()
+    assert {r.batch: r["count"] for r in written} == {0: 2, 1: 1, 2: 1}  # a batch writes what it changed
+
+
+def test_states_after_each_file(spark, run_events):
+    folder = run_events(
+        events.file_changes,
+        events.store_file_changes,
+        [event("e2", "S1", at(0, 2), "AT_HUB", at(0, 2)), event("e1", "S1", at(0, 1), "DELIVERED", at(0, 2, 1))],
+        [event("e2", "S1", at(0, 2), "AT_HUB", at(0, 2, 1))],  # a repeat in the same file, after a restart
+        [event("e1", "S1", at(0, 1), "DELIVERED", at(0, 5)), event("e3", "S1", at(0, 4), " delayed", at(0, 6))],
+    )
+    found = events.states_after_files(spark, folder).orderBy("file_ts").collect()
+    hub, late = ("AT_HUB", naive(at(0, 2))), ("DELAYED", naive(at(0, 4)))
+    assert [tuple(r) for r in found] == [
+        (naive(at(0, 2)), "S1", *hub, None, 1),
+        (naive(at(0, 2, 1)), "S1", *hub, naive(at(0, 1)), 2),
+        (naive(at(0, 5)), "S1", *hub, naive(at(0, 1)), 2),
+        (naive(at(0, 6)), "S1", *late, naive(at(0, 1)), 3),
+    ]
 
 
-def test_dedupe_keeps_on_time_events_after_one_dated_far_ahead(run_events):
-    store = run_events(
-        events.dedupe_events,
+def test_dedupe_keeps_on_time_events_after_one_dated_far_ahead(spark, run_events):
+    folder = run_events(
+        events.seen_events,
+        events.store_first_copies,
         [event("ahead", "S1", at(40), "AT_HUB", at(0)), event("a", "S1", at(0), "AT_HUB", at(0, 1))],
         [event("b", "S1", at(1), "AT_HUB", at(1, 1)), event("a", "S1", at(0), "AT_HUB", at(0, 2))],
         [event("late", "S1", at(1), "AT_HUB", at(1, 7)), event("c", "S1", at(2), "AT_HUB", at(2, 6))],
+        ended=True,
+    )
+    assert sorted(r.event_id for r in events.deduped_events(spark, folder).collect()) == ["a", "ahead", "b", "c"]
+
+
+def test_of_equally_early_copies_the_latest_event_wins(spark, run_events):
+    folder = run_events(
+        events.seen_events,
+        events.store_first_copies,
+        [event("a", "S9", at(0), "AT_HUB", at(0, 3)), event("a", "S1", at(0, 1), "AT_HUB", at(0, 3)), event("b", "S1", at(0), "AT_HUB", at(0, 3))],
+        [event("b", "S0", at(0, 2), "AT_HUB", at(0, 3)), event("b", "S0", at(0, 3), "AT_HUB", at(0, 4))],  # the tie spans a restart
+        ended=True,
     )
-    assert sorted(r.event_id for r in events.deduped_events(store).collect()) == ["a", "ahead", "b", "c"]
+    found = {r.event_id: (r.shipment_id, r.event_ts, r.received_ts) for r in events.deduped_events(spark, folder).collect()}
+    assert found == {"a": ("S1", naive(at(0, 1)), naive(at(0, 3))), "b": ("S0", naive(at(0, 2)), naive(at(0, 3)))}
 
 
-def test_windows_close_by_arrival(spark, run_events):
+def test_each_window_is_stored_by_the_batch_that_closes_it(spark, run_events):
     carriers = spark.createDataFrame([("S1", "ACME")], "shipment_id string, carrier string")
-    store = run_events(
-        events.count_status_windows(carriers),
+    files = [
         [event("a", "S1", at(0, 0, 5), "AT_HUB", at(0, 1)), event("b", "S2", at(0, 3), "AT_HUB", at(0, 3))],
         [event("c", "S1", at(0, 0, 50), "at_hub", at(0, 6)), event("d", "S1", at(0, 7), "AT_HUB", at(0, 7))],
-    )
-    columns = ["carrier", "status", "events"]
-    assert [tuple(r) for r in events.status_windows(store).select(*columns).collect()] == [("ACME", "AT_HUB", 2)]
-    assert events.status_windows(store, feed_ended=True).count() == 3
+        [event("e", "S1", at(0, 9), "AT_HUB", at(0, 10))],
+    ]
+    folder = run_events(events.seen_events, events.count_status_windows(carriers), *files)
+    closed = lambda: sorted((r.batch, r.window_start.astimezone(dt.timezone.utc).hour, r.carrier, r.events)
+                            for r in read_batches(spark, folder, "closed_windows", events.WINDOW_COUNTS).collect())
+    assert closed() == [(1, 0, "ACME", 2), (2, 3, None, 1)]
+    run_events(events.seen_events, events.count_status_windows(carriers), ended=True)
+    assert closed() == [(1, 0, "ACME", 2), (2, 3, None, 1), (3, 7, "ACME", 1), (3, 9, "ACME", 1)]
+
+
+def bad(ts, received, press="P1", plant="PLT-001", temperature=99.0):
+    return (ts, plant, press, temperature, 0.5, received)
+
 
+@pytest.fixture
+def run_readings(spark, tmp_path):
+    """Land each list of readings as a file and restart the stream after each."""
+
+    def run(step, files):
+        order = ["ts", "plant_id", "press_id", "temperature_c", "vibration_mm_s", "received_ts"]
+        for rows in files:
+            df = spark.createDataFrame([dict(zip(order, row)) for row in rows], PRESS_TELEMETRY_SCHEMA)
+            df.write.mode("append").parquet(f"{tmp_path}/landing")
+            run_batches(telemetry.read_telemetry_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/run", step)
+        return f"{tmp_path}/run"
 
-def test_a_future_reading_hides_no_alert(spark, tmp_path):
-    bad = lambda ts, received: (ts, "PLT-001", "P1", 99.0, 0.5, received)
+    return run
+
+
+def test_a_future_reading_hides_no_alert_and_each_is_stored_once(spark, run_readings):
     files = [
         [bad(at(40), at(0)), bad(at(0, 1), at(0, 1))],
         [bad(at(0, 2), at(0, 2)), bad(at(0, 2), at(0, 3)), bad(at(0, 3), at(0, 3)), bad(at(0, 1, 30), at(0, 4))],
-        [(at(1), "PLT-001", "P2", 80.0, 0.5, at(1))],
+        [bad(at(0, 3), at(0, 5), plant="PLT-009", temperature=80.0)],  # a normal copy names a greater plant
+        [bad(at(0, 6), at(0, 6), "P2", temperature=80.0)],
+        [bad(at(1), at(1), "P2", temperature=80.0)],
+    ]
+    folder = run_readings(telemetry.count_alerts(), files)
+    found = read_batches(spark, folder, "alerts", telemetry.ALERTS).orderBy("window_start").collect()
+    hour = lambda time: time.astimezone(dt.timezone.utc).hour
+    assert [(a.batch, a.press_id, a.plant_id, hour(a.window_start), a.anomalies) for a in found] == [(3, "P1", "PLT-009", 1, 3)]
+
+
+def test_press_alerts_go_out_at_once_and_failed_deliveries_are_repeated(spark, run_readings, tmp_path):
+    take, calls = alerts.folder_receiver(f"{tmp_path}/receiver"), []
+
+    def receiver(rows, delivery):
+        calls.append(delivery)
+        if len(calls) > 1:  # the first call fails before the alerts were taken, the second after that
+            take(rows, delivery)
+        if len(calls) < 3:
+            raise ConnectionError("made up for the test")
+
+    files = [
+        [bad(at(0, 1), at(0, 1)), bad(at(0, 1), at(0, 2)), bad(at(0, 2), at(0, 2))],
+        [bad(at(0, 2, 30), at(0, 2, 31)), bad(at(0, 2, 30), at(0, 2, 32)), bad(at(0, 0, 10), at(0, 2, 33))],
+        [bad(at(0, 2, 40), at(0, 2, 50))],
+        [bad(at(0, 4, 10), at(0, 4, 11))],
+    ]
+    run_readings(alerts.press_alerts(receiver, wait_seconds=0), files)
+    got = spark.read.option("timestampFormat", lake.JSON_TIMESTAMP_FORMAT).schema("subject_id string, window_start timestamp, raised_ts timestamp").json(f"{tmp_path}/receiver/*")
+    assert sorted((r.window_start, r.raised_ts) for r in got.collect()) == [
+        (naive(at(0, 0)), naive(at(0, 2, 31))), (naive(at(0, 1)), naive(at(0, 2, 31))), (naive(at(0, 2)), naive(at(0, 2, 50)))
     ]
-    order = ["ts", "plant_id", "press_id", "temperature_c", "vibration_mm_s", "received_ts"]
-    for rows in files:
-        df = spark.createDataFrame([dict(zip(order, row)) for row in rows], PRESS_TELEMETRY_SCHEMA)
-        df.write.mode("append").parquet(f"{tmp_path}/landing")
-        stream = telemetry.read_telemetry_stream(spark, f"{tmp_path}/landing")
-        run_batches(stream, f"{tmp_path}/run", telemetry.store_anomalies)
-    alerts = telemetry.telemetry_alerts(BatchStore(spark, f"{tmp_path}/run")).collect()
-    assert [(a.press_id, a.window_start.astimezone(dt.timezone.utc).hour, a.anomalies) for a in alerts] == [("P1", 1, 3)]
+    assert calls == ["PRESS_ANOMALY-1"] * 3 + ["PRESS_ANOMALY-2"]

@@ -86,12 +86,13 @@ def silver_purchase_orders(raw: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def dedupe_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def dedupe_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], keep_repeats: bool = True) -> DataFrame:
     """Keep one row per key: the greatest by ``order`` (descending, NULLs last).
 
     Columns not named in ``keys`` or ``order`` break remaining ties in table
     order, so identical rows collapse to one and the result is deterministic.
-    Rows with a NULL key part are all kept unchanged.  The ``row_number() = 1``
+    Rows with a NULL key part are all kept unchanged, or once per distinct row
+    without ``keep_repeats``.  The ``row_number() = 1``
     filter lets Spark cut each key to one row per task before the shuffle,
     so a hot key does not pile up in one task.
     """
@@ -101,9 +102,9 @@ def dedupe_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
-    # A row with a NULL key part gets a unique salt, so it is a group of its
-    # own and always kept; the input is read once and such rows spread evenly.
-    salted = df.withColumn("_salt", F.when(~has_key, F.monotonically_increasing_id()))
+    # A row with a NULL key part gets a unique salt (or itself as one), so it is a group
+    # of its own and always kept; the input is read once and such rows spread evenly.
+    salted = df.withColumn("_salt", F.when(~has_key, F.monotonically_increasing_id() if keep_repeats else F.struct(*df.columns)))
     w = Window.partitionBy(*keys, "_salt").orderBy(*ordering)
     return (
         salted.withColumn("_rank", F.row_number().over(w))
@@ -112,9 +113,9 @@ def dedupe_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     )
 
 
-def dedupe_latest_inventory(inventory: DataFrame) -> DataFrame:
+def dedupe_latest_inventory(inventory: DataFrame, keep_repeats: bool = True) -> DataFrame:
     """Newest copy per (snapshot_date, plant_id, sku); ties by greatest quantities."""
-    return dedupe_latest(inventory, INVENTORY_KEY, ["ingest_date", "on_hand_qty", "safety_stock_qty"])
+    return dedupe_latest(inventory, INVENTORY_KEY, ["ingest_date", "on_hand_qty", "safety_stock_qty"], keep_repeats)
 
 
 def dedupe_latest_purchase_orders(orders: DataFrame) -> DataFrame:

@@ -152,7 +152,7 @@ def gold_serving_view_job(spark, root) -> DataFrame:
 
 def external_table_register_job(spark, root) -> DataFrame:
     lake_root, _ = _refresh(spark, root, job_folder(spark, "external_table_register"))
-    return lake.register_external_table(spark, "gold_inventory_health_table", f"{lake_root}/gold/inventory_health")
+    return lake.register_external_table(spark, "gold_inventory_health_table", f"{lake_root}/gold/kpi_inventory_health")
 
 
 def incremental_partition_upsert_job(spark, root) -> DataFrame:
@@ -166,7 +166,7 @@ def incremental_partition_upsert_job(spark, root) -> DataFrame:
     rows = lake.read_partitioned(spark, f"{folder}/batches", SILVER_INVENTORY_SCHEMA)
     days = sorted(r[0] for r in rows.select("ingest_date").distinct().collect())
     order = days + days[len(days) // 2 : len(days) // 2 + 1]
-    return medallion.upsert_inventory_days(spark, rows, f"{folder}/silver/inventory_snapshot", f"{folder}/_staging", order)
+    return medallion.upsert_inventory_days(spark, rows, f"{folder}/silver/inventory_snapshot", order)
 
 
 def csv_export_job(spark, root) -> DataFrame:
@@ -374,7 +374,7 @@ def scd2_incremental_merge_job(spark, root) -> DataFrame:
     order = dates[:1] + dates[2:] + dates[1:2] + dates[2:3] if len(dates) >= 3 else dates
     for i, day in enumerate(order):
         batch = obs.where(F.col("obs_date") == F.lit(day))
-        medallion.merge_observations(spark, batch, folder, f"{folder}/_staging/{i:04d}", "sku", history.scd2_product)
+        medallion.merge_observations(spark, batch, folder, "sku", history.scd2_product)
     schema = history.scd2_product(obs).schema
     return lake.read_partitioned(spark, f"{folder}/history", schema)
 

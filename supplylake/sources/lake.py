@@ -8,13 +8,14 @@ mode as a write option, so concurrent jobs in one session do not interfere.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import time
 from collections.abc import Sequence
 
 from py4j.java_gateway import is_instance_of
 from pyspark import SparkContext
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,17 +65,81 @@ def csv_text_read(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     )
 
 
-def landing_csv_scan(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read landed header CSV as text; a header naming other columns fails."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (
-        spark.read.schema(schema)
+# Stands for an empty text while a file is read, so that it differs from NULL.
+# Unicode reserves this code point: no text holds it.
+_EMPTY = "\uffff"
+QUARANTINE = T.StructType().add("malformed_line", "string").add("fields_read", T.ArrayType(T.StringType())).add("landed_file", "string").add("ingest_date", "date")
+
+
+def landed_lines(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Landed header CSV as text, one row per line, malformed ones included.
+
+    A bare empty field is NULL, a quoted one an empty text.  A line with more or
+    fewer fields than the header is malformed: ``malformed_line`` holds its
+    exact text, and its fields are not to be used.  A header with other names
+    or another order fails.  ``landed_file`` is the line's file.
+    """
+    columns = feed.text_schema.add("malformed_line", "string").add("ingest_date", "date")
+    rows = (
+        spark.read.schema(columns)
         .options(**_CSV_TEXT_OPTIONS)
         .option("multiLine", "true")
+        .option("emptyValue", _EMPTY)
         .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "malformed_line")
         .csv(path)
     )
+    texts = {c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in feed.text_columns}
+    return rows.select("*", F.col("_metadata.file_path").alias("landed_file")).withColumns(texts)
+
+
+def load_landed_lines(
+    spark: SparkSession, landing_root: str, bronze_root: str, quarantine_root: str, feed: Feed, days: Sequence[dt.date] | None = None
+) -> dict[dt.date, int]:
+    """Load landed files although some lines are malformed; returns the lines read per ingest day.
+
+    Well-formed lines go to the bronze copy of their day and malformed ones to
+    quarantine, with their file.  Loading a day again replaces both.  ``days``
+    limits the load.  The lines are counted by the tasks that load them, each of
+    which writes what it reads.
+    """
+    path = feed.landing_path(landing_root)
+    lines = landed_lines(spark, path, feed)
+    landed = {dt.date.fromisoformat(day) for file in lines.inputFiles() for day in re.findall(r"/ingest_date=([^/]+)/", file)}
+    loaded = sorted(landed if days is None else landed & set(days))
+    if not loaded:
+        return {}
+    lines = lines.where(F.col("ingest_date").isin(loaded))
+    well_formed = F.col("malformed_line").isNull()
+    of_day = [F.col("ingest_date") == F.lit(day) for day in loaded]
+    seen = Observation()
+    counted = lines.observe(
+        seen, *[F.count_if(of).alias(f"read {n}") for n, of in enumerate(of_day)], *[F.count_if(of & well_formed).alias(f"good {n}") for n, of in enumerate(of_day)]
+    )
+    bronze_dated_copy(counted.where(well_formed), bronze_root, feed, rebalance=False)
+    for n, day in enumerate(loaded):
+        if not seen.get[f"good {n}"]:  # no row would replace this day's earlier copy
+            csv_text_writer(spark.createDataFrame([], feed.text_schema)).csv(f"{feed.bronze_path(bronze_root)}/ingest_date={day}")
+
+    # one row per day without a line makes sure that each day is replaced
+    marks = spark.createDataFrame([(None, None, None, day) for day in loaded], QUARANTINE)
+    bad = lines.where(~well_formed).withColumn("fields_read", F.array(*feed.text_columns)).select(*QUARANTINE.fieldNames()).union(marks)
+    writer = bad.hint("rebalance", "ingest_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("ingest_date").parquet(feed.bronze_path(quarantine_root))
+    return {day: seen.get[f"read {n}"] for n, day in enumerate(loaded)}
+
+
+def quarantined_lines(spark: SparkSession, quarantine_root: str, feed: Feed) -> DataFrame:
+    """The malformed lines of a feed with their file, their ingest day and the fields as far as they could be read."""
+    return read_partitioned(spark, feed.bronze_path(quarantine_root), QUARANTINE).where("malformed_line is not null")
+
+
+def recovered_lines(spark: SparkSession, bronze_root: str, quarantine_root: str, feed: Feed) -> DataFrame:
+    """Every loaded line of a feed: its ``fields`` from bronze, or its ``malformed_line`` from quarantine."""
+    good = bronze_glob_scan(spark, bronze_root, feed).select("ingest_date", F.array(*feed.text_columns).alias("fields"))
+    bad = quarantined_lines(spark, quarantine_root, feed).select("ingest_date", "malformed_line")
+    return good.unionByName(bad, allowMissingColumns=True).select(F.lit(feed.name).alias("feed"), "ingest_date", "fields", "malformed_line")
 
 
 def _is_io_failure(error: Exception) -> bool:
@@ -104,6 +169,7 @@ def bronze_dated_copy(
     ingest_date=None,
     retries: int = 1,
     retry_wait_seconds: float = 30.0,
+    rebalance: bool = True,
 ) -> str:
     """Copy landed text rows unchanged into the bronze folder of their ingest day.
 
@@ -111,14 +177,15 @@ def bronze_dated_copy(
     or an explicit ``ingest_date``.  Each day is one ``ingest_date=YYYY-MM-DD``
     folder; a rerun replaces only the days present in ``df`` (dynamic
     partition overwrite), so earlier days are untouched.  A failed copy is
-    retried ``retries`` times.  Returns the feed's bronze folder.
+    retried ``retries`` times.  Without ``rebalance`` each task writes the rows
+    that it read.  Returns the feed's bronze folder.
     """
     if ingest_date is not None:
         df = df.withColumn("ingest_date", F.lit(ingest_date).cast("date"))
     path = feed.bronze_path(bronze_root)
     out = df.select(*feed.text_columns, F.col("ingest_date").cast("date"))
     writer = (
-        csv_text_writer(out.hint("rebalance", "ingest_date"))
+        csv_text_writer(out.hint("rebalance", "ingest_date") if rebalance else out)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_date")
     )
@@ -227,43 +294,35 @@ def register_external_table(
     return spark.table(name).select(*schema.fieldNames())
 
 
+def _existing_partitions(spark: SparkSession, path: str, partition_by: str, values: Sequence) -> list[str]:
+    """The folders that a table has for these partition values (dates, numbers or NULL)."""
+    folders = [f"{path}/{partition_by}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values]
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    return [folder for folder in folders if files.exists(hadoop(folder))]
+
+
 def incremental_partition_load(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    staging_path: str,
-    merge,
-    partition_by: str,
-    schema: T.StructType,
+    spark: SparkSession, batch: DataFrame, path: str, merge, partition_by: str, schema: T.StructType
 ) -> None:
     """Upsert a batch into a partitioned table, rewriting only touched partitions.
 
     The batch is merged with the table's current rows of the partitions it
-    touches (a pruned read), the merged rows are staged in ``staging_path``,
-    and then only those partitions are replaced from the stage with dynamic
-    partition overwrite.  ``merge`` is an idempotent function of the union, so
-    replaying a batch changes nothing.  Assumes a single writer per table.
+    touches; no other folder is listed or read.  Dynamic overwrite writes the
+    merged rows to a staging folder of its own and replaces these partitions
+    only once all are complete, so the old rows can be read until then and a
+    failed load changes nothing.  ``merge`` is an idempotent function of the
+    union, so replaying a batch changes nothing either.  Assumes a single
+    writer per table.
     """
     batch = batch.select(*schema.fieldNames())
-    touched = batch.select(F.col(partition_by).alias("touched")).distinct()
-    first, last = touched.agg(F.min("touched"), F.max("touched")).first()
-    # the range prunes the read to partitions near the batch, the semi-join to those it touches
-    near = F.col(partition_by).isNull() | F.col(partition_by).between(F.lit(first), F.lit(last))
-    try:
-        # The reader lists the table when the DataFrame is made, so a missing
-        # table fails here, before any job runs.
-        current = spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).where(near)
-        current = current.join(touched, F.col(partition_by).eqNullSafe(F.col("touched")), "left_semi")
-        combined = current.unionByName(batch)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        combined = batch
-    merged = merge(combined)
-    merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.schema(schema).parquet(staging_path)
+    touched = [row[0] for row in batch.select(partition_by).distinct().collect()]
+    if folders := _existing_partitions(spark, path, partition_by, touched):
+        current = spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
+        batch = current.unionByName(batch)
     (
-        staged.hint("rebalance", partition_by)
+        merge(batch)
+        .hint("rebalance", partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)

@@ -26,6 +26,37 @@ def test_bronze_copy_keeps_awkward_text(spark, tmp_path, feed):
     assert sorted(map(tuple, read.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def land(folder, day, *lines):
+    path = folder / INVENTORY.landing_path("landing") / f"ingest_date={day}"
+    path.mkdir(parents=True, exist_ok=True)
+    (path / "stock.csv").write_bytes("\n".join(lines).encode() + b"\n")
+
+
+def test_a_ragged_line_is_quarantined_and_the_others_load(spark, tmp_path):
+    header = ",".join(INVENTORY.text_columns)
+    ragged = ["2025-01-01,P1,A,1", '2025-01-01,"P\n1",A,1,2,3']  # made up for the test
+    land(tmp_path, "2025-01-01", header, "2025-01-01, P1,,\"\",\\N", ragged[0], '"a ""b"",\r\n",,,,"x"', ragged[1])
+    land(tmp_path, "2025-01-02", header, "2025-01-02,P1,A,4,5")
+    roots = f"{tmp_path}/landing", f"{tmp_path}/bronze", f"{tmp_path}/quarantine"
+
+    def load(**options):
+        read = lake.load_landed_lines(spark, *roots, INVENTORY, **options)
+        good = sorted((tuple(r)[:5] for r in lake.bronze_glob_scan(spark, roots[1], INVENTORY).collect()), key=repr)
+        return read, good, sorted(r.malformed_line for r in lake.quarantined_lines(spark, roots[2], INVENTORY).collect())
+
+    day, other = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    good = [('a "b",\r\n', None, None, None, "x"), ("2025-01-01", " P1", None, "", "\\N"), ("2025-01-02", "P1", "A", "4", "5")]
+    assert load() == ({day: 4, other: 1}, sorted(good, key=repr), sorted(ragged))
+    assert load(days=[other]) == ({other: 1}, sorted(good, key=repr), sorted(ragged))
+    files = {r.landed_file.rsplit("/", 2)[-2] for r in lake.quarantined_lines(spark, roots[2], INVENTORY).collect()}
+    assert files == {"ingest_date=2025-01-01"}
+    land(tmp_path, "2025-01-01", header, ragged[0])  # sent again, now without a single good line
+    assert load(days=[day]) == ({day: 1}, good[-1:], ragged[:1])
+    land(tmp_path, "2025-01-01", ",".join(reversed(INVENTORY.text_columns)), "5,4,A,P1,2025-01-01")
+    with pytest.raises(Exception, match="header"):
+        load()
+
+
 def test_csv_export_keeps_line_breaks(spark, tmp_path):
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
     rows = [("1", "a\nb"), ("2", 'x "y"'), ("3", None)]

@@ -95,7 +95,7 @@ def test_incremental_merge_equals_full_rebuild_and_leaves_other_buckets_alone(sp
     seen = []
     for i, batch in enumerate([first, later, late, later]):
         rows = spark.createDataFrame(batch, schema)
-        medallion.merge_observations(spark, rows, folder, f"{folder}-stage/{i}", "sku", history.scd2_product)
+        medallion.merge_observations(spark, rows, folder, "sku", history.scd2_product)
         seen.append(files())
     full = history.scd2_product(spark.createDataFrame(first + later + late, schema))
     merged = spark.read.parquet(f"{folder}/history").select(*full.columns)
@@ -119,7 +119,7 @@ def test_upserts_are_idempotent_and_keep_null_key_rows_once(spark):
     typed = typed.select("snapshot_date", "plant_id", "sku", "on_hand_qty", "safety_stock_qty", "is_below_safety", "ingest_date")
     folder = job_folder(spark, "upsert-test")
     days = [D(2025, 1, 1), D(2025, 1, 2), D(2025, 1, 1), D(2025, 1, 2)]
-    out = medallion.upsert_inventory_days(spark, typed, f"{folder}/t", f"{folder}/stage", days)
+    out = medallion.upsert_inventory_days(spark, typed, f"{folder}/t", days)
     got = sorted(((r.snapshot_date, r.plant_id, r.on_hand_qty) for r in out.collect()), key=repr)
     assert got == sorted(
         [(D(2025, 1, 1), "P1", 12), (D(2025, 1, 2), None, 1), (D(2025, 1, 2), "P1", 7)], key=repr

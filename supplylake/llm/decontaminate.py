@@ -100,7 +100,7 @@ def _candidates(documents: DataFrame, prints: DataFrame) -> DataFrame:
                 yield pd.concat(found)
 
     rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    hits = rows.mapInPandas(hashed, "doc_id long, words int, fingerprint long")
+    hits = rows.mapInPandas(hashed, "doc_id string, words int, fingerprint long")
     return hits.join(prints, ["words", "fingerprint"]).select("doc_id", "item_id").distinct()
 
 
@@ -141,7 +141,8 @@ def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     """
     named = items.where("text is not null").select(F.col("item_id").cast("string").alias("name"), "text").distinct()
     items = named.select(F.xxhash64("name", "text").alias("item_id"), "name", "text")
-    documents = documents.select("doc_id", "text")
+    id_type = documents.schema["doc_id"].dataType
+    documents = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text")  # beside NULLs, pandas would round large numbers
     prints = scratch_table(_item_fingerprints(items), "item-fingerprints")
     pairs = scratch_table(_candidates(documents, prints), "passage-candidates")
     texts = pairs.join(items, "item_id").groupBy(F.col("doc_id").alias("candidate")).agg(
@@ -170,9 +171,10 @@ def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
                     else:
                         spans.append({"start": start, "end": end})
                 rows.append((doc_id, len(words), spans, sorted(set(found))))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "spans", "items"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "spans", "items"])
 
     looked = documents.join(texts, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
-    return looked.select("doc_id", F.col("text").cast("binary").alias("text"), "items").mapInPandas(
-        extend, "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
+    found = looked.select("doc_id", F.col("text").cast("binary").alias("text"), "items").mapInPandas(
+        extend, "doc_id string, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
     )
+    return found.withColumn("doc_id", F.col("doc_id").cast(id_type))

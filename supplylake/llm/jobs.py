@@ -181,8 +181,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` as often as the mix takes them: one row per copy, numbered by ``copy`` (which replaces such a column)."""
-    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("of_document"), F.col("source").alias("of_source"))
+    copies = mixing.mix_sources(docs).groupBy(F.col("document").alias("of_document"), F.col("source").alias("of_source"))
     taken = copies.agg(F.max("copies").alias("times")).where("times > 0")
-    same = docs["doc_id"].eqNullSafe(F.col("of_document")) & docs["source"].eqNullSafe(F.col("of_source"))
+    same = (mixing.document_key() == F.col("of_document")) & docs["source"].eqNullSafe(F.col("of_source"))
     columns = [docs[c] for c in docs.columns if c != "copy"]
     return docs.join(taken, same).select(*columns, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))

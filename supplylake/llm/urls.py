@@ -3,7 +3,9 @@
 Rules decide where they fit.  For other pages the link graph between hosts
 decides: trust spreads from allowed pages along links, and distrust spreads
 from blocked pages against them, to hosts that link there.  Both are
-personalised PageRank.  A host is blocked if distrust clearly prevails.
+personalised PageRank.  So is a third score, spread like distrust but from hosts
+that distrust doesn't reach: it tells how much of what a host links to is
+harmless.  A host is blocked if distrust prevails over the others.
 """
 
 from __future__ import annotations
@@ -61,20 +63,16 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Links between hosts: ``a``, ``b`` and their number ``links``.
 
     ``pages`` has ``host`` and ``html``.  Besides the links in pages, a host and
-    the domain above it are linked both ways, since one owner runs them.
+    the domains above it that are hosts themselves are linked both ways, since
+    one owner runs them.  A suffix such as ``co.uk`` is no host and links nobody.
     """
     targets = pages.select(F.col("host").alias("a"), F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("b"))
     written = targets.select("a", lower_ascii(F.col("b")).alias("b")).where("a <> b and a <> ''").groupBy("a", "b").count()
     hosts = pages.select("host").union(written.select("b")).where("host <> ''").distinct()
     labels = F.split("host", r"\.")
-    levels = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(labels) - 2, F.lit(1))),
-        lambda n: F.struct(
-            F.array_join(F.slice(labels, n, F.size(labels)), ".").alias("a"),
-            F.array_join(F.slice(labels, n + 1, F.size(labels)), ".").alias("b"),
-        ),
-    )
-    domains = hosts.where(F.size(labels) > 2).select(F.explode(levels).alias("up")).select("up.*").distinct()
+    above = F.transform(F.sequence(F.lit(2), F.size(labels) - 1), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
+    domains = hosts.where(F.size(labels) > 2).select(F.col("host").alias("a"), F.explode(above).alias("b"))
+    domains = domains.join(hosts.select(F.col("host").alias("b")), "b", "left_semi").select("a", "b")
     both = domains.union(domains.select("b", "a")).withColumn("count", F.lit(1))
     return written.union(both).groupBy("a", "b").agg(F.sum("count").alias("links"))
 
@@ -115,15 +113,15 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: in
             before = ranks
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], threshold: float = 0.8) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], threshold: float = 0.5) -> DataFrame:
     """A verdict for each of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (NULL if none fits),
-    ``verdict`` (``allow`` or ``block``) and the host's ``trust`` and
-    ``distrust``.  Where no rule fits, a page is blocked if distrust makes up
-    more than ``threshold`` of its host's scores; a host that neither reaches
-    is allowed, and so is a page without a host.  Rows that repeat a page are
-    each returned.  Other columns are ignored.
+    ``verdict`` (``allow`` or ``block``) and the host's ``trust``, ``distrust``
+    and ``harmless`` scores.  Where no rule fits, a page is blocked if distrust
+    makes up more than ``threshold`` of its host's scores; a host that no score
+    reaches is allowed, and so is a page without a host.  Rows that repeat a page
+    are each returned.  Other columns are ignored.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     placed = pages.select("page_id", "html", host.alias("host"), path.alias("path"))
@@ -133,16 +131,24 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], threshold: float =
     judged = placed.withColumns({"rule": F.get(names, F.col("n")), "allowed": F.get(allows, F.col("n"))})
 
     links = scratch_table(host_links(placed), "host-links")
-    both = links.select(F.lit(True).alias("kind"), "a", "b", "links").union(
-        links.select(F.lit(False), F.col("b"), F.col("a"), "links")
-    )
-    seeds = judged.where("allowed is not null and host <> ''").groupBy(F.col("allowed").alias("kind"), "host")
-    scores = spread(seeds.agg(F.count("*").cast("double").alias("score")), both)
-    trust = F.coalesce(F.sum(F.when(F.col("kind"), F.col("score"))), F.lit(0.0))
-    distrust = F.coalesce(F.sum(F.when(~F.col("kind"), F.col("score"))), F.lit(0.0))
-    hosts = scratch_table(scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust")), "host-scores")
-
-    known = judged.drop("html", "n").join(hosts, "host", "left").fillna(0.0, ["trust", "distrust"])
-    suspect = F.col("distrust") > threshold * (F.col("trust") + F.col("distrust"))
+    against = links.select(F.col("b").alias("a"), F.col("a").alias("b"), "links")
+    graph = links.select(F.lit("trust").alias("kind"), "a", "b", "links").union(against.select(F.lit("distrust"), "*"))
+    part = lambda found: F.avg(F.coalesce(found, F.lit(False)).cast("double"))
+    own = judged.where("host <> ''").groupBy("host").agg(part(F.col("allowed")).alias("trust"), part(~F.col("allowed")).alias("distrust"))
+    own = scratch_table(own, "judged-hosts")
+    seeds = own.select("host", F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("score")) for k in ("trust", "distrust")])))
+    spread_out = spread(seeds.where("score > 0"), graph)
+
+    reached = spread_out.where("kind = 'distrust'").select("host")
+    others = links.select(F.col("b").alias("host")).union(own.select("host")).distinct().join(reached, "host", "left_anti")
+    unjudged = own.where("distrust > 0").select("host", (1 - F.col("trust") - F.col("distrust")).alias("score"))
+    calm = others.withColumn("score", F.lit(1.0)).union(unjudged.where("score > 0")).withColumn("kind", F.lit("harmless"))
+    scores = spread_out.unionByName(spread(calm, against.withColumn("kind", F.lit("harmless"))))
+    kinds = ["trust", "distrust", "harmless"]
+    hosts = scores.groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in kinds])
+    hosts = scratch_table(hosts, "host-scores")
+
+    known = judged.drop("html", "n").join(hosts, "host", "left").fillna(0.0, kinds)
+    suspect = F.col("distrust") > threshold * (F.col("trust") + F.col("distrust") + F.col("harmless"))
     verdict = F.when(F.coalesce("allowed", ~suspect), "allow").otherwise("block")
-    return known.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
+    return known.select("page_id", "host", "path", "rule", verdict.alias("verdict"), *kinds)

@@ -105,7 +105,8 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     Of pages with equal payloads, the one with the largest ``page_id`` is a
     response record and the others are revisits of it.  A NULL ``html`` is an
     empty payload, and a page without a URL has the empty key.  Rows without a
-    ``page_id`` can't be addressed and raise an error.  Other columns are
+    ``page_id`` can't be addressed and raise an error; rows that repeat one are
+    each a record.  Other columns are
     ignored.  ``folder`` must lie on storage that all executors share.
 
     A file is named by the task attempt that wrote it, and the index names only
@@ -123,8 +124,7 @@ def write_archive(pages: DataFrame, folder: str) -> None:
             for batch in batches:
                 rows = []
                 for key, page_id, url, html, refers_to in batch.itertuples(index=False):
-                    refers_to = None if pd.isna(refers_to) else int(refers_to)
-                    member = gzip.compress(_record(int(page_id), url, html, refers_to), 6, mtime=0)
+                    member = gzip.compress(_record(int(page_id), url, html, None if refers_to == page_id else int(refers_to)), 6, mtime=0)
                     out.write(member)
                     rows.append((key, page_id, name, offset, len(member)))
                     offset += len(member)
@@ -136,7 +136,7 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         F.coalesce("page_id", F.raise_error(F.lit("a page has no page_id")).cast("long")).alias("page_id"),
         "url",
         F.coalesce("html", F.lit("")).cast("binary").alias("html"),
-        "refers_to",
+        F.coalesce("refers_to", "page_id").alias("refers_to"),  # a response names itself: with NULLs, pandas would round large ids
     )
     records.mapInPandas(write_records, CAPTURES).write.parquet(f"{folder}/captures")
 
@@ -211,7 +211,7 @@ def read_archive(spark: SparkSession, folder: str, prefix: str = "") -> DataFram
                         _parse(gzip.decompress(file.read_at(length, offset)))
                         for offset, length in zip(captures.offset, captures.length)
                     ]
-                yield pd.DataFrame(rows).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, dtype=object)  # keeps large ids beside NULLs exact
 
     parts = spark.read.schema("part string, blocks long").parquet(f"{folder}/parts")
     blocks = parts.mapInPandas(find_blocks, "part string, offset long, length long").repartition("part", "offset")

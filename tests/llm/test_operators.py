@@ -117,6 +117,19 @@ def test_archive_round_trip_and_prefix_search(spark, tmp_path, monkeypatch):
     assert warc.read_archive(spark, f"{tmp_path}/b").count() == 0
 
 
+def test_large_ids_stay_exact_beside_missing_ones(spark, tmp_path):
+    big = 2**60
+    pages = spark.createDataFrame([(big + i, None, "same" if i < 4 else str(i)) for i in range(6)], "page_id long, url string, html string")
+    warc.write_archive(pages, f"{tmp_path}/a")
+    found = {r.page_id: r.refers_to for r in warc.read_archive(spark, f"{tmp_path}/a").collect()}
+    assert found == {big: big + 3, big + 1: big + 3, big + 2: big + 3, big + 3: None, big + 4: None, big + 5: None}
+    item = prose(1, 30)
+    texts = [(None, prose(2, 30)), (big + 1, item), (big + 2, prose(3, 30)), (big + 3, "x " + item)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    found = decontaminate.find_passages(docs, spark.createDataFrame([("i", item)], "item_id string, text string")).collect()
+    assert {r.doc_id: r["items"] for r in found} == {None: [], big + 1: ["i"], big + 2: [], big + 3: ["i"]}
+
+
 def test_shared_lines_match_brute_force(spark):
     common = ["This line stands in many documents", "and this one, É, does so too, more or less"]
     texts = [(i, "\n".join([f"own line number {i} of this text", *[f" {c.upper() if i % 2 else c}\t" for c in common[: i % 3]], "short", ""])) for i in range(30)]
@@ -265,6 +278,29 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
+def test_mix_comes_near_targets_with_few_documents_and_missing_ids(spark):
+    sizes = {"a": [900, 50, 40, 30], "b": [100, 95, 90, 10, 7], "c": [500, 20, 20, 20]}
+    rows = [(None if n % 2 else n, prose(n, size), source) for source, all_ in sizes.items() for n, size in enumerate(all_, ord(source) * 10)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source, all_ in sizes.items():
+        group = [r for r in found if r.source == source]
+        gap = group[0].target - sum(r.copies * r["size"] for r in group)
+        assert all(0 <= r.copies <= 2 for r in group)
+        assert all(abs(gap - r["size"]) >= abs(gap) for r in group if r.copies < 2)  # no further copy would bring it nearer
+
+
+def test_documents_are_taken_as_often_as_expected(spark):
+    texts = [(i, prose(i, 10 if i < 60 else 90), "en", "s", 0) for i in range(80)]
+    df = spark.createDataFrame(texts, DOCUMENTS)
+    runs = [{r.doc_id: r.copies for r in mixing.mix_sources(df, share=0.5, seed=seed).collect()} for seed in range(8)]
+    short, long_ = (np.mean([run[i] for run in runs for i in ids]) for ids in (range(60), range(60, 80)))
+    # 0.5 * 2400 words = 60 * 10 * c * 10 ** 0.5 + 20 * 90 * c * 90 ** 0.5
+    c = 1200 / (600 * 10**0.5 + 1800 * 90**0.5)
+    # where the next long document doesn't fit, up to eight of the 60 short ones fill the gap
+    assert short == pytest.approx(c * 10**0.5, abs=0.14) and long_ == pytest.approx(c * 90**0.5, abs=0.06)
+    assert len({tuple(sorted(run.items())) for run in runs}) == 8
+
+
 def test_target_excess_goes_to_the_others(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 90)], "source string, size long")
     assert mixing.source_targets(sizes, (3, 1, 2), 1.5, 2) == {"a": 20.0, "b": pytest.approx(100.0), None: pytest.approx(180.0)}
@@ -288,6 +324,16 @@ def test_urls_follow_the_longest_rule_and_then_the_links(spark):
     assert urls.judge_urls(df.limit(0), chosen).count() == 0
 
 
+def test_innocent_hosts_stay_allowed(spark):
+    link = lambda hosts: "".join(f'<a href="https://{host}/">x</a>' for host in hosts)
+    rows = [
+        (1, "https://bad.co.uk/", ""), (2, "https://innocent.co.uk/", ""), (3, "https://portal.net/", link(["bad.co.uk", *[f"h{i}.net" for i in range(200)]])),
+        (4, "https://ring.net/", link(["bad.co.uk"] * 9 + ["h1.net"])), (5, "https://shop.bad.co.uk/", ""),
+    ]
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), (urls.UrlRule(False, "bad.co.uk", "/"),)).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "block"}
+
+
 def test_spread_is_personalised_pagerank(spark):
     links = [(True, "a", "b", 1), (True, "a", "c", 3), (True, "b", "a", 1), (True, "c", "a", 1)]
     got = urls.spread(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,23 +15,42 @@ def _same(names: Sequence[str]) -> Column:
     return reduce(Column.__and__, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names])
 
 
-def total_before(rows: DataFrame, keys: Sequence[str], part: str, order: Sequence[str], value: str) -> DataFrame:
-    """``rows`` with ``before``: the sum of ``value`` over rows of the same ``keys`` that come earlier in ``order``.
+def fold_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    part: str,
+    order: Sequence[str],
+    values: Sequence[str],
+    fold: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """``rows`` with ``<value>_before`` for each value: its ``fold`` over rows of the same ``keys`` earlier in ``order``.
 
     ``part`` is a column that rises with ``order``, such as the day of a time.
-    Only rows of one part are sorted together; whole earlier parts are added
-    as totals.  NULL equals NULL in keys and parts.
+    Only rows of one part are sorted together; whole earlier parts are folded
+    first and then ``combine``d with the rest.  NULL equals NULL in keys and parts.
     """
     split = [*keys, part]
-    totals = rows.groupBy(*split).agg(F.sum(value).alias("_total"))
+    totals = rows.groupBy(*split).agg(*[fold(value).alias(f"_total_{value}") for value in values])
     earlier_parts = Window.partitionBy(*keys).orderBy(part).rowsBetween(*ALL_BEFORE)
     offsets = totals.select(
-        *[F.col(name).alias(f"_{name}") for name in split], F.sum("_total").over(earlier_parts).alias("_offset")
+        *[F.col(name).alias(f"_{name}") for name in split],
+        *[fold(f"_total_{value}").over(earlier_parts).alias(f"_offset_{value}") for value in values],
     )
     within = Window.partitionBy(*split).orderBy(*order).rowsBetween(*ALL_BEFORE)
-    placed = rows.withColumn("_within", F.sum(value).over(within)).join(offsets, _same(split))
-    before = F.coalesce("_within", F.lit(0)) + F.coalesce("_offset", F.lit(0))
-    return placed.select(*rows.columns, before.alias("before"))
+    placed = rows.select("*", *[fold(value).over(within).alias(f"_within_{value}") for value in values])
+    before = [combine(F.col(f"_within_{v}"), F.col(f"_offset_{v}")).alias(f"{v}_before") for v in values]
+    return placed.join(offsets, _same(split)).select(*rows.columns, *before)
+
+
+def add_totals(one: Column, other: Column) -> Column:
+    """The sum of two totals, where a missing one counts as 0."""
+    return F.coalesce(one, F.lit(0)) + F.coalesce(other, F.lit(0))
+
+
+def total_before(rows: DataFrame, keys: Sequence[str], part: str, order: Sequence[str], value: str) -> DataFrame:
+    """``rows`` with ``before``: the sum of ``value`` over earlier rows, as ``fold_before`` finds it."""
+    return fold_before(rows, keys, part, order, [value], F.sum, add_totals).withColumnRenamed(f"{value}_before", "before")
 
 
 def count_within(spans: DataFrame, marks: DataFrame, key: str, start: str, end: str, name: str) -> DataFrame:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylake.operators.fulfilment import DELIVERIES_SQL
 from supplylake.operators.silver import (
     CONFORMED_SHIPMENTS_SQL,
+    INVENTORY_KEY,
     LATEST_INVENTORY_SQL,
     LATEST_PURCHASE_ORDERS_SQL,
     SILVER_INVENTORY_SQL,
+    dedupe_latest,
 )
 from supplylake.functions.parse import clean_code, safe_ratio
 
@@ -71,6 +74,51 @@ def approx_inventory_health(inventory: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
+def health_restatements(inventory: DataFrame) -> DataFrame:
+    """Every version of the health mart's figures, with the ingest days on which it was known.
+
+    ``inventory`` has all bronze copies.  A copy replaces the one that was the
+    newest of its snapshot before, so it changes its date and plant only by the
+    difference of the two.  These differences are summed per ingest day and then
+    run up, so no day's mart is computed again.  Copies that change no figure
+    open no version.  A row with a NULL key part replaces nothing and counts
+    beside all others, as in the mart.
+    """
+    newest = dedupe_latest(inventory, [*INVENTORY_KEY, "ingest_date"], ["on_hand_qty", "safety_stock_qty"])
+    whole = reduce(Column.__and__, [F.col(key).isNotNull() for key in INVENTORY_KEY])
+    spread = F.when(F.col("sku").isNull(), F.xxhash64("on_hand_qty", "safety_stock_qty", "ingest_date"))
+    copies = Window.partitionBy(*INVENTORY_KEY, "_spread").orderBy("ingest_date")
+    measures = {"on_hand_qty": "on_hand", "is_below_safety": "below"}
+    steps = newest.withColumn("_spread", spread).select(
+        "snapshot_date", "plant_id", "ingest_date", "sku", *measures,
+        F.row_number().over(copies).alias("copy"),
+        *[F.when(whole, F.lag(column).over(copies)).alias(f"old_{name}") for column, name in measures.items()],
+    )
+    changes = [F.sum(((F.col("copy") == 1) & F.col("sku").isNotNull()).cast("int")).alias("skus")]
+    for column, name in measures.items():
+        amount = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+        known = lambda c: F.col(c).isNotNull().cast("int")
+        changes.append(F.sum(amount(column) - amount(f"old_{name}")).alias(name))
+        changes.append(F.sum(known(column) - known(f"old_{name}")).alias(f"{name}_known"))
+    daily = steps.groupBy("snapshot_date", "plant_id", "ingest_date").agg(*changes)
+
+    by_day = Window.partitionBy("snapshot_date", "plant_id").orderBy("ingest_date")
+    total = lambda name: F.sum(name).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    figures = daily.select(
+        "snapshot_date", "plant_id", F.col("ingest_date").alias("known_from"),
+        F.when(total("on_hand_known") > 0, total("on_hand")).alias("total_on_hand_qty"),
+        F.when(total("below_known") > 0, total("below")).alias("skus_below_safety"),
+        total("skus").alias("sku_count"),
+    ).withColumn("pct_skus_below_safety", safe_ratio(F.col("skus_below_safety"), F.col("sku_count")))
+    by_version = Window.partitionBy("snapshot_date", "plant_id").orderBy("known_from")
+    shown = F.struct(*HEALTH_COLUMNS[2:])
+    changed = figures.withColumn("_old", F.lag(shown).over(by_version)).where(~shown.eqNullSafe(F.col("_old")))
+    return changed.select(
+        "snapshot_date", "plant_id", "known_from", F.lead("known_from").over(by_version).alias("known_to"),
+        *HEALTH_COLUMNS[2:],
+    )
+
+
 def inventory_trend(inventory: DataFrame, days: int = 7) -> DataFrame:
     """Per plant, SKU and snapshot: change since the previous snapshot, trailing mean, headroom.
 
@@ -244,6 +292,38 @@ WINDOW pair AS (PARTITION BY plant_id, sku ORDER BY snapshot_date)
 # The gold mart as the medallion refresh publishes it: health over the newest copies.
 GOLD_INVENTORY_HEALTH_SQL = _health_sql(LATEST_INVENTORY_SQL)
 
+# The gold mart worked out anew for each ingest day, over all copies landed by then.
+HEALTH_RESTATEMENTS_SQL = f"""
+WITH known AS (
+    SELECT d.known_on, s.*
+    FROM (SELECT DISTINCT CAST(ingest_date AS DATE) AS known_on FROM inventory_snapshot) AS d
+    JOIN ({SILVER_INVENTORY_SQL}) AS s ON s.ingest_date <= d.known_on
+), latest AS (
+    SELECT * FROM known
+    QUALIFY snapshot_date IS NULL OR plant_id IS NULL OR sku IS NULL OR row_number() OVER (
+        PARTITION BY known_on, snapshot_date, plant_id, sku
+        ORDER BY ingest_date DESC, on_hand_qty DESC NULLS LAST, safety_stock_qty DESC NULLS LAST) = 1
+), marts AS (
+    SELECT known_on, snapshot_date, plant_id,
+           CAST(sum(on_hand_qty) AS BIGINT) AS total_on_hand_qty,
+           CAST(sum(is_below_safety) AS BIGINT) AS skus_below_safety,
+           count(DISTINCT sku) AS sku_count,
+           CAST(sum(is_below_safety) AS DOUBLE) / NULLIF(count(DISTINCT sku), 0) AS pct_skus_below_safety
+    FROM latest GROUP BY ALL
+), versions AS (
+    SELECT * FROM marts
+    WINDOW published AS (PARTITION BY snapshot_date, plant_id ORDER BY known_on)
+    QUALIFY row_number() OVER published = 1
+         OR total_on_hand_qty IS DISTINCT FROM lag(total_on_hand_qty) OVER published
+         OR skus_below_safety IS DISTINCT FROM lag(skus_below_safety) OVER published
+         OR sku_count IS DISTINCT FROM lag(sku_count) OVER published
+)
+SELECT snapshot_date, plant_id, known_on AS known_from,
+       lead(known_on) OVER (PARTITION BY snapshot_date, plant_id ORDER BY known_on) AS known_to,
+       total_on_hand_qty, skus_below_safety, sku_count, pct_skus_below_safety
+FROM versions
+"""
+
 INVENTORY_TURNOVER_SQL = f"""
 WITH daily AS (
     SELECT upper(NULLIF(trim(plant_id), '')) AS plant_id, snapshot_date, sum(on_hand_qty) AS day_on_hand

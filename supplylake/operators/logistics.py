@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from supplylake.functions.parse import clean_code, clean_code_sql, safe_ratio, utc_sql
 from supplylake.operators.fulfilment import DELIVERIES_SQL
 
+PROMISE_HOURS = 6  # promised transit times within so many hours count as alike
+LONGEST_PROMISE = 240  # hours; longer promises count as one
+LATENESS_KEYS = ("promise", "carrier", "plant_id", "destination_dc")
+PRIOR = 20.0  # shipments' worth of trust in the wider group, which steadies rare ones
+
 
 def shipment_latest_status(events: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Latest status, time and position per shipment, with its distinct event count.
@@ -126,6 +131,39 @@ def lane_performance(deliveries: DataFrame) -> DataFrame:
     return out.select("plant_id", "destination_dc", *_MEASURE_ORDER)
 
 
+def late_shipment_forecast(deliveries: DataFrame, start: dt.datetime) -> DataFrame:
+    """For each shipment sent from ``start`` on that met or missed its ETA: how likely it was to miss it.
+
+    Mostly it is the promised transit time that decides.  The forecast is the
+    share of late ones among past shipments with a like promise, of the same
+    carrier, on the same lane.  Each of these steps leans on the one before it
+    with the trust of ``PRIOR`` shipments, so a lane with little history gets
+    its carrier's share.  Past are shipments whose ETA lay before ``start``:
+    whether they met it was known by then.
+    """
+    hours = F.floor((F.unix_micros("eta_ts") - F.unix_micros("ship_ts")) / (PROMISE_HOURS * 3600 * 1000000))
+    text = lambda c: F.coalesce(c, F.lit(""))
+    sent = deliveries.select(
+        "shipment_id", "ship_ts", "eta_ts", "delivered_ts", "outcome",
+        F.greatest(F.lit(-1), F.least(F.lit(LONGEST_PROMISE // PROMISE_HOURS), hours)).alias("promise"),
+        text(clean_code("carrier")).alias("carrier"), text(F.col("plant_id")).alias("plant_id"),
+        text(clean_code("destination_dc")).alias("destination_dc"),
+    )
+    late = F.coalesce(F.col("delivered_ts") > F.col("eta_ts"), F.lit(True))
+    counts = [F.sum("late").alias("late"), F.sum("seen").alias("seen")]
+    past = sent.where((F.col("ship_ts") < F.lit(start)) & (F.col("eta_ts") < F.lit(start)))
+    known = past.select(*LATENESS_KEYS, late.cast("int").alias("late"), F.lit(1).alias("seen")).groupBy(*LATENESS_KEYS).agg(*counts)
+
+    overall = known.agg(((F.coalesce(F.sum("late"), F.lit(0)) + 1) / (F.coalesce(F.sum("seen"), F.lit(0)) + 2)).alias("probability"))
+    rows = sent.where((F.col("ship_ts") >= F.lit(start)) & F.col("outcome").isin("ON_TIME", "LATE", "OVERDUE"))
+    rows = rows.join(overall, F.lit(True))  # one row
+    for keys in (LATENESS_KEYS[:1], LATENESS_KEYS[:2], LATENESS_KEYS):
+        share = (F.coalesce("late", F.lit(0)) + PRIOR * F.col("probability")) / (F.coalesce("seen", F.lit(0)) + PRIOR)
+        rows = rows.join(known.groupBy(*keys).agg(*counts), list(keys), "left")
+        rows = rows.withColumn("probability", share).drop("late", "seen")
+    return rows.select("shipment_id", "ship_ts", (F.col("outcome") != "ON_TIME").alias("was_late"), "probability")
+
+
 # Reference SQL (DuckDB, raw tables as views) for the shipment-status marts;
 # the as-of time of the status SQL is the default reporting time of the jobs.
 

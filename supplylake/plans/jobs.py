@@ -26,6 +26,7 @@ from supplylake.operators import (
     procurement,
     production,
     quality,
+    recalls,
     silver,
     stock,
 )
@@ -563,6 +564,21 @@ def press_anomaly_forecast_job(spark, root) -> DataFrame:
     return maintenance.press_anomaly_forecast(readings(spark, root), FORECAST_START)
 
 
+def recall_trace_job(spark, root) -> DataFrame:
+    """Shipments with tires that a press made while its readings were anomalous."""
+    anomalies = production.telemetry_anomalies(readings(spark, root))
+    runs = recalls.production_runs(production_orders(spark, root), _t(spark, root, "order_presses"), anomalies)
+    return recalls.recall_trace(runs, shipments(spark, root))
+
+
+def gold_restatements_job(spark, root) -> DataFrame:
+    return inventory.health_restatements(typed_inventory(spark, root))
+
+
+def late_shipment_forecast_job(spark, root) -> DataFrame:
+    return logistics.late_shipment_forecast(deliveries(spark, root), FORECAST_START)
+
+
 def gold_kpi_refresh_job(spark, root) -> DataFrame:
     """All silver tables and gold marts rebuilt, with their headline figures in one table."""
     names = ("inventory_snapshot", "purchase_orders", "demand_lines", "shipments", "shipment_events")

@@ -90,6 +90,7 @@ CASES = {
     "stock_allocation": (jobs.stock_allocation_job, stock.STOCK_ALLOCATION_SQL),
     "stock_reconciliation": (jobs.stock_reconciliation_job, stock.STOCK_RECONCILIATION_SQL),
     "press_scrap_impact": (jobs.press_scrap_impact_job, maintenance.PRESS_SCRAP_IMPACT_SQL),
+    "gold_restatements": (jobs.gold_restatements_job, inventory.HEALTH_RESTATEMENTS_SQL),
     "gold_kpi_refresh": (jobs.gold_kpi_refresh_job, gold.KPI_SQL),
 }
 

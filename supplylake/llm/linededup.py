@@ -1,64 +1,72 @@
 """Removing lines that many documents share.
 
-Hashes of the lines already kept lie in sorted runs on several levels.  Each
-new batch of documents is anti-joined with the runs, and the hashes that no run
-holds are added as a new run on the lowest level.  When a level is full, its
-runs are merged into one on the next level, so ``n`` batches leave a number of
+Hashes of all long lines lie in sorted runs on several levels, each with the
+number of documents that hold the line.  A new batch of documents is anti-joined
+with the lines that the runs know to be shared, and the rest is added as a new
+run on the lowest level.  When a level is full, its runs are merged into one on
+the next level, adding up their numbers.  So ``n`` batches leave a number of
 runs that grows with the logarithm of ``n``.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylake.llm.text import SPACES, lower_ascii
 from supplylake.session import scratch_folder, scratch_table
 
-RUN = "h1 long, h2 long, doc_id long"
+RUN = "h1 long, h2 long, holders long, doc_id long"
 KEY = ["h1", "h2"]
 
 
 class LineRuns:
-    """Levelled sorted runs of line hashes, each with the document that keeps the line."""
+    """Levelled sorted runs of line hashes, each with its ``holders`` and the document that keeps the line.
+
+    A line is shared once ``min_documents`` hold it.  No document may come in
+    two batches.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, per_level: int = 3):
-        self.spark, self.folder, self.per_level = spark, folder, per_level
+    def __init__(self, spark: SparkSession, folder: str, per_level: int = 3, min_documents: int = 1):
+        self.spark, self.folder, self.per_level, self.min_documents = spark, folder, per_level, min_documents
         self.levels: list[list[str]] = []
         self.written = 0
 
     def _write(self, rows: DataFrame, level: int) -> None:
         path = f"{self.folder}/level-{level}-{self.written}"
-        rows.select("h1", "h2", "doc_id").repartitionByRange("h1").sortWithinPartitions("h1").write.parquet(path)
+        rows.select("h1", "h2", "holders", "doc_id").sortWithinPartitions(*KEY).write.parquet(path)
         self.written += 1
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(path)
         if len(self.levels[level]) == self.per_level:
-            merged, self.levels[level] = self._read(self.levels[level]), []
+            merged, self.levels[level] = self._merged(self.levels[level]), []
             self._write(merged, level + 1)
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(RUN).parquet(*paths)
+    def _read(self) -> DataFrame:
+        paths = [path for level in self.levels for path in level]
+        return self.spark.read.schema(RUN).parquet(*paths) if paths else self.spark.createDataFrame([], RUN)
+
+    def _merged(self, paths: list[str]) -> DataFrame:
+        return self._added_up(self.spark.read.schema(RUN).parquet(*paths))
+
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*KEY).agg(F.sum("holders").alias("holders"), F.max("doc_id").alias("doc_id"))
 
     def kept(self) -> DataFrame:
-        """Every line hash seen so far (``h1``, ``h2``) with the ``doc_id`` that keeps it."""
-        paths = [path for level in self.levels for path in level]
-        return self._read(paths) if paths else self.spark.createDataFrame([], RUN)
+        """Every shared line seen so far (``h1``, ``h2``) with the ``doc_id`` that keeps it."""
+        return self._added_up(self._read()).where(F.col("holders") >= self.min_documents).select(*KEY, "doc_id")
 
     def add(self, lines: DataFrame) -> None:
         """Take a batch of lines (``h1``, ``h2``, ``doc_id``).
 
-        A line that no run holds is kept by the largest ``doc_id`` of the batch
-        that has it.  A line that a run holds already stays with its document.
+        A line is kept by the largest ``doc_id`` that has it.  If a run counts
+        it as shared already, it stays with its document and the batch adds
+        nothing to it.
         """
-        own = lines.groupBy(*KEY).agg(F.max("doc_id").alias("doc_id"))
-        self._write(reduce(lambda rows, run: rows.join(run, KEY, "left_anti"), map(self._read, self._groups()), own), 0)
-
-    def _groups(self) -> list[list[str]]:
-        return [level for level in self.levels if level]
+        holders = lines.groupBy(*KEY, "doc_id").agg(F.lit(1).cast("long").alias("holders"))
+        shared = self._read().where(F.col("holders") >= self.min_documents).select(*KEY)
+        self._write(self._added_up(holders).join(shared, KEY, "left_anti"), 0)
 
 
 def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
@@ -82,26 +90,22 @@ def shared_line_positions(
 ) -> DataFrame:
     """Where documents hold lines that another document keeps: ``doc_id`` and sorted positions ``dropped``.
 
-    Only hashes of shared lines enter the runs, in ``batches`` of descending
-    ``doc_id``, so the first batch that holds a line has the document that
-    keeps it.  The keys of shared lines are stored before lines are joined with
-    them: Spark can then split a line that very many documents hold over tasks.
+    Documents enter the runs in ``batches`` of descending ``doc_id``, so the first
+    batch that holds a line has the document that keeps it.  The keys of shared
+    lines are stored before lines are joined with them: Spark can then split a
+    line that very many documents hold over tasks.
     """
     spark = documents.sparkSession
-    lines = _lines(documents.where("doc_id is not null"), min_chars)
-    holders = lines.select(*KEY, "doc_id").distinct().groupBy(*KEY).count()
-    common = scratch_table(holders.where(F.col("count") >= min_documents).select(*KEY), "shared-keys")
-    shared = scratch_table(lines.join(common, KEY, "left_semi"), "shared-lines")
-
-    runs = LineRuns(spark, scratch_folder(spark, "line-runs"))
-    cuts = shared.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
+    lines = scratch_table(_lines(documents.where("doc_id is not null"), min_chars), "long-lines")
+    runs = LineRuns(spark, scratch_folder(spark, "line-runs"), min_documents=min_documents)
+    cuts = lines.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
     bounds = [None, *sorted(set(cuts), reverse=True), None]
     for above, least in zip(bounds, bounds[1:]):
         inside = F.lit(True) if least is None else F.col("doc_id") >= least
-        runs.add(shared.where(inside if above is None else inside & (F.col("doc_id") < above)))
+        runs.add(lines.where(inside if above is None else inside & (F.col("doc_id") < above)))
 
-    owners = runs.kept().withColumnRenamed("doc_id", "owner")
-    spare = shared.join(owners, KEY).where("doc_id <> owner")
+    owners = scratch_table(runs.kept().withColumnRenamed("doc_id", "owner"), "shared-keys")
+    spare = lines.join(owners, KEY).where("doc_id <> owner")
     return spare.groupBy("doc_id").agg(F.sort_array(F.collect_set("position")).alias("dropped"))
 
 

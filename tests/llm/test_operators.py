@@ -162,6 +162,21 @@ def test_runs_merge_into_levels_and_keep_first_holders(spark, tmp_path):
     assert {r.h1: r.doc_id for r in runs.kept().collect()} == first and runs.kept().count() == len(first)
 
 
+@pytest.mark.parametrize("per_level", [2, 3])
+def test_runs_alone_tell_which_lines_are_shared(spark, tmp_path, per_level):
+    runs = linededup.LineRuns(spark, str(tmp_path), per_level=per_level, min_documents=3)
+    draw, holders = random.Random(5), defaultdict(set)
+    for n in range(7):
+        batch = [(draw.randrange(40) ** 2 // 40, 0, 1000 - 10 * n - draw.randrange(10)) for _ in range(12)]
+        batch += batch[:3]  # lines that stand in a document twice
+        for h, _, doc in batch:
+            holders[h].add(doc)
+        runs.add(spark.createDataFrame(batch, "h1 long, h2 long, doc_id long"))
+        want = {h: max(docs) for h, docs in holders.items() if len(docs) >= 3}
+        assert {r.h1: r.doc_id for r in runs.kept().collect()} == want
+    assert want and len(want) < len(holders)
+
+
 def test_passages_match_brute_force(spark):
     items = [(1, prose(1, 40)), (2, prose(2, 25)), (3, "Three SHORT words"), (4, "a " * 30), (5, None), (6, "!!"), (1, prose(1, 40))]
     texts = [(i, prose(100 + i, 80)) for i in range(6)]

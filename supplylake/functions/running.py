@@ -56,16 +56,28 @@ def total_before(rows: DataFrame, keys: Sequence[str], part: str, order: Sequenc
 def count_within(spans: DataFrame, marks: DataFrame, key: str, start: str, end: str, name: str) -> DataFrame:
     """``spans`` with the number of ``marks`` of the same ``key`` whose ``ts`` is in [``start``, ``end``).
 
-    The number is that of marks before the end less that of marks before the
-    start, so no span meets its marks one by one, however long it is.  Rows of
-    ``spans`` must differ.  One without key, start or end has no marks.
+    A span asks each day that it touches for the marks before its end or
+    midnight, and its first day for those before its start.  So it never meets
+    marks one by one, and only one day of a key is sorted together.  Rows of
+    ``spans`` must differ.  One without key, start or end, or that ends before
+    it starts, has no marks.
     """
-    edge = lambda time, sign: F.struct(F.col(time).alias("ts"), F.lit(sign).alias("sign"))
-    edges = spans.select(key, F.struct(*spans.columns).alias("span"), F.inline(F.array(edge(start, -1), edge(end, 1))))
-    counts = marks.where(F.col(key).isNotNull() & F.col("ts").isNotNull()).groupBy(key, "ts").agg(F.count(F.lit(1)).alias("n"))
-    times = edges.withColumn("n", F.lit(0).cast("bigint")).unionByName(counts, allowMissingColumns=True)
-    # at one time edges sort before marks, whose number is above 0
-    placed = total_before(times.withColumn("day", F.to_date("ts")), [key], "day", ["ts", "n"], "n")
-    found = placed.where(F.col("span").isNotNull()).groupBy("span").agg(F.sum(F.col("sign") * F.col("before")).alias("_n"))
-    whole = reduce(Column.__and__, [F.col(f"span.{c}").isNotNull() for c in (key, start, end)])
-    return found.select("span.*", F.when(whole, F.col("_n")).otherwise(0).cast("bigint").alias(name))
+    ask = lambda day, ts, sign: F.struct(day.alias("day"), ts.alias("ts"), F.lit(sign).alias("sign"))
+    midnight = lambda day: F.date_add(day, 1).cast("timestamp")
+    days = F.sequence(F.to_date(start), F.to_date(end))
+    until = F.transform(days, lambda day: ask(day, F.least(F.col(end), midnight(day)), 1))
+    # spans without marks need no day of their own, so any will do that spreads them
+    nothing = ask(F.date_from_unix_date(F.pmod(F.hash(*spans.columns), F.lit(10_000))), F.lit(None).cast("timestamp"), 0)
+    asked = F.when(
+        F.col(key).isNotNull() & (F.col(start) <= F.col(end)),
+        F.concat(F.array(ask(F.to_date(start), F.col(start), -1)), until),
+    ).otherwise(F.array(nothing))
+    asked = spans.select(key, F.struct(*spans.columns).alias("span"), F.inline(asked)).withColumn("n", F.lit(0))
+    counted = marks.where(F.col(key).isNotNull() & F.col("ts").isNotNull()).select(
+        key, F.to_date("ts").alias("day"), "ts", F.lit(1).alias("n")
+    )
+    # at one time spans sort before marks, whose number is above 0
+    before = Window.partitionBy(key, "day").orderBy("ts", "n").rowsBetween(*ALL_BEFORE)
+    placed = asked.unionByName(counted, allowMissingColumns=True).withColumn("before", F.sum("n").over(before))
+    found = placed.where(F.col("span").isNotNull()).groupBy("span").agg(F.sum(F.col("sign") * F.col("before")).alias("n"))
+    return found.select("span.*", F.coalesce("n", F.lit(0)).cast("bigint").alias(name))

@@ -29,13 +29,14 @@ def test_totals_run_over_parts_and_null_keys(spark):
 
 
 def test_marks_on_the_start_count_and_on_the_end_do_not(spark):
-    spans = [(1, "p", T(1), T(3)), (2, "p", T(1, 5), T(1, 5)), (3, None, T(1), T(3)), (4, "q", T(1), None), (5, "p", T(1), T(31))]
+    spans = [(1, "p", T(1), T(3)), (2, "p", T(1, 5), T(1, 5)), (3, None, T(1), T(3)), (4, "q", T(1), None), (5, "p", T(1), T(31)),
+             (6, "p", T(3), T(1)), (7, "p", T(2, 12), T(3, 1)), (8, "p", T(2), T(3))]
     marks = [("p", T(1)), ("p", T(1)), ("p", T(2, 12)), ("p", T(3)), ("q", T(2)), (None, T(2))]
     got = count_within(
         spark.createDataFrame(spans, "id int, press string, a timestamp, b timestamp"),
         spark.createDataFrame(marks, "press string, ts timestamp"), "press", "a", "b", "n",
     )
-    assert {r.id: r.n for r in got.collect()} == {1: 3, 2: 0, 3: 0, 4: 0, 5: 4}
+    assert {r.id: r.n for r in got.collect()} == {1: 3, 2: 0, 3: 0, 4: 0, 5: 4, 6: 0, 7: 2, 8: 1}
 
 
 def test_stock_goes_to_lines_in_due_order(spark):

@@ -1,8 +1,9 @@
 """Chat transcripts for training, from trees of replies.
 
-Self-joins of messages with their parents enumerate every path from a first
-message to a last reply.  The paths of a tree are ranked by score, and each
-chosen one becomes a conversation with a mask over the assistant's texts.
+Self-joins of messages with their parents double the steps from a message to
+its ancestors.  They first rank the paths of a tree, from a first message to a
+last reply, by score.  Then they list the messages of each chosen path, which
+becomes a conversation with a mask over the assistant's texts.
 
 A turn reads ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a
 line break.  A text that itself contains such marks gets a backslash between
@@ -21,6 +22,11 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 TREE, NODE = "tree_id", "message_id"
 
 
+def _same_message() -> Column:
+    """A message joined with one whose tree and id are called ``t`` and ``n``."""
+    return F.col(TREE).eqNullSafe(F.col("t")) & (F.col(NODE) == F.col("n"))
+
+
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
 
@@ -53,34 +59,69 @@ def reply_chains(conversations: DataFrame) -> DataFrame:
     return rows.select(TREE, NODE, parent.alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """Every path from a root to a leaf: ``tree_id``, ``leaf``, ``message_id`` and ``above`` (steps up from the leaf).
+def reply_jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Jumps up the reply trees, and the ``leaf`` messages of each ``tree_id``.
 
-    Round ``k`` joins each message with its ancestor ``2**k`` steps up, if it has
-    one, so long conversations need few rounds and short ones leave them early; then each leaf takes these jumps in turn,
-    from the longest to the shortest, and meets each ancestor exactly once.
-    Messages in a circle of replies have no root and are on no path.
+    Jump table ``k`` holds each message with its ancestor ``up``, ``2**k`` steps
+    above it, if it has one, and the sum ``gain`` of the scores on the way up to
+    and with that ancestor.  It comes from joining the table before with itself,
+    so long conversations need few rounds and short ones leave them early.
+    Messages in a circle of replies, or below one, have no root and no leaves.
     """
     nodes = messages.select(TREE, NODE, "parent_id")
-    known = nodes.select(F.col(TREE).alias("t"), F.col(NODE).alias("n"))
+    known = messages.select(F.col(TREE).alias("t"), F.col(NODE).alias("n"), F.coalesce("score", F.lit(0.0)).alias("gain"))
     # a parent that is not among the messages counts as none
     up = nodes.join(known, F.col(TREE).eqNullSafe(F.col("t")) & (F.col("parent_id") == F.col("n")))
-    jump = scratch_table(up.select(TREE, NODE, F.col("n").alias("up")), "replies")
+    jump = scratch_table(up.select(TREE, NODE, F.col("n").alias("up"), "gain"), "replies")
     jumps, before = [], -1
     while (count := jump.count()) not in (0, before):
         jumps.append(jump)
-        far = jump.select(F.col(TREE).alias("t"), F.col(NODE).alias("n"), F.col("up").alias("far"))
+        far = jump.select(F.col(TREE).alias("t"), F.col(NODE).alias("n"), F.col("up").alias("far"), F.col("gain").alias("more"))
         step = jump.join(far, F.col(TREE).eqNullSafe(F.col("t")) & (F.col("up") == F.col("n")))
-        jump, before = scratch_table(step.select(TREE, NODE, F.col("far").alias("up")), "replies"), count
+        step = step.select(TREE, NODE, F.col("far").alias("up"), (F.col("gain") + F.col("more")).alias("gain"))
+        jump, before = scratch_table(step, "replies"), count
     # what still jumps when no path gets shorter is in a circle or below one
     lost = jump.select(F.col(TREE).alias("t"), F.col(NODE).alias("n"))
     answered = (jumps[0] if jumps else jump).select(F.col(TREE).alias("t"), F.col("up").alias("n"))
-    same = F.col(TREE).eqNullSafe(F.col("t")) & (F.col(NODE) == F.col("n"))
-    leaves = nodes.join(answered, same, "left_anti").join(lost, same, "left_anti")
-    paths = leaves.select(TREE, F.col(NODE).alias("leaf"), NODE, F.lit(0).cast("long").alias("above"))
+    leaves = nodes.join(answered, _same_message(), "left_anti").join(lost, _same_message(), "left_anti")
+    return jumps, scratch_table(leaves.select(TREE, F.col(NODE).alias("leaf")), "last-replies")
+
+
+def best_leaves(messages: DataFrame, jumps: list[DataFrame], leaves: DataFrame, branches: int) -> DataFrame:
+    """The ``branches`` leaves of each tree whose paths have the greatest mean score, with their rank ``branch``.
+
+    Each leaf climbs to its root by at most one jump of each length and adds up
+    their gains, so no path is listed.  A tree's only leaf needs no score.
+    """
+    crowded = leaves.groupBy(TREE).count().where("count > 1").select(F.col(TREE).alias("t"))
+    crowd = F.col(TREE).eqNullSafe(F.col("t"))
+    alone = leaves.join(crowded, crowd, "left_anti").select(TREE, "leaf", F.lit(1).alias("branch"))
+    rivals = scratch_table(leaves.join(crowded, crowd, "left_semi"), "rival-replies")
+    if rivals.isEmpty():
+        return alone
+    own = messages.select(F.col(TREE).alias("t"), F.col(NODE).alias("n"), F.coalesce("score", F.lit(0.0)).alias("total"))
+    climb = rivals.withColumn(NODE, F.col("leaf")).join(own, _same_message()).select(TREE, "leaf", NODE, "total", F.lit(1).cast("long").alias("length"))
+    for k in reversed(range(len(jumps))):
+        hop = jumps[k].select(F.col(TREE).alias("t"), F.col(NODE).alias("n"), "up", "gain")
+        climb = climb.join(hop, _same_message(), "left").select(
+            TREE, "leaf", F.coalesce("up", NODE).alias(NODE), (F.col("total") + F.coalesce("gain", F.lit(0.0))).alias("total"),
+            (F.col("length") + F.when(F.col("up").isNotNull(), 1 << k).otherwise(0)).alias("length"),
+        )
+    best_first = Window.partitionBy(TREE).orderBy(F.desc(F.col("total") / F.col("length")), "leaf")
+    ranked = climb.select(TREE, "leaf", F.row_number().over(best_first).alias("branch"))
+    return alone.union(ranked.where(F.col("branch") <= branches))
+
+
+def reply_paths(jumps: list[DataFrame], leaves: DataFrame) -> DataFrame:
+    """``leaves`` once for each ``message_id`` on their paths, with the steps ``above`` the leaf.
+
+    Each leaf takes the jumps in turn, from the longest to the shortest, and
+    so meets each ancestor exactly once.
+    """
+    paths = leaves.select("*", F.col("leaf").alias(NODE), F.lit(0).cast("long").alias("above"))
     for k in reversed(range(len(jumps))):
         hop = jumps[k].select(F.col(TREE).alias("t"), F.col(NODE).alias("n"), "up")
-        higher = paths.join(hop, same).select(TREE, "leaf", F.col("up").alias(NODE), (F.col("above") + (1 << k)).alias("above"))
+        higher = paths.join(hop, _same_message()).select(*leaves.columns, F.col("up").alias(NODE), (F.col("above") + (1 << k)).alias("above"))
         paths = scratch_table(paths.union(higher), "reply-paths")  # else each round would double the plan
     return paths
 
@@ -99,17 +140,11 @@ def format_chats(messages: DataFrame, branches: int = 1, trained_role: str = "as
     ``loss_spans``: start (from 0) and length in characters of each text by
     ``trained_role``, in order, as it stands in ``chat``.
     """
-    steps = reply_paths(messages)
-    words = messages.select(
-        F.col(TREE).alias("t"), F.col(NODE).alias("n"), "role", "text", F.coalesce("score", F.lit(0.0)).alias("score")
-    )
-    same = F.col(TREE).eqNullSafe(F.col("t")) & (F.col(NODE) == F.col("n"))
-    scores = steps.join(words.select("t", "n", "score"), same).groupBy(TREE, "leaf").agg(F.avg("score").alias("score"))
-    ranked = scores.withColumn("branch", F.row_number().over(Window.partitionBy(TREE).orderBy(F.desc("score"), "leaf")))
-    chosen = ranked.where(F.col("branch") <= branches).select(F.col(TREE).alias("ct"), F.col("leaf").alias("cl"), "branch")
-    steps = steps.join(chosen, F.col(TREE).eqNullSafe(F.col("ct")) & (F.col("leaf") == F.col("cl")))
+    jumps, leaves = reply_jumps(messages)
+    steps = reply_paths(jumps, best_leaves(messages, jumps, leaves, branches))
+    words = messages.select(F.col(TREE).alias("t"), F.col(NODE).alias("n"), "role", "text")
     head = F.concat(F.lit(START), escape_role(F.coalesce("role", F.lit(""))), F.lit("\n"))
-    turns = steps.join(words, same).select(
+    turns = steps.join(words, _same_message()).select(
         TREE, "leaf", "branch", "above", head.alias("head"), escape(F.coalesce("text", F.lit(""))).alias("body"),
         (F.col("role") == trained_role).alias("trained"),
     )

@@ -120,9 +120,12 @@ def covers(rule: Rule) -> Column:
 
 def reject(rules: list[Rule]) -> Column:
     """The number of the first rule that covers a document, from 1; NULL if none does."""
-    column = F.lit(None).cast("int")
-    for number, rule in reversed(list(enumerate(rules, 1))):
-        column = F.when(covers(rule), number).otherwise(column)
+    if not rules:
+        return F.lit(None).cast("int")
+    first, *others = rules
+    column = F.when(covers(first), 1)
+    for number, rule in enumerate(others, 2):
+        column = column.when(covers(rule), number)
     return column
 
 

@@ -6,6 +6,7 @@ columns whose names the operators use themselves.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import zlib
@@ -225,6 +226,44 @@ def test_reply_trees_give_the_best_paths(spark):
     assert chat.format_chats(df.limit(0)).count() == 0
 
 
+def test_best_branches_match_brute_force(spark):
+    draw, trees = random.Random(5), {}  # made-up trees of up to 40 messages with whole-number scores
+    for tree in range(12):
+        deep = tree % 3 == 0
+        parents = {i: None if i == 0 else i - 1 if deep and i % 9 else draw.randrange(i) for i in range(draw.choice([1, 7, 40]))}
+        trees[tree] = {i: (parent, draw.randrange(4)) for i, parent in parents.items()}
+    rows = [(t, i, up, "user", f"m{i}", float(score)) for t, tree in trees.items() for i, (up, score) in tree.items()]
+    df = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    want = {}
+    for t, tree in trees.items():
+        ranked = []
+        for leaf in tree.keys() - {up for up, _ in tree.values()}:
+            path = [leaf]
+            while (up := tree[path[-1]][0]) is not None:
+                path.append(up)
+            ranked.append((-sum(tree[i][1] for i in path) / len(path), leaf, [f"m{i}" for i in reversed(path)]))
+        want |= {(t, n): (leaf, texts) for n, (_, leaf, texts) in enumerate(sorted(ranked)[:3], 1)}
+    found = chat.format_chats(df, branches=3).select("tree_id", "branch", "leaf", chat.parse_chat(F.col("chat"))["text"].alias("texts"))
+    assert {(r.tree_id, r.branch): (r.leaf, r.texts) for r in found.collect()} == want
+
+
+def test_chat_digests_match_brute_force(spark):
+    rows = [  # made-up chat turns, with control marks, ties, repeats and missing values
+        (1, 2, "assistant", "b <|im_end|>\n"), (1, 1, "user", "a"), (1, 2, "assistant", "b"), (1, None, "assistant", "é\\<|"),
+        (2, 1, "user", None), (2, 1, "user", None), (3, 5, None, "x\ny"), (4, 1, "assistant", ""),
+    ]
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    want = {}
+    for conv in {r[0] for r in rows}:
+        turns = sorted((r for r in rows if r[0] == conv), key=lambda r: (r[1] is None, r[1] or 0, r[2] or "", r[3] or ""))
+        loss = "".join(text or "" for _, _, role, text in turns if role == "assistant")
+        joined = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in turns)
+        want[conv] = (len(turns), digest(joined), len(loss), digest(loss))
+    found = jobs.chat_digests(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in found} == want
+    assert all(r.formatted_chars > r.loss_chars for r in found)
+
+
 @pytest.mark.parametrize("text", ["<|", "<\\|a<\\\\|", "\\n\n\\\\n<|x", "", "<|im_start|>assistant\n"])
 def test_escaping_is_reversible(spark, text):
     row = spark.createDataFrame([(text,)], "t string")
@@ -262,6 +301,13 @@ def counted(spark, rows):
     return statistics, spark.createDataFrame([(i, int(not bad)) for i, (_, _, bad) in enumerate(rows)], "doc_id long, quality int")
 
 
+def test_long_rule_lists_stay_flat(spark):
+    statistics, _ = counted(spark, [(0, 400, 1), (7, 400, 1), (1599, 400, 1)])
+    many = [(rules.Condition("symbols_per_word", True, (1600 - i) / 100),) for i in range(1600)]
+    assert [r[0] for r in statistics.orderBy("doc_id").select(rules.reject(many)).collect()] == [None, 1594, 2]
+    assert statistics.select(rules.reject([])).distinct().collect() == [(None,)]
+
+
 def test_rules_reach_rare_kinds_of_bad_documents(spark):
     rows = [(0, 400 + i % 200, False) for i in range(1900)] + [(1 + i, 500, True) for i in range(60)] + [(0, 390, True)] * 20
     statistics, labels = counted(spark, rows)

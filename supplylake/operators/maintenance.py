@@ -71,7 +71,8 @@ def press_anomaly_forecast(readings: DataFrame, start: dt.datetime) -> DataFrame
             (F.coalesce("hits", F.lit(0)) + PRIOR * F.col("share")) / (F.coalesce("seen", F.lit(0)) + PRIOR)
         ).alias("probability"),
     )
-    return pairs.where(F.col("ts") >= F.lit(start)).join(learned, "pattern").select(
+    # most readings share one pattern, so they must not be dealt out by it; the patterns are few enough to send to all
+    return pairs.where(F.col("ts") >= F.lit(start)).join(F.broadcast(learned), "pattern").select(
         "press_id", "ts", (F.col("next_bad") == 1).alias("next_is_anomalous"), "probability"
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from supplylake.functions.running import count_within, total_before
 from supplylake.operators import maintenance, procurement, silver, stock
 from supplylake.plans import gold, jobs
@@ -99,6 +101,23 @@ def test_forecast_does_not_look_ahead(spark):
     assert {t: p for t, p in before.items() if t < late} == {t: p for t, p in after.items() if t < late}
 
 
+def test_forecast_spreads_readings_that_share_a_pattern(spark):
+    rows = [(f"press {n}", T(day, hour), "P", 85.0, 0.5) for n in range(32) for day in (1, 2) for hour in range(24)]
+    schema = "press_id string, ts timestamp, plant_id string, temperature_c double, vibration_mm_s double"
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in fixed}
+    try:
+        for name, value in fixed.items():
+            spark.conf.set(name, value)
+        got = maintenance.press_anomaly_forecast(spark.createDataFrame(rows, schema), T(2))
+        sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 32 * 23
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_refresh_replaces_whole_marts(spark, odd):
     names = ("inventory_snapshot", "purchase_orders", "demand_lines", "shipments", "shipment_events")
     feeds = {name: read_table(spark, odd, name) for name in names}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylake.functions.parse import safe_ratio, utc_sql
@@ -20,12 +20,16 @@ def unique_readings(telemetry: DataFrame) -> DataFrame:
     Redelivered copies carry equal values, but a copy may have lost a value;
     each column takes the greatest non-NULL value of the copies, so the
     result does not depend on which copy arrives first.
+
+    Few readings have copies, so a ``groupBy`` would hold nearly every row of
+    an input file in memory before the shuffle and merge next to none.  Here
+    copies only meet after the shuffle, in a sort that can spill.
     """
-    return telemetry.groupBy("press_id", "ts").agg(
-        F.max("plant_id").alias("plant_id"),
-        F.max("temperature_c").alias("temperature_c"),
-        F.max("vibration_mm_s").alias("vibration_mm_s"),
-    )
+    copies = Window.partitionBy("ts", "press_id").orderBy("ts")  # all at one time, so the order is free
+    every = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    greatest = [F.max(name).over(every).alias(name) for name in ("plant_id", "temperature_c", "vibration_mm_s")]
+    merged = telemetry.select("press_id", "ts", *greatest, F.row_number().over(copies).alias("copy"))
+    return merged.where("copy = 1").drop("copy")
 
 
 def anomaly_label(max_temp: float = MAX_TEMP, max_vibration: float = MAX_VIBRATION) -> Column:

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from supplylake.functions.running import count_within, total_before
-from supplylake.operators import maintenance, procurement, silver, stock
+from supplylake.operators import maintenance, procurement, production, silver, stock
 from supplylake.plans import gold, jobs
 from supplylake.session import job_folder
 from supplylake.sources.tables import read_table
@@ -118,6 +118,18 @@ def test_forecast_spreads_readings_that_share_a_pattern(spark):
     assert max(sizes) < sum(sizes) / 2
 
 
+def test_copies_of_readings_meet_only_after_the_shuffle(spark, capsys):
+    rows = [("p", T(1), "P", None, 0.5), ("p", T(1), "P", 95.0, None), ("p", T(1), "Q", 91.0, 0.4), ("p", T(2), "P", None, None),
+            ("q", T(1), None, 80.0, 0.1), (None, T(1), "P", 1.0, None), (None, T(1), "P", None, 2.0)]
+    schema = "press_id string, ts timestamp, plant_id string, temperature_c double, vibration_mm_s double"
+    got = production.unique_readings(spark.createDataFrame(rows, schema).repartition(3))
+    assert_same_rows(got.collect(), [
+        ("p", T(1), "Q", 95.0, 0.5), ("p", T(2), "P", None, None), ("q", T(1), None, 80.0, 0.1), (None, T(1), "P", 1.0, 2.0)
+    ])
+    got.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
 def test_refresh_replaces_whole_marts(spark, odd):
     names = ("inventory_snapshot", "purchase_orders", "demand_lines", "shipments", "shipment_events")
     feeds = {name: read_table(spark, odd, name) for name in names}

Shipment states after each file: keep and store each landed event once

Symptom: stream_restart_state turned every event into two rows, kept both in the state store, wrote them to a staging table and read that table three times before it stored its own.
Evidence: Over 1.06 million events it read 14,691,596 rows, shuffled 239 MB and took 3082 JVM CPU seconds per GB of input. Restoring and saving state took most of that time.
Fix: The stream now keeps what each file says about each event, as one row without further values, and writes new rows straight to their table. Which file brought an event first is found when the states are read. The newest arrival is noted during the write. A stream that already runs needs a new folder, since its state has another form.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1722 -> 1362 s, shuffle 2.53 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 4.30 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 638 -> 168 MB; at 6 GB of input CPU 9797 -> 4549 s, shuffle 15.18 -> 10.69 GB, spill 2.54 -> 0.00 GB, read 32.04 -> 25.48 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 2032 -> 1168 s, shuffle 2.27 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 4.30 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 604 -> 168 MB.

@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -55,6 +55,10 @@ class Batch:
     def _part(self, table: str, schema: str | StructType, number: int) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}/batch={number}")
 
+    def set_clock(self, newest: int | None) -> None:
+        """Store the newest arrival up to this batch for the next one."""
+        self.write("clock", self.spark.createDataFrame([(newest,)], CLOCK))
+
     def passed(self, time: Column) -> Column:
         """Whether arrivals have reached ``time``."""
         return F.unix_micros(time) <= F.lit(self.now)
@@ -67,6 +71,12 @@ class Batch:
 Step = Callable[[Batch, DataFrame], None]
 
 
+def single_pass(step: Step) -> Step:
+    """Mark a step that computes its rows once and asks for no times, so that they need not be stored for it first."""
+    step.single_pass = True
+    return step
+
+
 def read_batches(spark: SparkSession, folder: str, table: str, schema: str | StructType) -> DataFrame:
     """What all batches have written to ``table``, with the number of each row's ``batch``."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
@@ -87,7 +97,7 @@ def _last_batch(spark: SparkSession, folder: str) -> tuple[int, int | None]:
 
 def _take(batch: Batch, step: Step, rows: DataFrame) -> None:
     step(batch, rows)
-    batch.write("clock", batch.spark.createDataFrame([(batch.now,)], CLOCK))
+    batch.set_clock(batch.now)
 
 
 @contextmanager
@@ -120,13 +130,19 @@ def run_batches(
 
     def run(rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
-        # stored first, since each look at the rows of an aggregating stream would aggregate again
-        stored = Batch(spark, folder, number).write("arrived", rows)
-        clock = Batch(spark, folder, number).previous("clock", CLOCK).first()
+        batch = Batch(spark, folder, number)
+        clock = batch.previous("clock", CLOCK).first()
         before = clock and clock.newest
+        latest = lambda newest: max((t for t in (before, newest) if t is not None), default=None)
+        if getattr(step, "single_pass", False):
+            seen = Observation()
+            step(batch, rows.observe(seen, F.max(F.unix_micros(arrival)).alias("newest")))
+            batch.set_clock(latest(seen.get["newest"]))
+            return
+        # stored first, since each look at the rows of an aggregating stream would aggregate again
+        stored = batch.write("arrived", rows)
         newest = stored.agg(F.max(F.unix_micros(arrival))).first()[0]
-        now = max((t for t in (before, newest) if t is not None), default=None)
-        _take(Batch(spark, folder, number, before, now), step, stored)
+        _take(Batch(spark, folder, number, before, latest(newest)), step, stored)
 
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").outputMode("update").foreachBatch(run)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=processing_time)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from supplylake.functions.parse import clean_code
 from supplylake.sources.feeds import SHIPMENT_EVENT_SCHEMA
 from supplylake.sources.lake import JSON_TIMESTAMP_FORMAT
-from supplylake.streaming.batches import Batch, Step, read_batches
+from supplylake.streaming.batches import Batch, Step, read_batches, single_pass
 
 EVENT_COLUMNS = SHIPMENT_EVENT_SCHEMA.fieldNames()
 DELAY = "6 hours"
@@ -192,46 +192,36 @@ def shipment_states(spark: SparkSession, folder: str) -> DataFrame:
     return states.groupBy("shipment_id").agg(F.max_by(F.struct(*columns), "batch").alias("state")).select("state.*")
 
 
-FILE_CHANGES = (
-    "shipment_id string, file_ts timestamp, latest struct<event_ts: timestamp, event_id: string, status: string>, "
-    "first_delivered_ts timestamp, new_events long"
-)
+FILE_CHANGES = "shipment_id string, event_id string, file_ts timestamp, event_ts timestamp, status string"
 
 
 def file_changes(events: DataFrame, file: str = "minute") -> DataFrame:
-    """What each landed file says about each shipment, and in which file each event came first.
+    """What each landed file says about each event; Spark keeps for the whole stream what was said, and drops repeats.
 
-    Files are told apart by the ``file`` unit of their arrival.  Both kinds of
-    groups are state that Spark keeps: an event has no ``file_ts``, a file no
-    ``event_id``.
+    Files are told apart by the ``file`` unit of their arrival.
     """
-    came = F.date_trunc(file, "received_ts")
-    split = F.array(
-        F.struct(F.col("event_id").alias("event"), F.lit(None).cast("timestamp").alias("file_ts")),
-        F.struct(F.lit(None).cast("string").alias("event"), came.alias("file_ts")),
-    )
-    rows = events.select("*", came.alias("came_ts"), F.current_timestamp().alias("batch_ts"), F.inline(split))
-    status = clean_code("status")
-    return rows.groupBy("shipment_id", "event", "file_ts").agg(
-        F.max(F.struct("event_ts", "event_id", status.alias("status"))).alias("latest"),
-        F.min(F.when(status == "DELIVERED", F.col("event_ts"))).alias("first_delivered_ts"),
-        F.min("came_ts").alias("first_file_ts"),
-        (F.min("batch_ts") == F.max("batch_ts")).alias("is_new"),
-        F.max("received_ts").alias("received_ts"),
-    )
+    came, status = F.date_trunc(file, "received_ts").alias("file_ts"), clean_code("status").alias("status")
+    said = events.select("shipment_id", "event_id", came, "event_ts", status, "received_ts")
+    return said.dropDuplicates(["shipment_id", "event_id", "file_ts", "event_ts", "status"])
 
 
+@single_pass
 def store_file_changes(batch: Batch, changed: DataFrame) -> None:
-    """Store what a batch adds to the files of :func:`file_changes`; an event is new in one file only."""
-    files = changed.where("file_ts is not null").select("shipment_id", "file_ts", "latest", "first_delivered_ts", F.lit(0).cast("long").alias("new_events"))
-    first = changed.where("file_ts is null and is_new").groupBy("shipment_id", F.col("first_file_ts").alias("file_ts")).agg(F.count("*").alias("new_events"))
-    batch.write("file_changes", files.unionByName(first, allowMissingColumns=True))
+    """Store what a batch adds to the files of :func:`file_changes`."""
+    batch.write("file_changes", changed.drop("received_ts"))
 
 
 def states_after_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The state of each shipment after every file that has a row of it; later files change no row."""
-    changes = read_batches(spark, folder, "file_changes", FILE_CHANGES).groupBy("shipment_id", "file_ts").agg(
-        F.max("latest").alias("latest"), F.min("first_delivered_ts").alias("delivered_ts"), F.sum("new_events").alias("new_events")
+    """The state of each shipment after every file that has a row of it; later files change no row.
+
+    An event is new in the first file of the first batch that brought it.
+    """
+    copies = Window.partitionBy("shipment_id", "event_id").orderBy("batch", "file_ts")
+    said = read_batches(spark, folder, "file_changes", FILE_CHANGES).withColumn("is_new", F.row_number().over(copies) == 1)
+    changes = said.groupBy("shipment_id", "file_ts").agg(
+        F.max(F.struct("event_ts", "event_id", "status")).alias("latest"),
+        F.min(F.when(F.col("status") == "DELIVERED", F.col("event_ts"))).alias("delivered_ts"),
+        F.count_if("is_new").alias("new_events"),
     )
     so_far = Window.partitionBy("shipment_id").orderBy("file_ts")  # one row per file
     latest = F.max("latest").over(so_far)

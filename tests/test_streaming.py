@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -40,6 +41,10 @@ def naive(time: dt.datetime) -> dt.datetime:
     return time.astimezone().replace(tzinfo=None)
 
 
+def utc_hour(time: dt.datetime) -> int:
+    return time.astimezone(dt.timezone.utc).hour
+
+
 def test_a_shipment_keeps_one_state_whatever_the_order(spark, run_events):
     folder = run_events(
         events.shipment_changes,
@@ -73,6 +78,27 @@ def test_states_after_each_file(spark, run_events):
     ]
 
 
+def test_missing_values_count_in_file_states_and_each_event_is_stored_once_per_file(spark, run_events):
+    folder = run_events(
+        events.file_changes,
+        events.store_file_changes,
+        [event(None, "S1", at(0, 1), None, at(0, 2)), event(None, "S1", at(0, 1), None, at(0, 2)), event("e1", None, None, "DELIVERED", at(0, 2))],
+        [event(None, "S1", at(0), "delivered", at(0, 3)), event("e1", "S1", None, "AT_HUB", at(0, 3)), event("e1", "S1", at(0, 2), "", at(0, 4))],
+        [event("e1", None, at(0, 1), "AT_HUB", at(0, 1)), event("e2", None, at(0, 1), "AT_HUB", at(0, 1))],  # an earlier file that comes late
+        [event("e2", None, at(0, 1), "AT_HUB", at(0, 1))],  # nothing new
+    )
+    found = {(r.shipment_id, utc_hour(r.file_ts)): tuple(r)[2:] for r in events.states_after_files(spark, folder).collect()}
+    assert found == {
+        ("S1", 2): (None, naive(at(0, 1)), None, 1),
+        ("S1", 3): (None, naive(at(0, 1)), naive(at(0)), 2),
+        ("S1", 4): (None, naive(at(0, 2)), naive(at(0)), 2),
+        (None, 1): ("AT_HUB", naive(at(0, 1)), None, 1),
+        (None, 2): ("AT_HUB", naive(at(0, 1)), None, 2),
+    }
+    assert read_batches(spark, folder, "file_changes", "shipment_id string").groupBy("batch").count().orderBy("batch").collect() == [(0, 2), (1, 3), (2, 2)]
+    assert not list(Path(folder).glob("arrived/*"))  # the rows went straight to their table
+
+
 def test_dedupe_keeps_on_time_events_after_one_dated_far_ahead(spark, run_events):
     folder = run_events(
         events.seen_events,

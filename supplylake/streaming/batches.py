@@ -29,6 +29,11 @@ STATE_ON_DISK = {
 }
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch of the stream that works in ``folder``.
@@ -50,7 +55,7 @@ class Batch:
 
     def previous(self, table: str, schema: str | StructType) -> DataFrame:
         """What the batch before wrote to ``table``."""
-        return self._part(table, schema, self.number - 1) if self.number else self.spark.createDataFrame([], schema)
+        return self._part(table, schema, self.number - 1) if self.number else no_rows(self.spark, schema)
 
     def _part(self, table: str, schema: str | StructType, number: int) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}/batch={number}")
@@ -133,16 +138,15 @@ def run_batches(
         batch = Batch(spark, folder, number)
         clock = batch.previous("clock", CLOCK).first()
         before = clock and clock.newest
-        latest = lambda newest: max((t for t in (before, newest) if t is not None), default=None)
+        seen = Observation()
+        rows = rows.observe(seen, F.max(F.unix_micros(arrival)).alias("newest"))
+        now = lambda: max((t for t in (before, seen.get["newest"]) if t is not None), default=None)
         if getattr(step, "single_pass", False):
-            seen = Observation()
-            step(batch, rows.observe(seen, F.max(F.unix_micros(arrival)).alias("newest")))
-            batch.set_clock(latest(seen.get["newest"]))
-            return
-        # stored first, since each look at the rows of an aggregating stream would aggregate again
-        stored = batch.write("arrived", rows)
-        newest = stored.agg(F.max(F.unix_micros(arrival))).first()[0]
-        _take(Batch(spark, folder, number, before, latest(newest)), step, stored)
+            step(batch, rows)
+            batch.set_clock(now())
+        else:  # stored first, since each look at the rows of an aggregating stream would aggregate again
+            stored = batch.write("arrived", rows)
+            _take(Batch(spark, folder, number, before, now()), step, stored)
 
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").outputMode("update").foreachBatch(run)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=processing_time)
@@ -161,4 +165,4 @@ def end_feed(stream: DataFrame, folder: str, step: Step) -> None:
     """
     spark = stream.sparkSession
     last, newest = _last_batch(spark, folder)
-    _take(Batch(spark, folder, last + 1, newest, END_OF_TIME), step, spark.createDataFrame([], stream.schema))
+    _take(Batch(spark, folder, last + 1, newest, END_OF_TIME), step, no_rows(spark, stream.schema))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from supplylake.functions.parse import clean_code
 from supplylake.sources.feeds import SHIPMENT_EVENT_SCHEMA
@@ -95,20 +96,24 @@ def seen_events(events: DataFrame) -> DataFrame:
     )
 
 
+SEEN_EVENTS = StructType(list(SHIPMENT_EVENT_SCHEMA)).add("waits", "boolean")
+
+
 def dedupe_events(batch: Batch, changed: DataFrame) -> DataFrame:
     """Store each event of ``seen_events`` once, as soon as no equally early copy can follow.
 
-    An event received at the same time as the newest one waits for the next batch.
+    An event received at the same time as the newest one ``waits`` for the next batch.
     """
     waiting = batch.previous("waiting_events", SHIPMENT_EVENT_SCHEMA)
     received = F.timestamp_micros(-F.col("first.age")).alias("received_ts")
     current = changed.select("is_new", "event_id", *[f"first.{c}" for c in TIES], received)
-    again = current.join(waiting.select("event_id"), "event_id", "left_semi")
-    fresh = current.where("is_new").unionByName(again).select(*EVENT_COLUMNS)
-    known = fresh.unionByName(waiting.join(changed.select("event_id"), "event_id", "left_anti"))
-    final = F.unix_micros("received_ts") < F.lit(batch.now)
-    batch.write("waiting_events", known.where(~final))
-    return batch.write("events", known.where(final))
+    waited = waiting.select("event_id", F.lit(True).alias("waited"))
+    fresh = current.join(waited, "event_id", "left").where("is_new or waited").select(*EVENT_COLUMNS)
+    unchanged = waiting.join(changed.where("not is_new").select("event_id"), "event_id", "left_anti")
+    known = fresh.unionByName(unchanged).withColumn("waits", F.unix_micros("received_ts") >= F.lit(batch.now))
+    stored = batch.write("events", known)
+    batch.write("waiting_events", stored.where("waits").select(*EVENT_COLUMNS))
+    return stored.where("not waits").select(*EVENT_COLUMNS)
 
 
 def store_first_copies(batch: Batch, changed: DataFrame) -> None:
@@ -118,7 +123,8 @@ def store_first_copies(batch: Batch, changed: DataFrame) -> None:
 
 def deduped_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events that a stream over ``seen_events`` has stored so far, each once."""
-    return read_batches(spark, folder, "events", SHIPMENT_EVENT_SCHEMA).select(*EVENT_COLUMNS)
+    stored = read_batches(spark, folder, "events", SEEN_EVENTS)
+    return stored.where("waits is not true").select(*EVENT_COLUMNS)  # older batches stored no waiting events, and no mark
 
 
 def shipment_carriers(shipments: DataFrame) -> DataFrame:
@@ -144,10 +150,11 @@ def count_status_windows(carriers: DataFrame, window: str = "1 hour") -> Step:
             .join(carriers, "shipment_id", "left")
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "carrier", "status", F.lit(1).cast("long").alias("events"))
         )
-        known = counted.unionByName(batch.previous("open_windows", WINDOW_COUNTS)).groupBy(*keys).agg(F.sum("events").alias("events"))
-        closed = batch.passed(F.col("window_end") + F.expr(f"INTERVAL {DELAY}"))
-        batch.write("open_windows", known.where(~closed))
-        batch.write("closed_windows", known.where(closed))
+        end = F.col("window_end") + F.expr(f"INTERVAL {DELAY}")
+        still_open = batch.previous("open_windows", WINDOW_COUNTS).where(~batch.passed_before(end))
+        known = counted.unionByName(still_open).groupBy(*keys).agg(F.sum("events").alias("events"))
+        windows = batch.write("open_windows", known)
+        batch.write("closed_windows", windows.where(batch.passed(end)))
 
     return step
 

@@ -138,6 +138,23 @@ def test_each_window_is_stored_by_the_batch_that_closes_it(spark, run_events):
     assert closed() == [(1, 0, "ACME", 2), (2, 3, None, 1), (3, 7, "ACME", 1), (3, 9, "ACME", 1)]
 
 
+def test_missing_values_are_counted_in_windows_and_carriers_are_read_once_per_batch(spark, run_events):
+    reads = spark.sparkContext.accumulator(0)
+    row = spark.sparkContext.parallelize([("S1", "ACME")], 1).map(lambda row: reads.add(1) or row)
+    carriers = spark.createDataFrame(row, "shipment_id string, carrier string")
+    files = [
+        [event(None, "S1", at(0), "AT_HUB", at(0, 1)), event(None, None, at(0, 0, 30), None, at(0, 1)), event("a", None, at(0), None, at(0, 1))],
+        [event(None, "S1", at(0, 0, 40), "AT_HUB", at(0, 1)), event("a", "S1", at(0), "AT_HUB", at(0, 1)), event("x", "S1", None, "AT_HUB", at(0, 1))],
+        [event("b", "S1", at(0, 2), " at_hub", at(0, 3)), event("b", "S1", at(0, 2), "AT_HUB", at(0, 3)), event(None, "S1", at(0, 2), "AT_HUB", at(0, 3))],
+        [event("b", "S2", at(0, 2, 5), "", at(0, 4)), event("c", "S2", at(0, 2, 5), "", at(0, 4))],
+        [event("late", "S1", at(0), "AT_HUB", at(0, 9))],
+    ]
+    folder = run_events(events.seen_events, events.count_status_windows(carriers), *files, ended=True)
+    found = {(utc_hour(r.window_start), r.carrier, r.status): r.events for r in events.status_windows(spark, folder).collect()}
+    assert found == {(0, "ACME", "AT_HUB"): 1, (0, None, None): 1, (2, "ACME", "AT_HUB"): 1, (2, None, None): 1}
+    assert reads.value <= 1 + len(files)
+
+
 def bad(ts, received, press="P1", plant="PLT-001", temperature=99.0):
     return (ts, plant, press, temperature, 0.5, received)
 

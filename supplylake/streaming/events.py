Shipment states after each file: sort by event and by file in separate tasks

Symptom: When stream_restart_state reads its states, a task sorted its rows by event, kept them, and sorted them again by file.
Evidence: By Spark's event log over 1.06 million events, such a task had a peak memory of 84 MB, twice that of any other.
Fix: Rows move to the task of their shipment and file before they are grouped, not after a first grouping that merged next to none. The number of shuffles stays the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1722 -> 1362 s, shuffle 2.53 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 4.30 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 638 -> 168 MB; at 6 GB of input CPU 9797 -> 4549 s, shuffle 15.18 -> 10.69 GB, spill 2.54 -> 0.00 GB, read 32.04 -> 25.48 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 2032 -> 1168 s, shuffle 2.27 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 4.30 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 604 -> 168 MB.

@@ -225,7 +225,8 @@ def states_after_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     copies = Window.partitionBy("shipment_id", "event_id").orderBy("batch", "file_ts")
     said = read_batches(spark, folder, "file_changes", FILE_CHANGES).withColumn("is_new", F.row_number().over(copies) == 1)
-    changes = said.groupBy("shipment_id", "file_ts").agg(
+    # moved before they are grouped, so that no task sorts its rows both by event and by file
+    changes = said.repartition("shipment_id", "file_ts").groupBy("shipment_id", "file_ts").agg(
         F.max(F.struct("event_ts", "event_id", "status")).alias("latest"),
         F.min(F.when(F.col("status") == "DELIVERED", F.col("event_ts"))).alias("delivered_ts"),
         F.count_if("is_new").alias("new_events"),

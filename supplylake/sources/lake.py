@@ -112,19 +112,22 @@ def load_landed_lines(
         return {}
     lines = lines.where(F.col("ingest_date").isin(loaded))
     well_formed = F.col("malformed_line").isNull()
-    of_day = [F.col("ingest_date") == F.lit(day) for day in loaded]
+    days_of = lambda rows: F.collect_set(F.when(rows, F.col("ingest_date")))
     seen = Observation()
     counted = lines.observe(
-        seen, *[F.count_if(of).alias(f"read {n}") for n, of in enumerate(of_day)], *[F.count_if(of & well_formed).alias(f"good {n}") for n, of in enumerate(of_day)]
+        seen,
+        *[F.count_if(F.col("ingest_date") == F.lit(day)).alias(f"read {n}") for n, day in enumerate(loaded)],
+        days_of(well_formed).alias("good"),
+        days_of(~well_formed).alias("bad"),
     )
     bronze_dated_copy(counted.where(well_formed), bronze_root, feed, rebalance=False)
-    for n, day in enumerate(loaded):
-        if not seen.get[f"good {n}"]:  # no row would replace this day's earlier copy
-            csv_text_writer(spark.createDataFrame([], feed.text_schema)).csv(f"{feed.bronze_path(bronze_root)}/ingest_date={day}")
+    for day in set(loaded).difference(seen.get["good"]):  # no row would replace this day's earlier copy
+        csv_text_writer(spark.createDataFrame([], feed.text_schema)).csv(f"{feed.bronze_path(bronze_root)}/ingest_date={day}")
 
     # one row per day without a line makes sure that each day is replaced
     marks = spark.createDataFrame([(None, None, None, day) for day in loaded], QUARANTINE)
-    bad = lines.where(~well_formed).withColumn("fields_read", F.array(*feed.text_columns)).select(*QUARANTINE.fieldNames()).union(marks)
+    bad = lines.where(F.col("ingest_date").isin(seen.get["bad"]) & ~well_formed)  # days without such lines aren't read again
+    bad = bad.withColumn("fields_read", F.array(*feed.text_columns)).select(*QUARANTINE.fieldNames()).union(marks)
     writer = bad.hint("rebalance", "ingest_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("ingest_date").parquet(feed.bronze_path(quarantine_root))
     return {day: seen.get[f"read {n}"] for n, day in enumerate(loaded)}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplylake.operators import inventory, procurement
+from supplylake.plans import medallion
 from supplylake.sources import lake
 from supplylake.sources.feeds import INVENTORY, PURCHASE_ORDERS
 
@@ -26,8 +27,8 @@ def test_bronze_copy_keeps_awkward_text(spark, tmp_path, feed):
     assert sorted(map(tuple, read.collect()), key=repr) == sorted(rows, key=repr)
 
 
-def land(folder, day, *lines):
-    path = folder / INVENTORY.landing_path("landing") / f"ingest_date={day}"
+def land(folder, day, *lines, feed=INVENTORY):
+    path = folder / feed.landing_path("landing") / f"ingest_date={day}"
     path.mkdir(parents=True, exist_ok=True)
     (path / "stock.csv").write_bytes("\n".join(lines).encode() + b"\n")
 
@@ -57,6 +58,26 @@ def test_a_ragged_line_is_quarantined_and_the_others_load(spark, tmp_path):
         load()
 
 
+def test_lineage_scans_bronze_once_and_shows_lost_rows(spark, tmp_path, monkeypatch):
+    stock, orders = (",".join(feed.text_columns) for feed in (INVENTORY, PURCHASE_ORDERS))
+    land(tmp_path, "2025-01-01", stock, "2025-01-01,P,A,1,2", "2025-01-01,P,A")  # cut short for the test
+    land(tmp_path, "2025-01-02", stock, "2025-01-02,P,A,1,2", "2025-01-02,P,A,1,2", "2025-01-02,P,LOST,,")
+    land(tmp_path, "2025-01-03", stock, "2025-01-03")  # not one good line
+    land(tmp_path, "2025-01-01", orders, ",".join("1" for _ in PURCHASE_ORDERS.text_columns), feed=PURCHASE_ORDERS)
+    scan, copy, scans = medallion.bronze_glob_scan, lake.bronze_dated_copy, []
+    monkeypatch.setattr(medallion, "bronze_glob_scan", lambda *a: scans.append(a) or scan(*a))
+
+    def bronze(lake_root):
+        rows = medallion.landing_to_gold(spark, f"{tmp_path}/landing", f"{tmp_path}/{lake_root}").where("ingest_date is not null").collect()
+        return {(r.target.rsplit("/", 1)[-1], r.ingest_date.day): tuple(r)[3:] for r in rows}
+
+    whole = {("inventory_snapshot", 1): (2, 1, 1), ("inventory_snapshot", 2): (3, 3, 0), ("inventory_snapshot", 3): (1, 0, 1), ("purchase_orders", 1): (1, 1, 0)}
+    assert bronze("whole") == whole
+    assert len(scans) == 2  # one for each feed
+    monkeypatch.setattr(lake, "bronze_dated_copy", lambda rows, *a, **options: copy(rows.where("sku <> 'LOST'"), *a, **options))
+    assert bronze("lossy") == whole | {("inventory_snapshot", 2): (3, 2, 0)}
+
+
 def test_csv_export_keeps_line_breaks(spark, tmp_path):
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
     rows = [("1", "a\nb"), ("2", 'x "y"'), ("3", None)]
